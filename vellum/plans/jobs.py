@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from vellum.functions import text as tx
 from vellum.functions.clean import Recipe
-from vellum.functions.render import (LINK_FORMS, URI_FORMS, RenderOptions, render_html_value, render_plain,
-                                     render_typed, uri_form)
+from vellum.functions import render as rd
+from vellum.functions.render import LINK_FORMS, URI_FORMS, RenderOptions, render_html_value, uri_form
 from vellum.operators import changes, discover, fields, manifests, places, select
 from vellum.operators.cells import field_cells
 from vellum.operators.clean import clean_cells
@@ -234,7 +234,7 @@ def render_typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def render_typed_expr(v: DataFrame):
-    return render_typed(F.col("datatype"), F.col("text"), F.col("uri"), F.col("linked_id"))
+    return rd.render_typed(F.col("datatype"), F.col("text"), F.col("uri"), F.col("linked_id"))
 
 
 def render_uris(spark: SparkSession, root: str) -> DataFrame:
@@ -560,12 +560,12 @@ def report_paragraphs(c: Catalog, selection: DataFrame) -> DataFrame:
     order = {f: i for i, f in enumerate(field_list)}
     fo = F.element_at(F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))]), F.col("field"))
     esc = tx.escape_html(F.col("r"))
-    kept = cells.select("resource_id", "field", fo.alias("fo"), esc.alias("text"), *fields.VALUE_ORDER) \
-        .filter((F.col("text") != "") & (F.length("text") < REPORT_MAX_CHARS))
+    kept = cells.select("resource_id", "field", fo.alias("fo"), esc.alias("shown"), *fields.VALUE_ORDER) \
+        .filter((F.col("shown") != "") & (F.length("shown") < REPORT_MAX_CHARS))
     w = Window.partitionBy("resource_id").orderBy("fo", *[F.col(x).asc_nulls_first() for x in fields.VALUE_ORDER])
     vals = kept.withColumn("vi", F.row_number().over(w))
     values = vals.select("resource_id", (F.col("fo") * 1_000_000 + F.col("vi") * 2 + 1).alias("seq"),
-                         F.lit("value").alias("kind"), "text")
+                         F.lit("value").alias("kind"), F.col("shown").alias("text"))
     heads = vals.groupBy("resource_id", "fo", "field").agg(F.min("vi").alias("vi")).select(
         "resource_id", (F.col("fo") * 1_000_000 + F.col("vi") * 2).alias("seq"), F.lit("heading").alias("kind"),
         F.col("field").alias("text"))
