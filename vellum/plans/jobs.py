@@ -21,8 +21,8 @@ from vellum.operators.cells import field_cells
 from vellum.operators.clean import clean_cells
 from vellum.operators.links import join_targets, link_form, render_links as link_rows
 from vellum.operators.numbering import id_bucket, number_rows
-from vellum.operators.reshape import Layout
-from vellum.plans.exports import ExportSpec, build_layout, csv_layout, used_property_fields
+from vellum.operators.reshape import Layout, assign_groups, gather
+from vellum.plans.exports import ExportSpec, build_layout, csv_layout, plan_groups, used_property_fields
 from vellum.sources.catalog import Catalog
 
 # Where the catalog is published; URLs in exports are built from these.
@@ -500,20 +500,22 @@ def export_json_documents(spark: SparkSession, root: str) -> DataFrame:
     return fields.property_fields(c, _items(c), list(c.property_ids))
 
 
+def _group_values(k: int):
+    """Array filter keeping the non-empty values of output group ``k``."""
+    return lambda x: (x["k"] == k) & (x["r"] != "")
+
+
 def text_blocks(c: Catalog, selection: DataFrame, field_list: list[str]) -> DataFrame:
     """Per record: each non-empty field's name, its tab-indented values, then ``--`` and a blank line."""
-    spec = ExportSpec(fields=field_list, guard=False)
-    layout = build_layout(c, selection, spec)
-    parts = []
-    for k, name in enumerate(layout.headers):
-        vals = F.filter(F.col("vals"), lambda x, k=k: (x["k"] == k) & (x["r"] != ""))
-        body = F.array_join(F.transform(vals, lambda x: F.concat(F.lit("\t"), x["r"], F.lit("\n"))), "")
-        parts.append(F.when(F.size(vals) > 0, F.concat(F.lit(name + "\n"), body)).otherwise(F.lit("")))
-    from vellum.operators.reshape import assign_groups, gather  # same gather as the layouts
-    groups = layout.groups
+    groups = plan_groups(c, selection, ExportSpec(fields=field_list, guard=False))
     assigned, _ = assign_groups(field_cells(c, selection, field_list), groups)
     recs = gather(selection, assigned.withColumn("r", F.coalesce("r", F.lit(""))))
-    block = F.concat(F.concat(*parts), F.lit("--\n\n"))
+    parts = []
+    for k, g in enumerate(groups):
+        vals = F.filter(F.col("vals"), _group_values(k))
+        body = F.array_join(F.transform(vals, lambda x: F.concat(F.lit("\t"), x["r"], F.lit("\n"))), "")
+        parts.append(F.when(F.size(vals) > 0, F.concat(F.lit(g.header + "\n"), body)).otherwise(F.lit("")))
+    block = F.concat(*parts, F.lit("--\n\n"))
     nonempty = F.exists("vals", lambda x: x["r"] != "")
     return recs.filter(nonempty).select("resource_id", block.alias("block"))
 
