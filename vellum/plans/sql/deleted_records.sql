@@ -5,9 +5,9 @@ candidates AS (
     WHERE operation = 'delete' AND created > TIMESTAMPTZ '2018-01-01 00:00:00+00'
 ),
 latest AS (
-    SELECT resource_type, resource_id, arg_max(operation, row(created, event_id)) AS op, max(created) AS at
+    SELECT resource_type, resource_id, arg_max(operation, row(created, event_id)) AS op, max(created) AS last_at
     FROM h GROUP BY resource_type, resource_id
 )
-SELECT l.resource_type, l.resource_id, l.at AS deleted_at
+SELECT l.resource_type, l.resource_id, l.last_at AS deleted_at
 FROM latest l JOIN candidates USING (resource_type, resource_id)
 WHERE l.op = 'delete'
