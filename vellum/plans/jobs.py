@@ -654,7 +654,7 @@ def export_cleaned_csv(spark: SparkSession, root: str) -> DataFrame:
 def export_all_types(spark: SparkSession, root: str) -> DataFrame:
     c = _catalog(spark, root)
     sel = select.union_types(c, ["item_sets", "items", "media"])
-    layout = csv_layout(c, sel, SEPARATOR, lead=("resource_type", "o:id"))
+    layout = csv_layout(c, sel, SEPARATOR, bound=None, lead=("resource_type", "o:id"))
     return layout.long().join(sel.select("resource_id", "ord"), "resource_id").select(
         "ord", "resource_id", "column_index", "header", "cell")
 
