@@ -12,13 +12,14 @@ seen AS (
     FROM targets t JOIN sources s USING (part_id)
     GROUP BY t.annotation_id, s.target_id
 ),
-titles AS (
-    SELECT v.resource_id,
-        arg_min(coalesce(v.uri, CAST(v.linked_id AS VARCHAR), v.text), row(v.position, v.text, v.uri, v.linked_id)) AS title
+ranked_titles AS (
+    SELECT v.resource_id, coalesce(v.uri, CAST(v.linked_id AS VARCHAR), v.text) AS title,
+        row_number() OVER (PARTITION BY v.resource_id
+                           ORDER BY v.position, v.text NULLS FIRST, v.uri NULLS FIRST, v.linked_id NULLS FIRST) AS k
     FROM property_values v
     JOIN terms t ON t.term_id = v.property_id AND t.kind = 'property' AND t.prefix = 'dcterms' AND t.local_name = 'title'
-    GROUP BY v.resource_id
-)
+),
+titles AS (SELECT resource_id, title FROM ranked_titles WHERE k = 1)
 SELECT s.annotation_id, CAST(row_number() OVER (PARTITION BY s.annotation_id ORDER BY s.first_seen) AS INTEGER) AS ord,
        s.target_id, ti.title
 FROM seen s LEFT JOIN titles ti ON ti.resource_id = s.target_id

@@ -2,13 +2,14 @@
 WITH links AS (
     SELECT resource_id, position, linked_id FROM property_values WHERE datatype LIKE 'resource%'
 ),
-ident AS (
-    SELECT v.resource_id,
-           arg_min(v.text, row(v.position, v.text, v.uri, v.linked_id)) AS identifier
+ranked_ident AS (
+    SELECT v.resource_id, v.text AS identifier,
+        row_number() OVER (PARTITION BY v.resource_id
+                           ORDER BY v.position, v.text NULLS FIRST, v.uri NULLS FIRST, v.linked_id NULLS FIRST) AS k
     FROM property_values v
     JOIN terms t ON t.term_id = v.property_id AND t.kind = 'property' AND t.prefix = 'dcterms' AND t.local_name = 'identifier'
-    GROUP BY v.resource_id
 ),
+ident AS (SELECT resource_id, identifier FROM ranked_ident WHERE k = 1),
 j AS (
     SELECT l.*, r.resource_id IS NOT NULL AS found, r.title, coalesce(i.identifier, '') AS ident,
            CAST(l.linked_id AS VARCHAR) AS lid,
