@@ -50,9 +50,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local session, a fresh private folder is created and recorded in the session.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
-    folder = tempfile.mkdtemp(prefix="vellum-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not current:
+        current = tempfile.mkdtemp(prefix="vellum-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+        spark.conf.set("spark.checkpoint.dir", current)
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
