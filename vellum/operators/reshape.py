@@ -7,13 +7,15 @@ The layout engine works in three steps:
    to the output group(s) it feeds: ``k`` (group index, in output order), ``s`` (source
    order within a merged group) and ``ri`` (cleaning recipe).  A field with several recipes
    feeds several groups, a merged label reads several fields.
-2. **Gather**: the selection is left-joined to the cells on ``resource_id`` and grouped by
-   record; the group reuses the join's partitioning, so the whole value table shuffles
-   exactly once.  Each record gets one array of its values sorted by ``(k, s, position,
-   text, uri, linked_id, ...)`` (nulls first), and records without values survive.
-3. **Lay out**: output columns are array expressions over that sorted array: all values of a
-   group joined by a separator, only the first, or the i-th (one value per column).  The
-   separator guard is one more expression, so rejection costs no extra pass.
+2. **Gather**: cells are shuffled once on ``resource_id``; on that partitioning they are
+   aggregated per record and group (values sorted by ``(s, position, text, uri,
+   linked_id, ...)``, nulls first) and then per record into a map ``k -> values``.  The
+   selection is left-joined to the result, so records without values survive.  The
+   separator guard is computed in the same aggregation, so rejection costs no extra pass.
+3. **Lay out**: one array expression reads every output column from that map: all values
+   of a group joined by a separator, only the first, or the i-th (one value per column).
+   The expression walks literal arrays describing the columns, so its size does not grow
+   with the number of columns.
 
 Column names never carry the headers (they may repeat or hold ``:``, ``/``, ``[`` and
 ``@``); headers travel separately and are applied by the sinks.
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 from vellum.functions.clean import Recipe
 
 CELL_COLUMNS = ["resource_id", "field", "position", "text", "uri", "linked_id", "datatype", "lang", "is_public", "r"]
-SORT_FIELDS = ["k", "s", "position", "text", "uri", "linked_id", "datatype", "lang", "is_public", "r"]
 
 DEFAULT_SEPARATOR = " | "
 
@@ -68,20 +69,17 @@ class Group:
         return [self.header]
 
 
-def _lit_map(pairs: list[tuple[str, Column]]) -> Column:
-    return F.create_map(*[x for key, value in pairs for x in (F.lit(key), value)])
-
-
-def facet_key(field_col: Column, lang: Column, datatype: Column, private: Column) -> Column:
-    """String key of a (field, facet combination) pair."""
-    return F.concat_ws("\u0001", field_col, lang, datatype, private.cast("string"))
+GROUP_TABLE_SCHEMA = "field string, fk string, k int, s int, ri int"
 
 
 def assign_groups(cells: DataFrame, groups: list[Group]) -> tuple[DataFrame, list[Recipe | None]]:
     """Map each cell to the groups it feeds; returns the cells with ``k, s, ri`` and the recipe list.
 
-    Non-facet groups are looked up by field; facet groups by field and facet combination.
-    Cells feeding no group are dropped here, before the shuffle.
+    The groups become a small table ``(field, fk, k, s, ri)``: ``fk`` is the facet
+    combination of a facet group and ``''`` otherwise.  Cells are joined to it by field and
+    facet key; a field feeding several groups (variants, merged labels) matches several rows,
+    and cells feeding no group are dropped before the shuffle.  The table has one row per
+    group source, bounded by the column cap, so it is broadcast.
     """
     recipes: list[Recipe | None] = []
     recipe_index: dict[Recipe, int] = {}
@@ -94,70 +92,102 @@ def assign_groups(cells: DataFrame, groups: list[Group]) -> tuple[DataFrame, lis
             recipes.append(recipe)
         return recipe_index[recipe]
 
-    by_field: dict[str, list[Column]] = {}
-    by_facet: dict[str, list[Column]] = {}
+    rows = []
+    faceted: set[str] = set()
     dims = next((g.facet_dims for g in groups if g.facet is not None), ())
     for k, g in enumerate(groups):
         ri = ri_of(g.recipe)
         for s, src in enumerate(g.sources):
-            entry = F.struct(F.lit(k).alias("k"), F.lit(s).alias("s"), F.lit(ri).cast("int").alias("ri"))
             if g.facet is None:
-                by_field.setdefault(src, []).append(entry)
+                rows.append((src, "", k, s, ri))
             else:
                 lang, datatype, private = g.facet
-                key = "\u0001".join([src, lang, datatype, "true" if private else "false"])
-                by_facet.setdefault(key, []).append(entry)
-    targets = []
-    if by_field:
-        targets.append(F.element_at(_lit_map([(f, F.array(*e)) for f, e in by_field.items()]), F.col("field")))
-    if by_facet:
-        fk = facet_key(F.col("field"),
-                       F.coalesce("lang", F.lit("")) if "lang" in dims else F.lit(""),
-                       F.col("datatype") if "datatype" in dims else F.lit(""),
-                       ~F.col("is_public") if "private" in dims else F.lit(False))
-        targets.append(F.element_at(_lit_map([(f, F.array(*e)) for f, e in by_facet.items()]), fk))
-    if not targets:
-        empty = F.array().cast("array<struct<k:int,s:int,ri:int>>")
-        return cells.select("*", F.lit(None).cast("int").alias("k"), F.lit(0).alias("s"),
-                            F.lit(None).cast("int").alias("ri")).filter(F.lit(False)), recipes
-    all_targets = targets[0] if len(targets) == 1 else F.concat(*[F.coalesce(t, F.array()) for t in targets])
-    exploded = cells.select("*", F.explode(all_targets).alias("_g"))
-    return exploded.select(*CELL_COLUMNS, "_g.k", "_g.s", "_g.ri"), recipes
-
-
-def gather(selection: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per selected record: ``(resource_id, vals)`` with ``vals`` sorted (nulls first)."""
-    v = cells.select("resource_id", F.struct(*[F.col(c) for c in SORT_FIELDS]).alias("v"))
-    joined = selection.select("resource_id").join(v, "resource_id", "left")
-    return joined.groupBy("resource_id").agg(F.sort_array(F.collect_list("v")).alias("vals"))
-
-
-def _group_vals(k: int) -> Column:
-    return F.filter(F.col("vals"), lambda x: x["k"] == k)
-
-
-def layout_columns(groups: list[Group], sep: str) -> tuple[list[str], list[Column]]:
-    """Headers and cell expressions of every output column, in order."""
-    headers, exprs = [], []
+                rows.append((src, "\u0001".join([lang, datatype, "true" if private else "false"]), k, s, ri))
+                faceted.add(src)
+    table = cells.sparkSession.createDataFrame(rows, GROUP_TABLE_SCHEMA)
+    fk = F.lit("")
+    if faceted:
+        combo = F.concat_ws("\u0001",
+                            F.coalesce("lang", F.lit("")) if "lang" in dims else F.lit(""),
+                            F.col("datatype") if "datatype" in dims else F.lit(""),
+                            (~F.col("is_public")).cast("string") if "private" in dims else F.lit("false"))
+        fk = F.when(F.col("field").isin(*sorted(faceted)), combo).otherwise(F.lit(""))
+    keyed = cells.withColumn("_fk", fk)
+    joined = keyed.join(F.broadcast(table), (keyed["field"] == table["field"]) & (keyed["_fk"] == table["fk"]))
+    return joined.select(*[keyed[c] for c in CELL_COLUMNS], "k", "s", "ri"), recipes
+
+
+GROUP_SORT = ["s", "position", "text", "uri", "linked_id", "datatype", "lang", "is_public", "r"]
+
+
+def gather(selection: DataFrame, cells: DataFrame, sep: str = DEFAULT_SEPARATOR) -> DataFrame:
+    """One row per selected record: ``(resource_id, m, reject_k)``.
+
+    ``m`` maps each output group ``k`` to the record's rendered values of that group, in
+    value order (nulls first); ``reject_k`` is the earliest group holding a value that
+    contains ``sep`` (null when none).  Values are shuffled once, on ``resource_id``: both the
+    per-group and the per-record aggregation run on that partitioning, and records without
+    values survive the final left join from the selection.
+    """
+    v = cells.select("resource_id", "k", F.struct(*[F.col(c) for c in GROUP_SORT]).alias("v"))
+    per_group = (v.repartition("resource_id")
+                 .groupBy("resource_id", "k")
+                 .agg(F.sort_array(F.collect_list("v")).alias("vs")))
+    per_group = per_group.select(
+        "resource_id", "k",
+        F.transform("vs", lambda x: x["r"]).alias("rs"),
+        F.exists("vs", lambda x: F.contains(x["r"], F.lit(sep))).alias("bad"))
+    per_record = per_group.groupBy("resource_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "rs"))).alias("m"),
+        F.min(F.when(F.col("bad"), F.col("k"))).alias("reject_k"))
+    return selection.select("resource_id").join(per_record, "resource_id", "left")
+
+
+def group_values(k: Column | int) -> Column:
+    """The record's values of group ``k`` (an empty array when it has none)."""
+    key = F.lit(k) if isinstance(k, int) else k
+    return F.coalesce(F.try_element_at(F.col("m"), key), F.array().cast("array<string>"))
+
+
+# How an output column reads its group: all values joined, the first value, or value i (0-based).
+JOINED, FIRST = -1, -2
+
+
+def layout_columns(groups: list[Group], sep: str) -> tuple[list[str], Column]:
+    """Headers, and one array expression holding the cells of every output column.
+
+    The expression has the same size whatever the number of columns: it walks two literal
+    arrays (the group and the slot of each column), so wide layouts stay cheap to plan.
+    """
+    headers: list[str] = []
+    col_group: list[int] = []
+    col_slot: list[int] = []
     for k, g in enumerate(groups):
-        vals = _group_vals(k)
         if g.mode == "joined":
-            exprs.append(F.array_join(F.transform(vals, lambda x: x["r"]), sep))
+            col_group.append(k)
+            col_slot.append(JOINED)
         elif g.mode == "first":
-            exprs.append(F.coalesce(F.get(vals, 0)["r"], F.lit("")))
+            col_group.append(k)
+            col_slot.append(FIRST)
         elif g.mode == "spread":
             for i in range(max(1, g.width)):
-                exprs.append(F.coalesce(F.get(vals, i)["r"], F.lit("")))
+                col_group.append(k)
+                col_slot.append(i)
         else:
             raise ValueError(f"unknown group mode {g.mode!r}")
         headers.extend(g.column_headers())
-    return headers, exprs
+    if not col_group:
+        return headers, F.array().cast("array<string>")
+    groups_arr = F.array(*[F.lit(k) for k in col_group])
+    slots_arr = F.array(*[F.lit(i) for i in col_slot])
 
+    def cell(j: Column) -> Column:
+        rs = group_values(F.get(groups_arr, j))
+        slot = F.get(slots_arr, j)
+        return (F.when(slot == JOINED, F.array_join(rs, sep))
+                .otherwise(F.coalesce(F.get(rs, F.greatest(slot, F.lit(0))), F.lit(""))))
 
-def first_offending_group(sep: str) -> Column:
-    """Index of the earliest group holding a value that contains ``sep`` (null when none)."""
-    bad = F.filter(F.col("vals"), lambda x: F.contains(x["r"], F.lit(sep)))
-    return F.array_min(F.transform(bad, lambda x: x["k"]))
+    return headers, F.transform(F.sequence(F.lit(0), F.lit(len(col_group) - 1)), cell)
 
 
 def check_column_cap(groups: list[Group], cap: int = DEFAULT_COLUMN_CAP) -> None:
@@ -225,9 +255,8 @@ def lay_out(selection: DataFrame, cells: DataFrame, groups: list[Group], sep: st
     if clean is not None and any(r is not None for r in recipes):
         assigned = clean(assigned, recipes)
     assigned = assigned.withColumn("r", F.coalesce("r", F.lit("")))
-    records = gather(selection, assigned)
-    headers, exprs = layout_columns(groups, sep)
-    reject = first_offending_group(sep) if guard else F.lit(None).cast("int")
-    out = records.select("resource_id", F.array(*exprs).alias("cells") if exprs else
-                         F.array().cast("array<string>").alias("cells"), reject.alias("reject_k"))
+    records = gather(selection, assigned, sep)
+    headers, cells_expr = layout_columns(groups, sep)
+    reject = F.col("reject_k") if guard else F.lit(None).cast("int")
+    out = records.select("resource_id", cells_expr.alias("cells"), reject.alias("reject_k"))
     return Layout(out, headers, groups, guard)

@@ -21,7 +21,7 @@ from vellum.operators.cells import field_cells
 from vellum.operators.clean import clean_cells
 from vellum.operators.links import join_targets, link_form, render_links as link_rows
 from vellum.operators.numbering import id_bucket, number_rows
-from vellum.operators.reshape import Layout, assign_groups, gather
+from vellum.operators.reshape import Layout, assign_groups, gather, group_values
 from vellum.plans.exports import ExportSpec, build_layout, csv_layout, plan_groups, used_property_fields
 from vellum.sources.catalog import Catalog
 
@@ -500,23 +500,22 @@ def export_json_documents(spark: SparkSession, root: str) -> DataFrame:
     return fields.property_fields(c, _items(c), list(c.property_ids))
 
 
-def _group_values(k: int):
-    """Array filter keeping the non-empty values of output group ``k``."""
-    return lambda x: (x["k"] == k) & (x["r"] != "")
-
-
 def text_blocks(c: Catalog, selection: DataFrame, field_list: list[str]) -> DataFrame:
     """Per record: each non-empty field's name, its tab-indented values, then ``--`` and a blank line."""
     groups = plan_groups(c, selection, ExportSpec(fields=field_list, guard=False))
     assigned, _ = assign_groups(field_cells(c, selection, field_list), groups)
     recs = gather(selection, assigned.withColumn("r", F.coalesce("r", F.lit(""))))
-    parts = []
-    for k, g in enumerate(groups):
-        vals = F.filter(F.col("vals"), _group_values(k))
-        body = F.array_join(F.transform(vals, lambda x: F.concat(F.lit("\t"), x["r"], F.lit("\n"))), "")
-        parts.append(F.when(F.size(vals) > 0, F.concat(F.lit(g.header + "\n"), body)).otherwise(F.lit("")))
-    block = F.concat(*parts, F.lit("--\n\n"))
-    nonempty = F.exists("vals", lambda x: x["r"] != "")
+    names = F.array(*[F.lit(g.header) for g in groups])
+
+    def part(k):
+        rs = F.filter(group_values(k), lambda r: r != "")
+        body = F.array_join(F.transform(rs, lambda r: F.concat(F.lit("\t"), r, F.lit("\n"))), "")
+        return F.when(F.size(rs) > 0, F.concat(F.get(names, k), F.lit("\n"), body)).otherwise(F.lit(""))
+
+    parts = F.transform(F.sequence(F.lit(0), F.lit(len(groups) - 1)), part)
+    block = F.concat(F.array_join(parts, ""), F.lit("--\n\n"))
+    nonempty = F.exists(F.flatten(F.coalesce(F.map_values("m"), F.array().cast("array<array<string>>"))),
+                        lambda r: r != "")
     return recs.filter(nonempty).select("resource_id", block.alias("block"))
 
 

@@ -58,8 +58,9 @@ SCHEMAS = {
 # Dictionary tables: same rows whatever the catalog size.
 FIXED_TABLES = ("terms", "template_properties", "users", "code_tables", "place_documents", "runs")
 
-# Largest dictionary the jobs agree to broadcast; beyond it they fall back to shuffled joins.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dictionary the jobs agree to broadcast, by the planner's size estimate of the table;
+# beyond it they fall back to shuffled joins.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 class Catalog:
@@ -121,16 +122,21 @@ class Catalog:
     def runs(self) -> DataFrame:
         return self.table("runs")
 
+    def size_estimate(self, name: str) -> int:
+        """The planner's size estimate of a table in bytes (from file sizes; no job runs)."""
+        return int(str(self.table(name)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
     def bounded(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """Return a fixed table (or a projection of it), broadcast when its size is checked.
 
-        The row count of the dictionary is measured once per catalog; tables above
-        :data:`BROADCAST_ROW_LIMIT` are returned unhinted so the planner shuffles them.
+        The size of the dictionary is checked once per catalog against
+        :data:`BROADCAST_BYTE_LIMIT`; larger tables are returned unhinted so the planner
+        shuffles them.
         """
         if name not in FIXED_TABLES:
             raise ValueError(f"{name} grows with the catalog and is never broadcast")
         if name not in self._bounded:
-            self._bounded[name] = self.table(name).count() <= BROADCAST_ROW_LIMIT
+            self._bounded[name] = self.size_estimate(name) <= BROADCAST_BYTE_LIMIT
         frame = self.table(name) if df is None else df
         return F.broadcast(frame) if self._bounded[name] else frame
 
