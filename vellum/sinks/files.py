@@ -42,7 +42,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
 
 def read_delimited(spark, path: str, sep: str = ",") -> DataFrame:
     """Read back a folder written by :func:`write_delimited`, every cell as a string."""
-    opts = dict(CSV_OPTIONS, sep=sep, header="true", multiLine="true", enforceSchema="false")
+    opts = dict(CSV_OPTIONS, sep=sep, header="true", multiLine="true", enforceSchema="true")
     return spark.read.options(**opts).csv(path)
 
 
@@ -99,3 +99,44 @@ def feature_json(places: DataFrame) -> DataFrame:
 def write_geojson(places: DataFrame, path: str) -> None:
     """Write one ``FeatureCollection`` per part file."""
     geojson_collections(feature_json(places)).write.mode("overwrite").text(path)
+
+
+def json_table_lines(values: DataFrame, id_field: str = "o:id") -> DataFrame:
+    """One JSON object per record from ``(resource_id, field, value_index, value)`` rows.
+
+    ``o:id`` is written as a number, every other field as an array of strings in
+    ``value_index`` order.  Returns ``(resource_id, value)``; sort by ``resource_id`` to write.
+    """
+    fields = values.filter(F.col("field") != id_field).groupBy("resource_id", "field").agg(
+        F.sort_array(F.collect_list(F.struct("value_index", "value"))).alias("vs"))
+    per_record = fields.groupBy("resource_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", F.transform("vs", lambda x: x["value"])))).alias("m"))
+    ids = values.select("resource_id").distinct()
+    j = ids.join(per_record, "resource_id", "left")
+    body = F.when(F.size(F.coalesce(F.col("m"), F.create_map())) > 0,
+                  F.concat(F.lit(","), F.expr("substring(to_json(m), 2)"))).otherwise(F.lit("}"))
+    line = F.concat(F.lit('{"' + id_field + '":'), F.col("resource_id").cast("string"), body)
+    return j.select("resource_id", line.alias("value"))
+
+
+def json_document_lines(values: DataFrame) -> DataFrame:
+    """One JSON document per record from stored values ``(resource_id, term, value_index, datatype, text,
+    uri, linked_id, lang)``: ``o:id`` and, per term, its value objects with ``type``, ``@value``,
+    ``@id``, ``value_resource_id`` and ``@language`` where not null.
+    """
+    obj = F.struct(F.col("datatype").alias("type"), F.col("text").alias("@value"), F.col("uri").alias("@id"),
+                   F.col("linked_id").alias("value_resource_id"), F.col("lang").alias("@language"))
+    per_term = values.groupBy("resource_id", "term").agg(
+        F.sort_array(F.collect_list(F.struct("value_index", obj.alias("o")))).alias("vs"))
+    per_record = per_term.groupBy("resource_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", F.transform("vs", lambda x: x["o"])))).alias("m"))
+    line = F.concat(F.lit('{"o:id":'), F.col("resource_id").cast("string"), F.lit(","),
+                    F.expr("substring(to_json(m), 2)"))
+    return per_record.select("resource_id", line.alias("value"))
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write ``(resource_id, value)`` lines ordered by record id; nothing for an empty input."""
+    if lines.isEmpty():
+        return
+    lines.orderBy("resource_id").select("value").write.mode("overwrite").text(path)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import os
+import shutil
 import zipfile
 from collections.abc import Callable
 from xml.sax.saxutils import escape as xml_escape
@@ -33,13 +34,15 @@ def shard_name(out_dir: str, shard: int, ext: str) -> str:
     return os.path.join(out_dir, f"part-{shard:05d}{ext}")
 
 
-def atomic_write(path: str, data: bytes) -> None:
+def atomic_write(path: str, write: Callable[[io.BufferedWriter], tuple[int, int]]) -> tuple[int, int]:
+    """Run ``write(fh)`` into ``<path>.partial``, then rename it to ``path``; returns ``write``'s result."""
     partial = path + ".partial"
     with open(partial, "wb") as fh:
-        fh.write(data)
+        result = write(fh)
         fh.flush()
         os.fsync(fh.fileno())
     os.replace(partial, path)
+    return result
 
 
 def _opendocument(mime: str, content_xml: str) -> bytes:
@@ -91,10 +94,13 @@ def report_bytes(paragraphs: list[tuple[str, str]]) -> bytes:
 
 
 def write_shards(df: DataFrame, shard_col: str, out_dir: str, ext: str,
-                 pack: Callable[[pd.DataFrame], tuple[bytes, int, int]], skip_existing: bool = False) -> DataFrame:
-    """Pack each shard of ``df`` with ``pack(pdf) -> (bytes, rows, missing)``; returns the manifest.
+                 pack: Callable[[pd.DataFrame, io.BufferedWriter], tuple[int, int]],
+                 skip_existing: bool = False) -> DataFrame:
+    """Pack each shard of ``df`` with ``pack(pdf, fh) -> (rows, missing)`` into its file; returns the manifest.
 
-    With ``skip_existing`` a shard whose final file already exists is not rewritten (resume).
+    A shard holds a bounded number of rows (the caller numbers them), so one task handles
+    one shard.  With ``skip_existing`` a shard whose final file already exists is not
+    rewritten (resume after a stop); its manifest row reports ``missing`` as -1.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf[shard_col].iloc[0])
@@ -102,10 +108,10 @@ def write_shards(df: DataFrame, shard_col: str, out_dir: str, ext: str,
         if skip_existing and os.path.exists(path):
             return pd.DataFrame([{"shard": shard, "path": path, "rows": len(pdf), "bytes": os.path.getsize(path),
                                   "missing": -1}])
-        data, rows, missing = pack(pdf)
         os.makedirs(out_dir, exist_ok=True)
-        atomic_write(path, data)
-        return pd.DataFrame([{"shard": shard, "path": path, "rows": rows, "bytes": len(data), "missing": missing}])
+        rows, missing = atomic_write(path, lambda fh: pack(pdf, fh))
+        return pd.DataFrame([{"shard": shard, "path": path, "rows": rows, "bytes": os.path.getsize(path),
+                              "missing": missing}])
 
     return df.groupBy(shard_col).applyInPandas(run, MANIFEST_SCHEMA)
 
@@ -120,19 +126,21 @@ def write_workbooks(wide: DataFrame, headers: list[str], out_dir: str, rows_per_
     """Write ``wide`` (``rank, c1..cn``) as numbered workbooks of up to ``rows_per_book`` rows."""
     cols = [f"c{i + 1}" for i in range(len(headers))]
 
-    def pack(pdf):
+    def pack(pdf, fh):
         pdf = pdf.sort_values(rank_col)
         rows = pdf[cols].fillna("").astype(str).values.tolist()
-        return workbook_bytes(headers, rows), len(rows), 0
+        fh.write(workbook_bytes(headers, rows))
+        return len(rows), 0
 
     return write_shards(shard_by_rank(wide, rank_col, rows_per_book), "shard", out_dir, ".ods", pack)
 
 
 def write_reports(paragraphs: DataFrame, out_dir: str, records_per_doc: int = 1_000) -> DataFrame:
     """Write report paragraphs (``rank, seq, kind, text``) as numbered documents."""
-    def pack(pdf):
+    def pack(pdf, fh):
         pdf = pdf.sort_values(["rank", "seq"])
-        return report_bytes(list(zip(pdf["kind"], pdf["text"]))), int(pdf["rank"].nunique()), 0
+        fh.write(report_bytes(list(zip(pdf["kind"], pdf["text"]))))
+        return int(pdf["rank"].nunique()), 0
 
     return write_shards(shard_by_rank(paragraphs, "rank", records_per_doc), "shard", out_dir, ".odt", pack)
 
@@ -140,24 +148,24 @@ def write_reports(paragraphs: DataFrame, out_dir: str, records_per_doc: int = 1_
 def write_archives(plan: DataFrame, files_root: str, out_dir: str, skip_existing: bool = False) -> DataFrame:
     """Pack files into numbered ZIP archives following a plan (``archive, rank, path``).
 
-    Each file is read from ``files_root/path`` and stored under ``path``; unreadable files
-    are skipped and counted as missing.
+    Each file is read from ``files_root/path`` and streamed into the archive under ``path``
+    (files are never held in memory whole); unreadable files are skipped and counted as
+    missing.
     """
-    def pack(pdf):
+    def pack(pdf, fh):
         pdf = pdf.sort_values("rank")
-        buf = io.BytesIO()
         stored = missing = 0
-        with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        with zipfile.ZipFile(fh, "w", compression=zipfile.ZIP_DEFLATED, allowZip64=True) as z:
             for rel in pdf["path"]:
                 src = os.path.join(files_root, rel)
                 try:
-                    with open(src, "rb") as fh:
-                        data = fh.read()
+                    source = open(src, "rb")
                 except OSError:
                     missing += 1
                     continue
-                z.writestr(rel, data)
+                with source, z.open(rel, "w", force_zip64=True) as target:
+                    shutil.copyfileobj(source, target, 1 << 20)
                 stored += 1
-        return buf.getvalue(), stored, missing
+        return stored, missing
 
     return write_shards(plan.withColumnRenamed("archive", "shard"), "shard", out_dir, ".zip", pack, skip_existing)
