@@ -153,3 +153,13 @@ def test_selection_of_media_uses_media_values(catalog):
     lay = build_layout(catalog, media, ExportSpec(fields=["o:id", "dcterms:title"]))
     assert cells(lay)[(9, 2)] == ("dcterms:title", "media title")
     assert lay.records.filter(F.col("resource_id") != 9).count() == 0
+
+
+def test_split_join_equals_plain_join_with_hot_keys(spark):
+    from vellum.operators.skew import split_join
+    big = spark.createDataFrame([(i, 7 if i % 3 else i) for i in range(60)] + [(99, None)], "rid long, k long")
+    small = spark.createDataFrame([(7, "hot"), (3, "three"), (6, "six")], "k long, v string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(big.join(small, "k", how).collect(), key=str)
+        split = sorted(split_join(big, small, "k", how, min_rows=5).collect(), key=str)
+        assert split == plain, how

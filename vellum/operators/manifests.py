@@ -35,9 +35,14 @@ def media_paths(catalog: Catalog, fmt: str) -> DataFrame:
     return m.select("media_id", "item_id", "storage_id", path.alias("path"))
 
 
+# Storage ids are hashes: their first characters split the manifest into order-consistent
+# buckets of bounded size (16**5 buckets of hexadecimal ids).
+BUCKET_PREFIX = 5
+
+
 def rank_paths(df: DataFrame, extra: list[str]) -> DataFrame:
     """Number distinct paths 1..n by storage id, then path."""
-    buckets = [F.substring(F.col("storage_id"), 1, 3)]
+    buckets = [F.substring(F.col("storage_id"), 1, BUCKET_PREFIX)]
     ranked = number_rows(df, [F.col("storage_id"), F.col("path")], buckets, "rank")
     return ranked.select("rank", "path", *extra)
 

@@ -1,0 +1,45 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A popular link target (a publisher cited by a tenth of all values) or a large item set
+sends every row with its key to one task of a shuffled join.  :func:`split_join` first counts
+rows per key (a map-side combined aggregate), takes the keys above ``min_rows`` (at most
+``max_hot`` of them, largest first), and joins the rows of those keys against a broadcast of
+the matching rows of the other side: that side has at most one row per key, so the
+broadcast holds at most ``max_hot`` rows.  All other rows take the ordinary shuffled join.
+Nothing is dropped, capped or sampled; only the join strategy differs per key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when more rows carry it than one task should join on its own.
+HOT_KEY_ROWS = 2_000_000
+# Upper bound on the number of hot keys broadcast at once.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> list:
+    """Keys of ``df`` carried by at least ``min_rows`` rows, largest first (at most ``max_hot``)."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.filter(F.col("_n") >= min_rows).orderBy(F.desc("_n")).limit(max_hot)
+    return [r[0] for r in top.select(key).collect()]
+
+
+def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+               min_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """``big.join(small, key, how)`` with hot keys of ``big`` joined by broadcast.
+
+    ``small`` must hold at most one row per key (a dimension such as link targets or
+    records' first values); ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = hot_keys(big, key, min_rows, max_hot)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
+    cold_rows = big.filter(~is_hot | F.col(key).isNull()).join(small.filter(~is_hot), key, how)
+    return hot_rows.unionByName(cold_rows)
