@@ -255,3 +255,38 @@ def catalog_profile(catalog: Catalog, selection: DataFrame, long_chars: int = 10
         "term", F.col("n_values").cast("bigint"), F.col("n_records").cast("bigint"), F.col("width").cast("bigint"),
         F.col("min_len").cast("int"), F.col("max_len").cast("int"), F.col("n_long").cast("bigint"),
         F.coalesce(F.col("min_len") <= default_max, F.lit(False)).alias("in_default"))
+
+
+def dangling_links(catalog: Catalog, selection: DataFrame) -> DataFrame:
+    """Link values per term and how many point at no record: ``(term, n_links, n_dangling)``.
+
+    A dangling link renders as an empty cell in every export; this report shows where they
+    are before an export runs.  A link with a null target counts as dangling.
+    """
+    from vellum.operators.skew import split_join
+
+    links = (selected_values(catalog, selection, ["property_id", "datatype", "linked_id"])
+             .filter(F.col("datatype").startswith("resource")).select("property_id", "linked_id"))
+    ids = catalog.resources.select(F.col("resource_id").alias("linked_id"))
+    dangling = split_join(links, ids, "linked_id", "left_anti")
+    totals = links.groupBy("property_id").agg(F.count(F.lit(1)).alias("n_links"))
+    missing = dangling.groupBy("property_id").agg(F.count(F.lit(1)).alias("n_dangling"))
+    counts = totals.join(missing, "property_id", "left")
+    return _with_terms(catalog, counts).select("term", F.col("n_links").cast("bigint"),
+                                               F.coalesce("n_dangling", F.lit(0)).cast("bigint").alias("n_dangling"))
+
+
+def language_variants(catalog: Catalog, selection: DataFrame) -> DataFrame:
+    """Language tags per term grouped by their primary language: ``(term, language, tags, n_values)``.
+
+    ``fr``, ``FR`` and ``fr-FR`` share the language ``fr``; a facet export by language makes
+    one column per distinct tag, so several tags for one language show columns that a
+    cleaning step could merge.  Null, blank and tags without a leading letter run are left out.
+    """
+    v = selected_values(catalog, selection, ["property_id", "lang"])
+    language = F.lower(F.regexp_extract(F.btrim(F.col("lang")), r"^([A-Za-z]+)", 1))
+    keyed = v.select("property_id", "lang", language.alias("language")).filter(F.col("language") != "")
+    per_tag = keyed.groupBy("property_id", "language", "lang").agg(F.count(F.lit(1)).alias("n"))
+    per_lang = per_tag.groupBy("property_id", "language").agg(
+        F.sort_array(F.collect_list("lang")).alias("tags"), F.sum("n").alias("n_values"))
+    return _with_terms(catalog, per_lang).select("term", "language", "tags", F.col("n_values").cast("bigint"))

@@ -146,6 +146,18 @@ def catalog_profile(spark: SparkSession, root: str) -> DataFrame:
     return discover.catalog_profile(c, _items(c))
 
 
+def dangling_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of items per term and how many of them point at no record."""
+    c = _catalog(spark, root)
+    return discover.dangling_links(c, _items(c))
+
+
+def language_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Language tags of items' values per term, grouped by primary language."""
+    c = _catalog(spark, root)
+    return discover.language_variants(c, _items(c))
+
+
 def column_widths(spark: SparkSession, root: str) -> DataFrame:
     c = _catalog(spark, root)
     return discover.column_widths(c, _items(c))
