@@ -7,10 +7,10 @@ The layout engine works in three steps:
    to the output group(s) it feeds: ``k`` (group index, in output order), ``s`` (source
    order within a merged group) and ``ri`` (cleaning recipe).  A field with several recipes
    feeds several groups, a merged label reads several fields.
-2. **Gather**: cells are shuffled once on ``resource_id``; on that partitioning they are
-   aggregated per record and group (values sorted by ``(s, position, text, uri,
-   linked_id, ...)``, nulls first) and then per record into a map ``k -> values``.  The
-   selection is left-joined to the result, so records without values survive.  The
+2. **Gather**: the selection is left-joined to the cells on ``resource_id`` (records without
+   values survive); on the join's partitioning the cells are aggregated per record and
+   group (values sorted by ``(s, position, text, uri, linked_id, ...)``, nulls first) and
+   then per record into a map ``k -> values``, so the value table shuffles once.  The
    separator guard is computed in the same aggregation, so rejection costs no extra pass.
 3. **Lay out**: one array expression reads every output column from that map: all values
    of a group joined by a separator, only the first, or the i-th (one value per column).
@@ -125,22 +125,23 @@ def gather(selection: DataFrame, cells: DataFrame, sep: str = DEFAULT_SEPARATOR)
 
     ``m`` maps each output group ``k`` to the record's rendered values of that group, in
     value order (nulls first); ``reject_k`` is the earliest group holding a value that
-    contains ``sep`` (null when none).  Values are shuffled once, on ``resource_id``: both the
-    per-group and the per-record aggregation run on that partitioning, and records without
-    values survive the final left join from the selection.
+    contains ``sep`` (null when none).  The selection is left-joined to the cells on
+    ``resource_id`` first, so only selected records' values are aggregated and records
+    without values survive (their map is empty).  The join's partitioning on ``resource_id``
+    satisfies both aggregations (per record and group, then per record), so the value table
+    is shuffled once.
     """
     v = cells.select("resource_id", "k", F.struct(*[F.col(c) for c in GROUP_SORT]).alias("v"))
-    per_group = (v.repartition("resource_id")
-                 .groupBy("resource_id", "k")
-                 .agg(F.sort_array(F.collect_list("v")).alias("vs")))
+    joined = selection.select("resource_id").join(v, "resource_id", "left")
+    per_group = joined.groupBy("resource_id", "k").agg(F.sort_array(F.collect_list("v")).alias("vs"))
     per_group = per_group.select(
         "resource_id", "k",
         F.transform("vs", lambda x: x["r"]).alias("rs"),
         F.exists("vs", lambda x: F.contains(x["r"], F.lit(sep))).alias("bad"))
-    per_record = per_group.groupBy("resource_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("k", "rs"))).alias("m"),
+    entry = F.when(F.col("k").isNotNull(), F.struct("k", "rs"))
+    return per_group.groupBy("resource_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("m"),
         F.min(F.when(F.col("bad"), F.col("k"))).alias("reject_k"))
-    return selection.select("resource_id").join(per_record, "resource_id", "left")
 
 
 def group_values(k: Column | int) -> Column:
