@@ -142,3 +142,30 @@ def test_archives_skip_missing_files_and_resume(spark, tmp_path):
     again = {r.shard: r.missing for r in shards.write_archives(plan, str(root), out, skip_existing=True).collect()}
     assert again == {1: -1, 2: 0}
     assert sorted(os.listdir(out)) == ["part-00001.zip", "part-00002.zip"]
+
+
+def test_text_and_numbered_list_files_hold_the_blocks(spark, small, tmp_path):
+    out = str(tmp_path / "txt")
+    runs.write_text(spark, small, out).collect()
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/part-*")))
+    blocks = "".join(r.block for r in jobs.export_text(spark, small).orderBy("resource_id").collect())
+    assert text == blocks
+    assert text.startswith("o:id\n\t1\ndcterms:title\n\tone, with comma\n\tuno\n--\n\n")
+    out = str(tmp_path / "list")
+    runs.write_numbered_list(spark, small, out).collect()
+    lines = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/part-*")))
+    assert lines.startswith("1. https://collections.example.org/item/1: [#1]\n--\n\n2. ")
+
+
+def test_json_and_report_writers(spark, small, tmp_path):
+    runs.write_json_table(spark, small, str(tmp_path / "jt")).collect()
+    runs.write_json_documents(spark, small, str(tmp_path / "jd")).collect()
+    for folder in ("jt", "jd"):
+        for p in glob.glob(str(tmp_path / folder / "part-*")):
+            for line in open(p):
+                json.loads(line)
+    manifest = runs.write_reports(spark, small, str(tmp_path / "reports"), records_per_doc=2).collect()
+    assert sum(r.rows for r in manifest) == 5
+    for r in manifest:
+        with zipfile.ZipFile(r.path) as z:
+            ET.fromstring(z.read("content.xml"))

@@ -117,3 +117,105 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
                {"incremental": incremental, "resource_types": list(resource_types)})
     return spark.createDataFrame(stats, "resource_type string, total bigint, processed bigint, succeeded bigint, "
                                         "skipped bigint")
+
+
+# ---------------------------------------------------------------- other formats
+#
+# Each writer takes the catalog folder and an output folder, overwrites that folder (so a
+# rerun rewrites the same output) and returns a small DataFrame describing what it wrote.
+
+
+def write_json_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Items as JSON Lines: ``o:id`` a number, every other field an array of non-empty strings."""
+    from vellum.plans import jobs
+
+    values = jobs.export_json_table(spark, root)
+    files.write_lines(files.json_table_lines(values), out_dir)
+    return values.groupBy().agg(F.countDistinct("resource_id").alias("records"))
+
+
+def write_json_documents(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Items as whole JSON documents (all values as stored), one per line; nothing for no values."""
+    from vellum.plans import jobs
+
+    values = jobs.export_json_documents(spark, root)
+    files.write_lines(files.json_document_lines(values), out_dir)
+    return values.groupBy().agg(F.countDistinct("resource_id").alias("records"))
+
+
+def write_text(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Items as text blocks in id order."""
+    from vellum.plans import jobs
+
+    blocks = jobs.export_text(spark, root)
+    files.write_text_blocks(blocks, out_dir)
+    return blocks.groupBy().agg(F.count(F.lit(1)).alias("records"))
+
+
+def write_numbered_list(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The numbered list of items, in index order."""
+    from vellum.plans import jobs
+
+    lines = jobs.export_numbered_list(spark, root)
+    files.write_text_blocks(lines, out_dir, column="line", order_by="idx")
+    return lines.groupBy().agg(F.count(F.lit(1)).alias("records"))
+
+
+def write_geojson(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Cited places of items as FeatureCollections (an empty collection when there are none)."""
+    from vellum.plans import jobs
+
+    places = jobs.place_features(spark, root)
+    files.write_geojson(places, out_dir)
+    return places.groupBy().agg(F.count(F.lit(1)).alias("features"))
+
+
+def write_workbooks(spark: SparkSession, root: str, out_dir: str, rows_per_book: int = 10_000) -> DataFrame:
+    """The CSV export of items as numbered spreadsheet workbooks; returns their manifest."""
+    from vellum.operators.numbering import id_bucket, number_rows
+    from vellum.plans.exports import csv_layout
+    from vellum.sinks import shards
+
+    catalog = Catalog(spark, root)
+    checkpoint_dir(spark)
+    layout = csv_layout(catalog, select.records_of_type(catalog, "items"))
+    layout.records = layout.records.checkpoint(eager=True)
+    wide = number_rows(layout.wide(), [F.col("resource_id")], [id_bucket("resource_id")], "rank")
+    return shards.write_workbooks(wide, layout.headers, out_dir, rows_per_book)
+
+
+def write_reports(spark: SparkSession, root: str, out_dir: str, records_per_doc: int = 1_000) -> DataFrame:
+    """Items as text report documents; values of 1000 characters or more (escaped) are left out.
+
+    Returns the documents' manifest; the per-field counts of left-out values are written
+    to ``out_dir/skipped`` as JSON.
+    """
+    from vellum.operators.numbering import id_bucket, number_rows
+    from vellum.plans import jobs
+    from vellum.sinks import shards
+
+    catalog = Catalog(spark, root)
+    items = select.records_of_type(catalog, "items")
+    paragraphs = jobs.report_paragraphs(catalog, items)
+    ranks = number_rows(paragraphs.select("resource_id").distinct(), [F.col("resource_id")],
+                        [id_bucket("resource_id")], "rank")
+    manifest = shards.write_reports(paragraphs.join(ranks, "resource_id"), f"{out_dir}/documents", records_per_doc)
+    jobs.report_skipped(catalog, items).orderBy("field").write.mode("overwrite").json(f"{out_dir}/skipped")
+    return manifest
+
+
+def write_bundles(spark: SparkSession, root: str, files_root: str, out_dir: str, fmt: str = "original",
+                  files_per_archive: int = 500, resume: bool = False) -> DataFrame:
+    """Pack the files of items' media for ``fmt`` into numbered ZIP archives under ``out_dir``.
+
+    With ``resume`` the archives a stopped run finished are kept and only the others are
+    packed again (the plan is deterministic, so archive numbers do not move).
+    """
+    from vellum.operators import manifests
+    from vellum.sinks import shards
+
+    catalog = Catalog(spark, root)
+    m = manifests.media_manifest(catalog, select.records_of_type(catalog, "items"), fmt)
+    plan = m.select((F.floor((F.col("rank") - 1) / files_per_archive) + 1).cast("bigint").alias("archive"),
+                    "rank", "path")
+    return shards.write_archives(plan, files_root, out_dir, skip_existing=resume)

@@ -61,9 +61,16 @@ def write_json_lines(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").json(path)
 
 
-def write_text_blocks(df: DataFrame, path: str, column: str = "block") -> None:
-    """Write text blocks as-is (no separator added between rows)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "").text(path)
+def write_text_blocks(df: DataFrame, path: str, column: str = "block", order_by: str = "resource_id") -> None:
+    """Write text blocks, each ending in a newline, in ``order_by`` order so the files hold them unchanged.
+
+    The text writer adds a newline after every row, so each block is written without its
+    own final newline.  Nothing is written for an empty input.
+    """
+    if df.isEmpty():
+        return
+    body = F.expr(f"substring(`{column}`, 1, length(`{column}`) - 1)")
+    df.orderBy(order_by).select(body.alias("value")).write.mode("overwrite").text(path)
 
 
 def geojson_collections(features: DataFrame, target_per_part: int = 50_000) -> DataFrame:
