@@ -169,3 +169,23 @@ def test_json_and_report_writers(spark, small, tmp_path):
     for r in manifest:
         with zipfile.ZipFile(r.path) as z:
             ET.fromstring(z.read("content.xml"))
+
+
+def test_spread_run_with_byte_order_mark_and_column_cap(spark, small, tmp_path):
+    out, log = str(tmp_path / "spread"), str(tmp_path / "runs")
+    runs.export_csv_run(spark, small, out, exporter_id=5, owner_id=5, run_log=log, layout="spread", bound=None,
+                        byte_order_mark=True).collect()
+    part = sorted(p for p in glob.glob(f"{out}/items/part-*") if os.path.getsize(p))[0]
+    raw = open(part, "rb").read()
+    assert raw.startswith("﻿o:id,dcterms:title,dcterms:title,dcterms:creator".encode())
+    from vellum.operators.reshape import ColumnCapExceeded
+    with pytest.raises(ColumnCapExceeded, match="dcterms:title"):
+        runs.export_csv_run(spark, small, str(tmp_path / "capped"), exporter_id=5, owner_id=5, run_log=log,
+                            layout="spread", bound=None, column_cap=2)
+
+
+def test_numbered_list_template_can_be_replaced(spark, small):
+    catalog = Catalog(spark, small)
+    lines = jobs.numbered_list(catalog, select.records_of_type(catalog, "items"),
+                               template=lambda idx, url, title: F.concat(idx.cast("string"), F.lit(" "), title))
+    assert [r.line for r in lines.orderBy("idx").limit(2).collect()] == ["1 [#1]", "2 [#2]"]

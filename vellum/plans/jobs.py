@@ -537,15 +537,29 @@ def export_text(spark: SparkSession, root: str) -> DataFrame:
     return text_blocks(c, sel, ["o:id", *used_property_fields(c, sel)])
 
 
-def export_numbered_list(spark: SparkSession, root: str) -> DataFrame:
-    c = _catalog(spark, root)
-    r = c.resources.filter(F.col("resource_type") == "items").select("resource_id", "title")
+def list_line(idx, url, title):
+    """The default numbered-list line: ``idx. url: title``, then ``--`` and a blank line."""
+    return F.concat(idx.cast("string"), F.lit(". "), url, F.lit(": "), title, F.lit("\n--\n\n"))
+
+
+def numbered_list(c: Catalog, selection: DataFrame, base_url: str = BASE_URL, template=list_line) -> DataFrame:
+    """One line per selected record, numbered 1..n by id: ``(idx, resource_id, line)``.
+
+    ``template(idx, url, title)`` builds the line from three columns (a null title reads
+    ``[#id]``); replace it to change the layout of the list.
+    """
+    r = c.resources.select("resource_id", "title").join(selection.select("resource_id"), "resource_id", "left_semi")
     n = number_rows(r, [F.col("resource_id")], [id_bucket("resource_id")], "idx")
     rid = F.col("resource_id").cast("string")
     title = F.coalesce(F.col("title"), F.concat(F.lit("[#"), rid, F.lit("]")))
-    line = F.concat(F.col("idx").cast("string"), F.lit(". "), F.lit(BASE_URL), F.lit("/item/"), rid, F.lit(": "),
-                    title, F.lit("\n--\n\n"))
-    return n.select("idx", "resource_id", line.alias("line"))
+    url = F.concat(F.lit(base_url), F.lit("/item/"), rid)
+    return n.select("idx", "resource_id", template(F.col("idx"), url, title).alias("line"))
+
+
+def export_numbered_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every item as a numbered line with its URL and title."""
+    c = _catalog(spark, root)
+    return numbered_list(c, _items(c))
 
 
 def export_workbooks(spark: SparkSession, root: str) -> DataFrame:

@@ -67,49 +67,60 @@ def _now() -> dt.datetime:
 
 def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: int, owner_id: int, run_log: str,
                    resource_types: tuple[str, ...] = ("items",), delimiter: str = ",",
-                   separator: str = DEFAULT_SEPARATOR, incremental: bool = False) -> DataFrame:
+                   separator: str = DEFAULT_SEPARATOR, incremental: bool = False, layout: str = "joined",
+                   facets: tuple[str, ...] = (), bound: str | None = "properties_max_5000",
+                   column_cap: int | None = None, byte_order_mark: bool = False) -> DataFrame:
     """Run a spreadsheet export of each resource type to ``out_dir/<type>`` (CSV, or TSV with a tab).
 
-    Records rejected by the separator rule go to ``out_dir/<type>.rejected`` with their first
-    offending field.  With ``incremental`` only records changed since the last completed run
-    of the exporter and owner are written, followed by a tombstone row per record deleted since.
-    Returns the statistics ``(resource_type, total, processed, succeeded, skipped)``; nothing is
-    written for an empty selection.
+    Fields are ``o:id`` and the terms the selection uses (within ``bound``; all of them with
+    ``bound=None``).  ``layout`` is ``joined`` (values joined by ``separator``), ``first`` or
+    ``spread`` (one column per value; widths are measured over the whole selection before
+    writing and a layout wider than ``column_cap`` fails naming the widest field); ``facets``
+    splits property columns by ``lang``, ``datatype`` and ``private``.  Records rejected by
+    the separator rule go to ``out_dir/<type>.rejected`` with their first offending field.
+    With ``incremental`` only records changed since the last completed run of the exporter and
+    owner are written, followed by a tombstone row per record deleted since.  Returns the
+    statistics ``(resource_type, total, processed, succeeded, skipped)``; nothing is written
+    for an empty selection.
     """
     catalog = Catalog(spark, root)
     checkpoint_dir(spark)
     started = _now()
     run_id = next_run_id(catalog, run_log)
-    bound = last_completed_start(catalog, run_log, exporter_id, owner_id) if incremental else None
+    since = last_completed_start(catalog, run_log, exporter_id, owner_id) if incremental else None
     stats = []
     for rtype in resource_types:
         sel = select.records_of_type(catalog, rtype)
-        if bound is not None:
+        if since is not None:
             changed = F.coalesce("modified", "created")
-            sel = (catalog.resources.filter(F.col("resource_type") == rtype).join(F.broadcast(bound), how="left")
+            sel = (catalog.resources.filter(F.col("resource_type") == rtype).join(F.broadcast(since), how="left")
                    .filter(F.col("bound").isNull() | (changed > F.col("bound"))).select("resource_id", "resource_type"))
-        fields = ["o:id", *used_property_fields(catalog, sel)]
+        fields = ["o:id", *used_property_fields(catalog, sel, bound)]
         if incremental:
             fields.append("operation")
-        layout = build_layout(catalog, sel, ExportSpec(fields=fields, separator=separator))
-        layout.records = layout.records.checkpoint(eager=True)
-        rows = layout.accepted().select("resource_id", "cells", F.lit(False).alias("is_tombstone"))
+        spec = ExportSpec(fields=fields, separator=separator, layout=layout, facets=tuple(facets))
+        if column_cap is not None:
+            spec.column_cap = column_cap
+        laid = build_layout(catalog, sel, spec)
+        laid.records = laid.records.checkpoint(eager=True)
+        rows = laid.accepted().select("resource_id", "cells", F.lit(False).alias("is_tombstone"))
         n_stones = 0
         if incremental:
             h = catalog.history.filter((F.col("resource_type") == rtype) & (F.col("operation") == "delete"))
-            if bound is not None:
-                h = h.join(F.broadcast(bound), how="left").filter(F.col("bound").isNull() | (F.col("created") > F.col("bound")))
+            if since is not None:
+                h = h.join(F.broadcast(since), how="left").filter(F.col("bound").isNull() | (F.col("created") > F.col("bound")))
             deleted = changes.deleted_records(catalog, rtype, ids=h.select("resource_id").distinct())
-            with_stones = changes.tombstone_records(layout, deleted).checkpoint(eager=True)
+            with_stones = changes.tombstone_records(laid, deleted).checkpoint(eager=True)
             rows = with_stones
             n_stones = with_stones.filter(F.col("is_tombstone")).count()
-        n_sel = layout.records.count()
-        n_rej = layout.records.filter(F.col("reject_k").isNotNull()).count()
+        n_sel = laid.records.count()
+        n_rej = laid.records.filter(F.col("reject_k").isNotNull()).count()
         if n_sel + n_stones > 0:
             ordered = rows.orderBy("is_tombstone", "resource_id")
-            wide = ordered.select(*[F.get("cells", i).alias(f"c{i + 1}") for i in range(len(layout.headers))])
-            files.write_delimited(wide.toDF(*layout.headers), f"{out_dir}/{rtype}", sep=delimiter)
-            layout.rejected().orderBy("resource_id").write.mode("overwrite").json(f"{out_dir}/{rtype}.rejected")
+            wide = ordered.select(*[F.get("cells", i).alias(f"c{i + 1}") for i in range(len(laid.headers))])
+            files.write_delimited(wide.toDF(*laid.headers), f"{out_dir}/{rtype}", sep=delimiter,
+                                  byte_order_mark=byte_order_mark)
+            laid.rejected().orderBy("resource_id").write.mode("overwrite").json(f"{out_dir}/{rtype}.rejected")
         total = n_sel + n_stones
         stats.append((rtype, total, total, total - n_rej, n_rej))
     record_run(spark, run_log, run_id, exporter_id, owner_id, "completed", started, _now(),

@@ -34,8 +34,15 @@ def wide_with_headers(layout: Layout, order_by: list[str] | None = None) -> Data
     return wide.drop("resource_id").toDF(*layout.headers)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, quote_all: bool = False) -> None:
-    """Write a CSV (or TSV with ``sep='\\t'``) folder with one header line per part."""
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, quote_all: bool = False,
+                    byte_order_mark: bool = False) -> None:
+    """Write a CSV (or TSV with ``sep='\\t'``) folder with one header line per part.
+
+    With ``byte_order_mark`` every part starts with the UTF-8 byte-order mark that some
+    spreadsheet programs need to detect the encoding (it is written before the first header).
+    """
+    if byte_order_mark and header and df.columns:
+        df = df.toDF("\ufeff" + df.columns[0], *df.columns[1:])
     opts = dict(CSV_OPTIONS, sep=sep, header=str(header).lower(), quoteAll=str(quote_all).lower())
     df.write.mode("overwrite").options(**opts).csv(path)
 
