@@ -20,13 +20,20 @@ SIZE_STEPS = (500, 1000, 5000)
 _BOUND = re.compile(r"^properties_(max|min)_(\d+)$")
 
 
-def selected_values(catalog: Catalog, selection: DataFrame, columns: list[str],
-                    public_only: bool = False) -> DataFrame:
-    """Value rows of the selected records, reduced to ``columns`` before the join."""
+def selected_values(catalog: Catalog, selection: DataFrame, columns: list,
+                    public_only: bool = False, where=None) -> DataFrame:
+    """Value rows of the selected records, reduced to ``columns`` (names or expressions) before the join.
+
+    Expressions such as a text's length are evaluated before the join, so the shuffle carries
+    a number instead of the text; ``where`` filters rows before the join too.
+    """
     v = catalog.values
     if public_only:
         v = v.filter(F.col("is_public"))
-    cols = list(dict.fromkeys(["resource_id", *columns]))
+    if where is not None:
+        v = v.filter(where)
+    cols = [F.col("resource_id")] + [F.col(c) if isinstance(c, str) else c for c in columns
+                                     if not (isinstance(c, str) and c == "resource_id")]
     return v.select(*cols).join(selection.select("resource_id"), "resource_id", "left_semi")
 
 
@@ -77,9 +84,9 @@ class SizeBound:
 
 def text_length_stats(catalog: Catalog, selection: DataFrame, public_only: bool = False) -> DataFrame:
     """Per property: shortest and longest non-null text (in characters)."""
-    v = selected_values(catalog, selection, ["property_id", "text"], public_only)
-    length = F.length("text")
-    return v.groupBy("property_id").agg(F.min(length).alias("min_len"), F.max(length).alias("max_len"))
+    v = selected_values(catalog, selection, ["property_id", F.length("text").alias("len")], public_only,
+                        where=F.col("text").isNotNull())
+    return v.groupBy("property_id").agg(F.min("len").alias("min_len"), F.max("len").alias("max_len"))
 
 
 def properties_by_size(catalog: Catalog, selection: DataFrame, bounds: list[str] | SizeBound,
@@ -228,9 +235,8 @@ def field_labels(catalog: Catalog, terms: list[str], mode: str = "name",
 
 def long_value_report(catalog: Catalog, selection: DataFrame, min_chars: int = 1000) -> DataFrame:
     """Values of at least ``min_chars`` characters per term, most first: ``(rank, term, long_values)``."""
-    v = selected_values(catalog, selection, ["property_id", "text"])
-    counts = (v.filter(F.length("text") >= min_chars).groupBy("property_id")
-              .agg(F.count(F.lit(1)).alias("long_values")))
+    v = selected_values(catalog, selection, ["property_id"], where=F.length("text") >= min_chars)
+    counts = v.groupBy("property_id").agg(F.count(F.lit(1)).alias("long_values"))
     named = _with_terms(catalog, counts)
     # Bounded by the vocabulary size.
     w = Window.orderBy(F.desc("long_values"), "term")
@@ -243,8 +249,8 @@ def catalog_profile(catalog: Catalog, selection: DataFrame, long_chars: int = 10
 
     One pass: values are counted per record and term (map-side combined), then per term.
     """
-    v = selected_values(catalog, selection, ["property_id", "text"])
-    length = F.length("text")
+    v = selected_values(catalog, selection, ["property_id", F.length("text").alias("len")])
+    length = F.col("len")
     per_record = v.groupBy("resource_id", "property_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(length).alias("mn"), F.max(length).alias("mx"),
         F.count_if(length >= long_chars).alias("nl"))

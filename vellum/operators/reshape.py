@@ -131,13 +131,18 @@ def gather(selection: DataFrame, cells: DataFrame, sep: str = DEFAULT_SEPARATOR)
     satisfies both aggregations (per record and group, then per record), so the value table
     is shuffled once.
     """
-    v = cells.select("resource_id", "k", F.struct(*[F.col(c) for c in GROUP_SORT]).alias("v"))
+    # A rendered value equal to its stored text travels once: ``r`` is null then, and read
+    # back from ``text`` after the shuffle.  ``r`` is the last sort field, so this never
+    # changes the order of values.
+    same = F.col("r") == F.coalesce(F.col("text"), F.lit(""))
+    fields = [F.when(~same, F.col("r")).alias("r") if c == "r" else F.col(c) for c in GROUP_SORT]
+    v = cells.select("resource_id", "k", F.struct(*fields).alias("v"))
     joined = selection.select("resource_id").join(v, "resource_id", "left")
     per_group = joined.groupBy("resource_id", "k").agg(F.sort_array(F.collect_list("v")).alias("vs"))
     per_group = per_group.select(
         "resource_id", "k",
-        F.transform("vs", lambda x: x["r"]).alias("rs"),
-        F.exists("vs", lambda x: F.contains(x["r"], F.lit(sep))).alias("bad"))
+        F.transform("vs", lambda x: F.coalesce(x["r"], x["text"], F.lit(""))).alias("rs"),
+        F.exists("vs", lambda x: F.contains(F.coalesce(x["r"], x["text"], F.lit("")), F.lit(sep))).alias("bad"))
     entry = F.when(F.col("k").isNotNull(), F.struct("k", "rs"))
     return per_group.groupBy("resource_id").agg(
         F.map_from_entries(F.collect_list(entry)).alias("m"),
