@@ -76,3 +76,14 @@ def test_incremental_stream_export_tombstones_only_gone_records(spark, tmp_path)
     got = {r.resource_id: (r.title, r.operation, r.tombstone) for r in feeds.read_incremental_export(spark, out).collect()}
     # 1 exists; 2 is deleted and gone; 3 is deleted but still in the catalog; 4 is neither.
     assert got == {1: ("t1 | t2", "create", False), 2: ("", "delete", True), 3: ("", "delete", False)}
+
+
+def test_compaction_when_due_folds_piled_up_batches(spark, tmp_path):
+    log = str(tmp_path / "log")
+    out, ckpt = str(tmp_path / "feed"), str(tmp_path / "ckpt")
+    for i in range(3):
+        write_history_file(spark, log, f"part={i}", [event(i + 1, 1, "update", i + 1)])
+    feeds.run_change_feed(spark, log, out, ckpt, files_per_batch=1).awaitTermination()
+    assert feeds.compact_when_due(spark, out, feeds.FEED_KEYS, feeds.FEED_SCHEMA, every=5) is None
+    assert feeds.compact_when_due(spark, out, feeds.FEED_KEYS, feeds.FEED_SCHEMA, every=3) == 2
+    assert feed(spark, out) == {("items", 1): ("update", False)}

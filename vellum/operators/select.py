@@ -52,6 +52,22 @@ def _ts(value) -> Column:
     return F.to_timestamp(F.lit(value))
 
 
+def _second_after(bound) -> Column:
+    """The first whole second after ``bound``'s second: ``trunc(t) > bound`` iff ``t >= this``."""
+    return F.date_trunc("second", _ts(bound)) + F.expr("INTERVAL 1 SECOND")
+
+
+def _second_of(bound) -> Column:
+    """``trunc(t) < bound`` iff ``t < this`` (the bound's second, rounded up)."""
+    b = _ts(bound)
+    return F.when(F.date_trunc("second", b) == b, b).otherwise(F.date_trunc("second", b) + F.expr("INTERVAL 1 SECOND"))
+
+
+def changed_after(bound: Column) -> Column:
+    """``coalesce(modified, created) > bound`` written so the Parquet reader can use it."""
+    return (F.col("modified") > bound) | (F.col("modified").isNull() & (F.col("created") > bound))
+
+
 def select_where(catalog: Catalog, resource_type: str = "items", has_media: bool | None = None,
                  renderer: str | None = None, created_after=None, created_before=None,
                  modified_after=None, modified_before=None, where: Column | None = None) -> DataFrame:
@@ -62,16 +78,18 @@ def select_where(catalog: Catalog, resource_type: str = "items", has_media: bool
     appears once.  ``where`` adds any other predicate on ``resources`` columns.
     """
     r = catalog.resources.filter(F.col("resource_type") == resource_type)
-    created = F.date_trunc("second", F.col("created"))
-    modified = F.date_trunc("second", F.coalesce("modified", "created"))
+    # Bounds compare to the second; they are rewritten as plain comparisons on the stored
+    # columns so that they reach the Parquet reader (no function wraps the column).
     if created_after is not None:
-        r = r.filter(created > _ts(created_after))
+        r = r.filter(F.col("created") >= _second_after(created_after))
     if created_before is not None:
-        r = r.filter(created < _ts(created_before))
+        r = r.filter(F.col("created") < _second_of(created_before))
     if modified_after is not None:
-        r = r.filter(modified > _ts(modified_after))
+        b = _second_after(modified_after)
+        r = r.filter((F.col("modified") >= b) | (F.col("modified").isNull() & (F.col("created") >= b)))
     if modified_before is not None:
-        r = r.filter(modified < _ts(modified_before))
+        b = _second_of(modified_before)
+        r = r.filter((F.col("modified") < b) | (F.col("modified").isNull() & (F.col("created") < b)))
     if where is not None:
         r = r.filter(where)
     r = r.select("resource_id")
@@ -147,10 +165,11 @@ def incremental_select(catalog: Catalog, exporter_id: int, owner_id: int, resour
 
     A record changed when ``modified`` (or ``created`` when never modified) is strictly
     later than that run's start; without such a run every record of the type is selected.
-    The bound is a single-row aggregate, cross-joined as a scalar (at most one row).
+    The bound is one timestamp read from the run log (a fixed table) and applied as a
+    literal, so the filter reaches the Parquet reader.
     """
-    bound = last_completed_start(catalog, exporter_id, owner_id)
+    bound = last_completed_start(catalog, exporter_id, owner_id).first()
     r = catalog.resources.filter(F.col("resource_type") == resource_type)
-    changed = F.coalesce("modified", "created")
-    joined = r.join(F.broadcast(bound), how="left")
-    return joined.filter(F.col("bound").isNull() | (changed > F.col("bound"))).select("resource_id")
+    if bound is not None:
+        r = r.filter(changed_after(F.lit(bound["bound"])))
+    return r.select("resource_id")

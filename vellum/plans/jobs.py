@@ -9,6 +9,8 @@ read at a glance what every scheduled export does.  Writing is left to :mod:`vel
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -450,13 +452,6 @@ def cover_manifest(spark: SparkSession, root: str) -> DataFrame:
 FILES_PER_ARCHIVE = 500
 
 
-def bundle_plan(c: Catalog, selection: DataFrame, fmt: str = "original") -> DataFrame:
-    """Numbered archives for a manifest: ``(archive, rank, path)``, ``FILES_PER_ARCHIVE`` files each."""
-    m = manifests.media_manifest(c, selection, fmt)
-    return m.select(F.floor((F.col("rank") - 1) / FILES_PER_ARCHIVE).cast("bigint").alias("archive") + 1,
-                    "rank", "path").withColumnRenamed("(FLOOR(((rank - 1) / 500)) + 1)", "archive")
-
-
 def export_file_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Archive plan for the original files of all items' media."""
     c = _catalog(spark, root)
@@ -465,13 +460,41 @@ def export_file_bundles(spark: SparkSession, root: str) -> DataFrame:
                     "rank", "path")
 
 
+def stopped_run_selection(c: Catalog) -> DataFrame:
+    """Records selected by the most recent stopped run: ``(resource_id, resource_type)``.
+
+    The run's parameters give its resource types and whether it was incremental; an
+    incremental run selected the records changed after the start of the last completed run of
+    the same exporter and owner before it.  No stopped run selects nothing.
+    """
+    stopped = c.runs.filter(F.col("status") == "stopped").orderBy(F.desc("run_id")).first()
+    r = c.resources.filter(F.lit(False))
+    if stopped is not None:
+        params = json.loads(stopped["params"] or "{}")
+        types = params.get("resource_types") or ["items"]
+        r = c.resources.filter(F.col("resource_type").isin(*types))
+        if params.get("incremental"):
+            prev = (c.runs.filter((F.col("exporter_id") == stopped["exporter_id"])
+                                  & (F.col("owner_id") == stopped["owner_id"]) & (F.col("status") == "completed")
+                                  & (F.col("run_id") < stopped["run_id"]))
+                    .agg(F.max_by("started", "run_id").alias("bound")).first())
+            if prev is not None and prev["bound"] is not None:
+                r = r.filter(select.changed_after(F.lit(prev["bound"])))
+    return r.select("resource_id", "resource_type")
+
+
 def resume_file_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Archive plan for square thumbnails of items' media and attached assets; a resumed run
-    repacks exactly the archives of this plan that are not finished."""
+    """Archive plan of the most recent stopped run: square thumbnails of its records' media and
+    their attached assets, numbered into archives of ``FILES_PER_ARCHIVE`` files.
+
+    The plan depends only on the catalog and the run, so a resumed run that packs it with
+    ``skip_existing`` keeps the archives the stopped run finished and repacks the others.
+    """
     c = _catalog(spark, root)
-    media = manifests.media_manifest(c, _items(c), "square").select("path", F.lit(0).alias("src"))
-    assets = manifests.asset_manifest(c, _items(c)).select("path", F.lit(1).alias("src"))
-    paths = media.unionByName(assets).select("path", F.substring("path", 1, 12).alias("prefix"))
+    sel = stopped_run_selection(c)
+    media = manifests.media_manifest(c, sel, "square").select("path")
+    assets = manifests.asset_manifest(c, sel).select("path")
+    paths = media.unionByName(assets).distinct().select("path", F.substring("path", 1, 12).alias("prefix"))
     ranked = number_rows(paths, [F.col("path")], [F.col("prefix")], "rank")
     return ranked.select((F.floor((F.col("rank") - 1) / FILES_PER_ARCHIVE) + 1).cast("bigint").alias("archive"),
                          "rank", "path")
@@ -619,11 +642,11 @@ def incremental_rows(c: Catalog) -> DataFrame:
     sel = select.incremental_select(c, EXPORTER_ID, OWNER_ID, "items")
     sel = sel.join(c.resources.select("resource_id", "resource_type"), "resource_id")
     layout = _title_operation_layout(c, sel)
-    bound = select.last_completed_start(c, EXPORTER_ID, OWNER_ID)
-    h = c.history.filter(F.col("resource_type") == "items")
-    after = h.filter(F.col("operation") == "delete").join(F.broadcast(bound), how="left") \
-        .filter(F.col("bound").isNull() | (F.col("created") > F.col("bound"))).select("resource_id").distinct()
-    deleted = changes.deleted_records(c, "items", ids=after)
+    bound = select.last_completed_start(c, EXPORTER_ID, OWNER_ID).first()
+    deletes = c.history.filter((F.col("resource_type") == "items") & (F.col("operation") == "delete"))
+    if bound is not None:
+        deletes = deletes.filter(F.col("created") > F.lit(bound["bound"]))
+    deleted = changes.deleted_records(c, "items", ids=deletes.select("resource_id").distinct())
     return _tombstone_rows(layout, deleted)
 
 

@@ -87,14 +87,14 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
     checkpoint_dir(spark)
     started = _now()
     run_id = next_run_id(catalog, run_log)
-    since = last_completed_start(catalog, run_log, exporter_id, owner_id) if incremental else None
+    since = last_completed_start(catalog, run_log, exporter_id, owner_id).first() if incremental else None
+    since = since["bound"] if since is not None else None
     stats = []
     for rtype in resource_types:
-        sel = select.records_of_type(catalog, rtype)
+        sel = catalog.resources.filter(F.col("resource_type") == rtype)
         if since is not None:
-            changed = F.coalesce("modified", "created")
-            sel = (catalog.resources.filter(F.col("resource_type") == rtype).join(F.broadcast(since), how="left")
-                   .filter(F.col("bound").isNull() | (changed > F.col("bound"))).select("resource_id", "resource_type"))
+            sel = sel.filter(select.changed_after(F.lit(since)))
+        sel = sel.select("resource_id", "resource_type")
         fields = ["o:id", *used_property_fields(catalog, sel, bound)]
         if incremental:
             fields.append("operation")
@@ -108,7 +108,7 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
         if incremental:
             h = catalog.history.filter((F.col("resource_type") == rtype) & (F.col("operation") == "delete"))
             if since is not None:
-                h = h.join(F.broadcast(since), how="left").filter(F.col("bound").isNull() | (F.col("created") > F.col("bound")))
+                h = h.filter(F.col("created") > F.lit(since))
             deleted = changes.deleted_records(catalog, rtype, ids=h.select("resource_id").distinct())
             with_stones = changes.tombstone_records(laid, deleted).checkpoint(eager=True)
             rows = with_stones

@@ -25,6 +25,7 @@ def change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = feeds.job_folder(spark, "change_feed", history)
     q = feeds.run_change_feed(spark, history, f"{folder}/table", f"{folder}/checkpoint")
     q.awaitTermination()
+    feeds.compact_when_due(spark, f"{folder}/table", feeds.FEED_KEYS, feeds.FEED_SCHEMA)
     return feeds.read_change_feed(spark, f"{folder}/table")
 
 
@@ -48,4 +49,5 @@ def incremental_stream_export(spark: SparkSession, root: str) -> DataFrame:
     q = feeds.run_incremental_export(spark, history, f"{folder}/table", f"{folder}/checkpoint",
                                      title_renderer(catalog))
     q.awaitTermination()
+    feeds.compact_when_due(spark, f"{folder}/table", feeds.EXPORT_KEYS, feeds.EXPORT_SCHEMA)
     return feeds.read_incremental_export(spark, f"{folder}/table")

@@ -143,6 +143,21 @@ def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: str) ->
     return last
 
 
+# Batches of updates read on top of the latest snapshot before the table is folded again.
+COMPACT_EVERY = 50
+
+
+def compact_when_due(spark: SparkSession, out_dir: str, keys: list[str], schema: str,
+                     every: int = COMPACT_EVERY) -> int | None:
+    """Fold the updates into a new snapshot once ``every`` batches have piled up since the last one."""
+    snaps = _batches(spark, out_dir, "snapshot")
+    base = snaps[-1] if snaps else -1
+    pending = [b for b in _batches(spark, out_dir, "updates") if b > base]
+    if len(pending) < every:
+        return None
+    return compact(spark, out_dir, keys, schema)
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job over one source under the shared checkpoint folder.
 
