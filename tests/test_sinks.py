@@ -189,3 +189,12 @@ def test_numbered_list_template_can_be_replaced(spark, small):
     lines = jobs.numbered_list(catalog, select.records_of_type(catalog, "items"),
                                template=lambda idx, url, title: F.concat(idx.cast("string"), F.lit(" "), title))
     assert [r.line for r in lines.orderBy("idx").limit(2).collect()] == ["1 [#1]", "2 [#2]"]
+
+
+def test_json_table_writes_single_valued_fields_as_scalars(spark):
+    values = spark.createDataFrame(
+        [(1, "o:id", 1, "1"), (1, "url", 1, "http://x/1"), (1, "dcterms:title", 2, "b"), (1, "dcterms:title", 1, 'a"q'),
+         (2, "o:id", 1, "2")], "resource_id long, field string, value_index int, value string")
+    lines = {r.resource_id: json.loads(r.value) for r in files.json_table_lines(values).collect()}
+    assert lines[1] == {"o:id": 1, "url": "http://x/1", "dcterms:title": ['a"q', "b"]}
+    assert lines[2] == {"o:id": 2}

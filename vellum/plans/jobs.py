@@ -70,6 +70,18 @@ def _items(c: Catalog) -> DataFrame:
     return select.records_of_type(c, "items")
 
 
+# ---------------------------------------------------------------- scan
+
+
+def scan_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of every record with its record type and term name, as the exports read them."""
+    c = _catalog(spark, root)
+    v = c.values.join(c.property_terms().select("property_id", "term"), "property_id")
+    r = c.resources.select("resource_id", "resource_type")
+    return v.join(r, "resource_id").select("resource_id", "resource_type", "term", "position", "datatype", "text",
+                                           "uri", "linked_id", "lang", "is_public")
+
+
 # ---------------------------------------------------------------- selection
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.operators.reshape import Layout
@@ -115,21 +115,37 @@ def write_geojson(places: DataFrame, path: str) -> None:
     geojson_collections(feature_json(places)).write.mode("overwrite").text(path)
 
 
-def json_table_lines(values: DataFrame, id_field: str = "o:id") -> DataFrame:
+def json_string(c: Column) -> Column:
+    """A string column as a JSON string literal (quoted and escaped)."""
+    return F.regexp_replace(F.to_json(F.array(c)), r"^\[|\]$", "")
+
+
+# Fields that hold one value per record; the JSON table writes them as scalars.
+SINGLE_VALUED_FIELDS = ("url", "resource_type", "o:resource_template", "o:resource_class", "o:owner",
+                        "o:owner/o:email", "o:owner/o:id", "o:is_public", "o:is_open", "o:asset/o:id",
+                        "o:asset/o:asset_url", "o:asset/o:filename", "operation")
+
+
+def json_table_lines(values: DataFrame, id_field: str = "o:id",
+                     single_valued: tuple[str, ...] = SINGLE_VALUED_FIELDS) -> DataFrame:
     """One JSON object per record from ``(resource_id, field, value_index, value)`` rows.
 
-    ``o:id`` is written as a number, every other field as an array of strings in
-    ``value_index`` order.  Returns ``(resource_id, value)``; sort by ``resource_id`` to write.
+    ``o:id`` is written as a number, single-valued fields as a string, every other field as
+    an array of strings in ``value_index`` order.  Returns ``(resource_id, value)``; sort by
+    ``resource_id`` to write.
     """
     fields = values.filter(F.col("field") != id_field).groupBy("resource_id", "field").agg(
         F.sort_array(F.collect_list(F.struct("value_index", "value"))).alias("vs"))
-    per_record = fields.groupBy("resource_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", F.transform("vs", lambda x: x["value"])))).alias("m"))
+    vals = F.transform("vs", lambda x: x["value"])
+    as_json = F.when(F.col("field").isin(*single_valued), json_string(F.get(vals, 0)))
+    member = F.concat(json_string(F.col("field")), F.lit(":"), F.coalesce(as_json, F.to_json(vals)))
+    per_record = fields.select("resource_id", "field", member.alias("member")).groupBy("resource_id").agg(
+        F.sort_array(F.collect_list(F.struct("field", "member"))).alias("ms"))
     ids = values.select("resource_id").distinct()
     j = ids.join(per_record, "resource_id", "left")
-    body = F.when(F.size(F.coalesce(F.col("m"), F.create_map())) > 0,
-                  F.concat(F.lit(","), F.expr("substring(to_json(m), 2)"))).otherwise(F.lit("}"))
-    line = F.concat(F.lit('{"' + id_field + '":'), F.col("resource_id").cast("string"), body)
+    members = F.coalesce(F.transform("ms", lambda x: x["member"]), F.array().cast("array<string>"))
+    body = F.when(F.size(members) > 0, F.concat(F.lit(","), F.array_join(members, ","))).otherwise(F.lit(""))
+    line = F.concat(F.lit('{"' + id_field + '":'), F.col("resource_id").cast("string"), body, F.lit("}"))
     return j.select("resource_id", line.alias("value"))
 
 
