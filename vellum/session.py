@@ -46,11 +46,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster names a folder all executors share; jobs write restartable state
-    (stream checkpoints, run markers) under it.  Only when the setting is absent, as in a
-    local session, a fresh private folder is created and recorded in the session.
+    (stream checkpoints, checkpointed layouts, run markers) under it.  Only a local session
+    without the setting gets a fresh private folder, recorded in the session; a cluster
+    session without it is an error, since a machine-local folder would not survive the loss
+    of that machine.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
         current = tempfile.mkdtemp(prefix="vellum-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
