@@ -21,7 +21,7 @@ from vellum.functions.render import LINK_FORMS, URI_FORMS, RenderOptions, render
 from vellum.operators import changes, discover, fields, manifests, places, select
 from vellum.operators.cells import field_cells
 from vellum.operators.clean import clean_cells
-from vellum.operators.links import join_targets, link_form, render_links as link_rows
+from vellum.operators.links import join_targets, render_links as link_rows
 from vellum.operators.numbering import id_bucket, number_rows
 from vellum.operators.reshape import Layout, assign_groups, gather, group_values
 from vellum.plans.exports import ExportSpec, build_layout, csv_layout, plan_groups, used_property_fields

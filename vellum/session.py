@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.ui.enabled": "false",
+    # Remove checkpointed data once the DataFrames that use it are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
