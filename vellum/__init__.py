@@ -10,9 +10,12 @@ values, reshape them into one row per record, and write the result.
 Entry points:
 
 * :class:`vellum.sources.catalog.Catalog` reads the tables with declared schemas.
-* :mod:`vellum.operators` holds the building blocks (selection, discovery, fields, layouts,
-  change data, places, file manifests).
-* :mod:`vellum.plans.exports` composes them into complete exports.
+* :mod:`vellum.functions` holds the column expressions: rendering and cleaning values.
+* :mod:`vellum.operators` holds the building blocks (selection, discovery, fields, links,
+  layouts, change data, places, file manifests, numbering, skew-safe joins).
+* :mod:`vellum.plans.exports` composes them into layouts; :mod:`vellum.plans.jobs` holds the
+  ready jobs, :mod:`vellum.plans.runs` complete export runs with a run log, and
+  :mod:`vellum.plans.streams` the streaming jobs.
 * :mod:`vellum.sinks` writes the results as CSV, TSV, JSON, text, GeoJSON, workbooks,
   reports and archives.
 * :mod:`vellum.streaming` keeps a change feed and an export current from the history log.
