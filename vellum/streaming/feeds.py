@@ -158,6 +158,11 @@ def compact_when_due(spark: SparkSession, out_dir: str, keys: list[str], schema:
     return compact(spark, out_dir, keys, schema)
 
 
+# Version of the state and table layout the streaming jobs keep; a new layout starts new folders
+# instead of resuming from a checkpoint it cannot read.
+STATE_VERSION = 1
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job over one source under the shared checkpoint folder.
 
@@ -165,7 +170,7 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     key = source if "://" in source else os.path.abspath(source)
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "streams", f"{job}-{digest}")
+    return os.path.join(checkpoint_dir(spark), "streams", f"{job}-v{STATE_VERSION}-{digest}")
 
 
 # ---------------------------------------------------------------- change feed
