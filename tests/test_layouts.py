@@ -163,3 +163,50 @@ def test_split_join_equals_plain_join_with_hot_keys(spark):
         plain = sorted(big.join(small, "k", how).collect(), key=str)
         split = sorted(split_join(big, small, "k", how, min_rows=5).collect(), key=str)
         assert split == plain, how
+
+
+@pytest.fixture(scope="module")
+def facets_catalog(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("facet-catalog"))
+    values = [
+        value(1, SUBJECT, 1, "a", lang="fr"), value(1, SUBJECT, 2, "b", lang="fr"),
+        value(1, SUBJECT, 3, "c", lang="en"), value(1, SUBJECT, 4, "d", lang="en"),
+        value(2, TITLE, 1, "a"), value(2, TITLE, 2, "b"), value(2, TITLE, 3, "c", public=False),
+        value(3, CREATOR, 1, "Label one", datatype="uri", uri="http://u/1"),
+        value(3, CREATOR, 2, "Label two", datatype="uri", uri="http://u/2"),
+        value(4, DATE, 1, "x", datatype="uri", uri="http://u/3", lang="en", public=False),
+    ]
+    write_catalog(spark, folder, resources=[resource(i) for i in (1, 2, 3, 4)], property_values=values)
+    return Catalog(spark, folder)
+
+
+def test_language_columns_join_values(facets_catalog):
+    c = facets_catalog
+    lay = build_layout(c, items(c), ExportSpec(fields=["dcterms:subject"], facets=("lang",), guard=False))
+    assert lay.headers == ["dcterms:subject @fr", "dcterms:subject @en"]
+    row = {r.resource_id: list(r.cells) for r in lay.records.collect()}
+    assert row[1] == ["a | b", "c | d"]
+
+
+def test_visibility_columns(facets_catalog):
+    c = facets_catalog
+    lay = build_layout(c, items(c), ExportSpec(fields=["dcterms:title"], facets=("private",), guard=False))
+    assert lay.headers == ["dcterms:title", "dcterms:title [private]"]
+    row = {r.resource_id: list(r.cells) for r in lay.records.collect()}
+    assert row[2] == ["a | b", "c"]
+
+
+def test_uris_rendered_bare_in_spread_columns(facets_catalog):
+    from vellum.functions.render import RenderOptions
+    c = facets_catalog
+    spec = ExportSpec(fields=["dcterms:creator"], layout="spread", render=RenderOptions(uri_format="uri"), guard=False)
+    lay = build_layout(c, items(c), spec)
+    row = {r.resource_id: list(r.cells) for r in lay.records.collect()}
+    assert lay.headers == ["dcterms:creator", "dcterms:creator"]
+    assert row[3] == ["http://u/1", "http://u/2"]
+
+
+def test_all_three_facet_suffixes(facets_catalog):
+    c = facets_catalog
+    spec = ExportSpec(fields=["dcterms:date"], facets=("lang", "datatype", "private"), guard=False)
+    assert build_layout(c, items(c), spec).headers == ["dcterms:date @en ^^uri [private]"]
