@@ -146,3 +146,15 @@ def csv_layout(catalog: Catalog, selection: DataFrame, separator: str = DEFAULT_
 
 def items(catalog: Catalog, resource_type: str = "items") -> DataFrame:
     return records_of_type(catalog, resource_type)
+
+
+def separator_rejects(catalog: Catalog, selection: DataFrame, fields: list[str], separator: str = DEFAULT_SEPARATOR,
+                      render: RenderOptions = RenderOptions()) -> DataFrame:
+    """Selected records with a rendered value of ``fields`` that contains ``separator``: ``(resource_id)``.
+
+    The same records a layout rejects, found without laying records out: only the values
+    are rendered and filtered, so counting rejects costs one scan and one small shuffle.
+    """
+    cells = field_cells(catalog, selection, fields, render)
+    bad = cells.filter(F.contains(F.coalesce("r", F.lit("")), F.lit(separator))).select("resource_id").distinct()
+    return bad.join(selection.select("resource_id"), "resource_id", "left_semi")

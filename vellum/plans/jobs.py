@@ -24,7 +24,8 @@ from vellum.operators.clean import clean_cells
 from vellum.operators.links import join_targets, render_links as link_rows
 from vellum.operators.numbering import id_bucket, number_rows
 from vellum.operators.reshape import Layout, assign_groups, gather, group_values
-from vellum.plans.exports import ExportSpec, build_layout, csv_layout, plan_groups, used_property_fields
+from vellum.plans.exports import (ExportSpec, build_layout, csv_layout, plan_groups, separator_rejects,
+                                  used_property_fields)
 from vellum.sources.catalog import Catalog
 
 # Where the catalog is published; URLs in exports are built from these.
@@ -413,10 +414,11 @@ def export_stats(spark: SparkSession, root: str) -> DataFrame:
     stats = None
     for t in ("items", "media"):
         sel = select.records_of_type(c, t)
-        layout = csv_layout(c, sel, SEPARATOR)
+        fields = ["o:id", *used_property_fields(c, sel)]
+        rejected = separator_rejects(c, sel, fields, SEPARATOR).select(F.lit(t).alias("resource_type"), "resource_id")
         deleted = changes.deleted_records(c, t)
         stones = deleted.join(sel, "resource_id", "left_anti").select(F.lit(t).alias("resource_type"), "resource_id")
-        s = changes.export_stats(sel, layout.rejected().select(F.lit(t).alias("resource_type"), "resource_id"), stones)
+        s = changes.export_stats(sel, rejected, stones)
         stats = s if stats is None else stats.unionByName(s)
     return stats
 

@@ -63,6 +63,10 @@ FIXED_TABLES = ("terms", "template_properties", "users", "code_tables", "place_d
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
+# Vocabulary rows per (catalog folder, modification time of its terms table).
+_VOCABULARY: dict[tuple[str, int], list[dict]] = {}
+
+
 class Catalog:
     """Lazy handle on the catalog tables in ``root``."""
 
@@ -140,16 +144,26 @@ class Catalog:
         frame = self.table(name) if df is None else df
         return F.broadcast(frame) if self._bounded[name] else frame
 
+    def _modified(self, name: str) -> int:
+        """Modification time of a table's files (changes when the table is rewritten)."""
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}.parquet")
+        return int(jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).getFileStatus(jpath).getModificationTime())
+
     @cached_property
     def term_rows(self) -> list[dict]:
         """The vocabulary as driver-side dictionaries (a fixed, small table).
 
         Field names are resolved to term ids on the driver so that value scans can be
-        filtered by ``property_id`` right at the Parquet reader.
+        filtered by ``property_id`` right at the Parquet reader.  The rows are kept per
+        catalog folder until the vocabulary's files change, so jobs over one catalog read it
+        once.
         """
-        rows = (self.terms.select("term_id", "kind", "vocabulary_id", "prefix", "local_name", "label")
-                .orderBy("vocabulary_id", "term_id").collect())
-        return [dict(r.asDict(), term=f"{r.prefix}:{r.local_name}") for r in rows]
+        key = (self.root, self._modified("terms"))
+        if key not in _VOCABULARY:
+            rows = (self.terms.select("term_id", "kind", "vocabulary_id", "prefix", "local_name", "label")
+                    .orderBy("vocabulary_id", "term_id").collect())
+            _VOCABULARY[key] = [dict(r.asDict(), term=f"{r.prefix}:{r.local_name}") for r in rows]
+        return _VOCABULARY[key]
 
     @cached_property
     def property_ids(self) -> dict[str, int]:
