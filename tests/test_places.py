@@ -69,7 +69,16 @@ def test_gazetteer_matches_strict_parse(spark, data_dir, catalog):
 
 @pytest.mark.parametrize("catalog", ["sf0.001", "odd"])
 def test_place_features_match_plain_python(spark, data_dir, catalog):
-    folder = os.path.join(data_dir, catalog)
+    check_place_features(spark, os.path.join(data_dir, catalog))
+
+
+def test_place_features_with_many_id_ranges(spark, data_dir, monkeypatch):
+    from vellum.operators import places
+    monkeypatch.setattr(places, "ID_RANGE_BITS", 3)
+    check_place_features(spark, os.path.join(data_dir, "sf0.001"))
+
+
+def check_place_features(spark, folder):
     items = {r[0] for r in duckdb.sql(
         f"select resource_id from read_parquet('{folder}/resources.parquet') where resource_type = 'items'").fetchall()}
     values = duckdb.sql(f"""select resource_id, position, text, uri from read_parquet('{folder}/property_values.parquet')
