@@ -296,3 +296,20 @@ def language_variants(catalog: Catalog, selection: DataFrame) -> DataFrame:
     per_lang = per_tag.groupBy("property_id", "language").agg(
         F.sort_array(F.collect_list("lang")).alias("tags"), F.sum("n").alias("n_values"))
     return _with_terms(catalog, per_lang).select("term", "language", "tags", F.col("n_values").cast("bigint"))
+
+
+VALUE_COLUMNS = ["resource_id", "property_id", "position", "datatype", "text", "uri", "linked_id", "lang", "is_public"]
+
+
+def duplicate_values(catalog: Catalog, selection: DataFrame) -> DataFrame:
+    """Exact copies among the selection's value rows, per term: ``(term, n_values, n_copies)``.
+
+    ``n_copies`` counts the rows beyond the first of each group of identical rows.  Exports
+    keep such copies as separate values, so they show up as repeated cells; the count is
+    exact (rows are grouped on all their columns, and copies meet in one partial aggregate).
+    """
+    v = selected_values(catalog, selection, VALUE_COLUMNS)
+    groups = v.groupBy(*VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_term = groups.groupBy("property_id").agg(F.sum("n").alias("n_values"), F.sum(F.col("n") - 1).alias("n_copies"))
+    return _with_terms(catalog, per_term).select("term", F.col("n_values").cast("bigint"),
+                                                 F.col("n_copies").cast("bigint"))

@@ -167,6 +167,12 @@ def dangling_links(spark: SparkSession, root: str) -> DataFrame:
     return discover.dangling_links(c, _items(c))
 
 
+def duplicate_values(spark: SparkSession, root: str) -> DataFrame:
+    """Exact duplicate value rows of items per term."""
+    c = _catalog(spark, root)
+    return discover.duplicate_values(c, _items(c))
+
+
 def language_variants(spark: SparkSession, root: str) -> DataFrame:
     """Language tags of items' values per term, grouped by primary language."""
     c = _catalog(spark, root)
