@@ -198,3 +198,23 @@ def test_json_table_writes_single_valued_fields_as_scalars(spark):
     lines = {r.resource_id: json.loads(r.value) for r in files.json_table_lines(values).collect()}
     assert lines[1] == {"o:id": 1, "url": "http://x/1", "dcterms:title": ['a"q', "b"]}
     assert lines[2] == {"o:id": 2}
+
+
+def test_incremental_run_appends_tombstones_after_live_rows(spark, tmp_path):
+    from tests.catalog import event, ts
+    folder = str(tmp_path / "cat")
+    resources = [resource(1, created=1, modified=9), resource(2, created=1)]
+    history = [event(1, 1, "create", 1), event(2, 1, "update", 9), event(3, 2, "create", 1),
+               event(4, 7, "create", 1), event(5, 7, "delete", 8),          # deleted after the last run
+               event(6, 8, "create", 1), event(7, 8, "delete", 2)]          # deleted before it
+    runs_table = [(1, 3, 4, "completed", ts(5), ts(5, 60), "csv", "{}")]
+    write_catalog(spark, folder, resources=resources, history=history, runs=runs_table,
+                  property_values=[value(1, TITLE, 1, "one"), value(2, TITLE, 1, "two")])
+    out, log = str(tmp_path / "out"), str(tmp_path / "log")
+    stats = runs.export_csv_run(spark, folder, out, exporter_id=3, owner_id=4, run_log=log, incremental=True).collect()
+    assert [tuple(r)[1:] for r in stats] == [(2, 2, 2, 0)]                  # one changed item, one tombstone
+    parts = sorted(p for p in glob.glob(f"{out}/items/part-*.csv") if os.path.getsize(p))
+    rows = [line.rstrip("\n").split(",") for p in parts for line in open(p) if not line.startswith("o:id")]
+    assert rows == [["1", "one", "update"], ["7", "", "delete"]]
+    log_rows = spark.read.parquet(log).collect()
+    assert [(r.run_id, r.status) for r in log_rows] == [(2, "completed")]
