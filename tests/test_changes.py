@@ -83,3 +83,20 @@ def test_export_stats_count_rejects_and_tombstones_per_type(spark):
     stones = spark.createDataFrame([("items", 7), ("media", 8), ("media", 9)], "resource_type string, resource_id long")
     got = {r.resource_type: tuple(r)[1:] for r in changes.export_stats(selected, rejected, stones).collect()}
     assert got == {"items": (3, 3, 2, 1), "media": (3, 3, 3, 0)}
+
+
+def test_stopped_run_selection_follows_its_parameters(spark, tmp_path):
+    from vellum.plans import jobs
+    folder = str(tmp_path / "cat")
+    resources = [resource(1, created=1), resource(2, created=1, modified=6), resource(3, created=7),
+                 resource(4, "media", created=8)]
+    runs = [
+        (1, 5, 1, "completed", ts(2), ts(2, 60), "zip", '{"incremental": false, "resource_types": ["items"]}'),
+        (2, 5, 1, "completed", ts(5), ts(5, 60), "zip", '{"incremental": false, "resource_types": ["items"]}'),
+        (3, 5, 1, "stopped", ts(9), ts(9, 60), "zip", '{"incremental": true, "resource_types": ["items", "media"]}'),
+        (4, 5, 1, "completed", ts(10), ts(10, 60), "zip", '{"incremental": false, "resource_types": ["items"]}'),
+    ]
+    write_catalog(spark, folder, resources=resources, runs=runs)
+    got = sorted(tuple(r) for r in jobs.stopped_run_selection(Catalog(spark, folder)).collect())
+    # Changed after the start of run 2 (the completed run before the stopped run 3), items and media.
+    assert got == [(2, "items"), (3, "items"), (4, "media")]
