@@ -218,3 +218,23 @@ def test_incremental_run_appends_tombstones_after_live_rows(spark, tmp_path):
     assert rows == [["1", "one", "update"], ["7", "", "delete"]]
     log_rows = spark.read.parquet(log).collect()
     assert [(r.run_id, r.status) for r in log_rows] == [(2, "completed")]
+
+
+def test_bundle_run_resumes_without_rewriting_finished_archives(spark, tmp_path):
+    folder = str(tmp_path / "cat")
+    media = [(10 + i, 1, i, "file", f"f{i}.jpg", "image/jpeg", 3, f"s{i}", "jpg", True, True) for i in range(3)]
+    write_catalog(spark, folder, resources=[resource(1)], media=media)
+    files_root = tmp_path / "files"
+    (files_root / "original").mkdir(parents=True)
+    for i in range(3):
+        (files_root / "original" / f"s{i}.jpg").write_bytes(b"x" * (i + 1))
+    out = str(tmp_path / "zips")
+    first = runs.write_bundles(spark, folder, str(files_root), out, files_per_archive=1).collect()
+    assert sorted((r.shard, r.rows, r.missing) for r in first) == [(1, 1, 0), (2, 1, 0), (3, 1, 0)]
+    kept = os.path.getmtime(os.path.join(out, "part-00001.zip"))
+    os.remove(os.path.join(out, "part-00002.zip"))                 # as if the run stopped while packing it
+    again = runs.write_bundles(spark, folder, str(files_root), out, files_per_archive=1, resume=True).collect()
+    assert sorted((r.shard, r.missing) for r in again) == [(1, -1), (2, 0), (3, -1)]
+    assert os.path.getmtime(os.path.join(out, "part-00001.zip")) == kept
+    with zipfile.ZipFile(os.path.join(out, "part-00002.zip")) as z:
+        assert z.namelist() == ["original/s1.jpg"]
