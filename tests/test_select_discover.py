@@ -99,3 +99,8 @@ def test_field_label_modes(catalog):
     # The lowest template id with a label wins; looked-up labels get an upper-case first character only.
     assert headers("template") == ["  Caption", "Creator", "Name"]
     assert headers("template", {"foaf:name": "who"}) == ["  Caption", "Creator", "who"]
+
+
+def test_first_records_applies_conditions_before_the_cap(catalog):
+    got = [r.resource_id for r in select.first_records(catalog, "items", 2, has_media=False).collect()]
+    assert sorted(got) == [3, 4]

@@ -173,3 +173,12 @@ def incremental_select(catalog: Catalog, exporter_id: int, owner_id: int, resour
     if bound is not None:
         r = r.filter(changed_after(F.lit(bound["bound"])))
     return r.select("resource_id")
+
+
+def first_records(catalog: Catalog, resource_type: str = "items", cap: int = 1000, **conditions) -> DataFrame:
+    """The ``cap`` records of a type with the smallest ids that meet ``conditions`` (as in
+    :func:`select_where`): the selection of a direct download.  The cap is the feature: a
+    direct download answers one request with a bounded number of records (a top-k per task,
+    then one small merge).
+    """
+    return select_where(catalog, resource_type, **conditions).orderBy("resource_id").limit(cap)

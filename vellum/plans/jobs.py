@@ -680,7 +680,7 @@ DIRECT_DOWNLOAD_CAP = 1000
 def direct_download(spark: SparkSession, root: str) -> DataFrame:
     """The first 1000 items by id, exported like the CSV export."""
     c = _catalog(spark, root)
-    capped = _items(c).orderBy("resource_id").limit(DIRECT_DOWNLOAD_CAP)
+    capped = select.first_records(c, "items", DIRECT_DOWNLOAD_CAP)
     return csv_layout(c, capped, SEPARATOR).long()
 
 
