@@ -48,16 +48,23 @@ def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def pack_ids(text: str | None, encoding: tiktoken.Encoding) -> bytes:
+    """A whole text's token ids, encoded block by block."""
+    return b"".join(np.array(encoding.encode_ordinary(block), dtype="<u4").tobytes() for block in blocks(text or ""))
+
+
+def unpack_text(ids: bytes | None, encoding: tiktoken.Encoding) -> bytes:
+    """The bytes that packed ids stand for."""
+    return encoding.decode_bytes(np.frombuffer(ids or b"", dtype="<u4").tolist())
+
+
 def encode(text: Column, rank_file: str) -> Column:
     """Token ids of each whole text, packed as little-endian unsigned 32-bit integers."""
 
     @F.pandas_udf("binary")
-    def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def packed_ids(texts: pd.Series) -> pd.Series:
         encoding = load_encoding(rank_file)
-        for texts in batches:
-            yield texts.map(lambda text: b"".join(
-                np.array(encoding.encode_ordinary(block), dtype="<u4").tobytes()
-                for block in blocks(text or "")))
+        return texts.map(lambda text: pack_ids(text, encoding))
 
     return packed_ids(text)
 
@@ -66,9 +73,23 @@ def decode(ids: Column, rank_file: str) -> Column:
     """The bytes that packed token ids stand for; these need not be valid UTF-8 on their own."""
 
     @F.pandas_udf("binary")
-    def raw_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def raw_bytes(packed: pd.Series) -> pd.Series:
         encoding = load_encoding(rank_file)
-        for packed in batches:
-            yield packed.map(lambda ids: encoding.decode_bytes(np.frombuffer(ids or b"", dtype="<u4").tolist()))
+        return packed.map(lambda ids: unpack_text(ids, encoding))
 
     return raw_bytes(ids)
+
+
+def round_trip(text: Column, rank_file: str) -> Column:
+    """Ids of each whole text and the bytes they decode to, as a struct (ids, decoded).
+
+    Does both in one Python worker, which takes half the memory of ``decode(encode(text))``.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        encoding = load_encoding(rank_file)
+        ids = [pack_ids(text, encoding) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [unpack_text(packed, encoding) for packed in ids]}, dtype=object)
+
+    return there_and_back(text)

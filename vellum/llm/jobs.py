@@ -11,13 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import byte_codec, secret_scan, token_counts, url_filter
+from vellum.llm import (byte_codec, decontamination, near_duplicates, personal_data, secret_scan, token_counts,
+                        toxicity, url_filter)
 
 #: Files inside the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 
+#: Texts at least this likely to be toxic are marked.
+TOXIC_SCORE = 0.3
+
 URL_RULES = [
     url_filter.Rule("allow", "org/"),
     url_filter.Rule("block", "example.org/es/"),
@@ -43,9 +47,8 @@ def spans_text(spans: Column) -> Column:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text and decode it again; digests stand for the ids and the decoded bytes."""
     rank_file = tokenizer_file(RANK_FILE)
-    encoded = read(spark, folder, "documents").select("doc_id", byte_codec.encode(F.col("text"), rank_file).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_codec.decode(F.col("ids"), rank_file))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    coded = read(spark, folder, "documents").select("doc_id", byte_codec.round_trip(F.col("text"), rank_file).alias("coded"))
+    return coded.select("doc_id", "coded.*").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -67,3 +70,40 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
                         F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
+
+
+def group_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and the one document of each group to keep."""
+    return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, with the share it holds."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, whose labels the toxicity model never sees."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model trained on the labels that are not held out."""
+    return toxicity.train(documents, labels.where(~held_out(F.col("doc_id"))))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every text is to be toxic, and whether that marks it."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_model(documents, read(spark, folder, "labels")).score(documents)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every text: counts by form, a digest of those spans, and all spans."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "personal")
+    known = F.filter("personal", lambda span: span["kind"] != "term")
+    count = lambda kind: F.size(F.filter("personal", lambda span: span["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+                        F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("personal")).alias("spans"))

@@ -13,15 +13,11 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the Bloom filter, a power of two. The filter is broadcast, and this bounds its size
-#: (2**18 blocks are 2 MB of bits). A longer list makes it less selective, not less correct.
-FILTER_BLOCKS = 2**18
-BITS_PER_URL = 4
+from vellum.llm.tables import mark_possible
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -55,17 +51,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(url_path(url), "/+$", "")))
 
 
-def filter_block(url: Column) -> Column:
-    """The block of the filter that holds a canonical URL's bits."""
-    return F.shiftrightunsigned(F.xxhash64(url), 40).bitwiseAND(F.lit(FILTER_BLOCKS - 1))
-
-
-def filter_bits(url: Column) -> Column:
-    """A canonical URL's bits within its block."""
-    shifts = (F.shiftright(F.xxhash64(url), 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(BITS_PER_URL))
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts))
-
-
 def deciding_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     """The longest rule that fits, as a struct of its target and verdict, or null.
 
@@ -84,16 +69,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataFr
     names are replaced.
     """
     blocked = listed.select(canonical_url(F.col("url")).alias("__canonical")).where("__canonical IS NOT NULL")
-    bloom = (blocked.groupBy(filter_block(F.col("__canonical")).alias("__block"))
-             .agg(F.bit_or(filter_bits(F.col("__canonical"))).alias("__filter")))
-    judged = (pages
-              .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url")),
-                            "__canonical": canonical_url(F.col("url"))})
+    marked = mark_possible(pages.withColumn("__canonical", canonical_url(F.col("url"))), "__canonical", blocked)
+    judged = (marked.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
               .withColumn("__rule", deciding_rule(rules, F.col("host"), F.col("path")))
-              .withColumns({"__block": filter_block(F.col("__canonical")), "__bits": filter_bits(F.col("__canonical"))})
-              .join(F.broadcast(bloom), "__block", "left")
-              .withColumn("__possible", F.col("__rule").isNull() & F.col("__canonical").isNotNull()
-                          & F.coalesce(F.col("__filter").bitwiseAND(F.col("__bits")) == F.col("__bits"), F.lit(False))))
+              .withColumn("__possible", F.col("__possible") & F.col("__rule").isNull()))
     possible = judged.where("__possible")
     found = possible.join(blocked, "__canonical", "left_semi").withColumn("__listed", F.lit(True))
     missed = possible.join(blocked, "__canonical", "left_anti").withColumn("__listed", F.lit(False))
