@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import (byte_codec, decontamination, near_duplicates, personal_data, secret_scan, token_counts,
-                        toxicity, url_filter)
+from vellum.llm import (byte_codec, decontamination, html_text, near_duplicates, personal_data, secret_scan,
+                        text_search, token_counts, toxicity, url_filter)
 
 #: Files inside the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -107,3 +107,15 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("personal", lambda span: span["kind"] == kind)).cast("long")
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
                         F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("personal")).alias("spans"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with its length in characters."""
+    extracted = html_text.extract_text(read(spark, folder, "pages").select("page_id", "url", "html"), url_filter.url_host(F.col("url")))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def search_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for every twentieth one."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return text_search.search_similar(documents, documents.where("doc_id % 20 = 0"))

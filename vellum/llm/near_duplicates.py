@@ -140,41 +140,36 @@ def different_values(one: Column, other: Column) -> Column:
 
 
 def meeting_nodes(nodes: DataFrame) -> DataFrame:
-    """The index rows (node, place, key) of all keys that more than one node has."""
-    index = nodes.select("node", F.posexplode("keys").alias("place", "key"))
+    """The index rows (node, signature, place, key) of all keys that more than one node has."""
+    index = nodes.select("node", "signature", F.posexplode("keys").alias("place", "key"))
     shared = written(index.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                      .where("first < last").select("key"))
     return written(rows_among(index, "key", shared))
 
 
-def hub_pairs(meeting: DataFrame) -> DataFrame:
-    """Pairs of a node and the hub of one of its keys, each pair once.
+def hub_pairs(meeting: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs of a node and the hub of one of its keys, if their signatures are close, each pair once.
 
     A key's hub is its first node in one of several orders of the ids (each an exclusive or with
     a seed, which can be undone), so keys with the same nodes share a few hubs.
     """
     seeds = F.array(*map(F.lit, ORDER_SEEDS))
     seeded = meeting.withColumn("seed", F.get(seeds, F.floor(F.col("place") / CHUNK).cast("int") % HUB_ORDERS))
-    hubs = written(seeded.groupBy("key", "seed").agg(F.min(F.col("node").bitwiseXOR(F.col("seed"))).alias("first"))
-                   .select("key", F.col("first").bitwiseXOR(F.col("seed")).alias("hub")))
-    return meeting.join(hubs, "key").where("node != hub").select(F.col("node").alias("one"), F.col("hub").alias("other")).distinct()
+    hubs = (seeded.groupBy("key", "seed").agg(F.min(F.col("node").bitwiseXOR(F.col("seed"))).alias("first"))
+            .select("key", F.col("first").bitwiseXOR(F.col("seed")).alias("hub")))
+    hubs = written(hubs.join(signatures.toDF("hub", "hub_signature"), "hub"))
+    close = different_values(F.col("signature"), F.col("hub_signature")) <= MAX_DIFFERENT
+    return (meeting.join(hubs, (meeting["key"] == hubs["key"]) & (F.col("node") != F.col("hub")) & close)
+            .select(F.col("node").alias("one"), F.col("hub").alias("other")).distinct())
 
 
-def close_pairs(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs whose signatures differ in few enough places."""
-    return (pairs.join(signatures.toDF("one", "one_signature"), "one")
-            .join(signatures.toDF("other", "other_signature"), "other")
-            .where(different_values(F.col("one_signature"), F.col("other_signature")) <= MAX_DIFFERENT)
-            .select("one", "other").distinct())
-
-
-def pairs_apart(meeting: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
+def pairs_apart(meeting: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs with close signatures that share a key but lie in different components."""
     labelled = (meeting.join(components, "node", "left")
-                .select("node", "key", F.coalesce("component", "node").alias("component")))
+                .select("node", "signature", "key", F.coalesce("component", "node").alias("component")))
     mixed = written(labelled.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
                     .where("first < last").select("key"))
-    rows = written(rows_among(labelled, "key", mixed).join(signatures, "node"))
+    rows = written(rows_among(labelled, "key", mixed))
     one, other = rows.alias("one"), rows.alias("other")
     return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.node") < F.col("other.node"))
                      & (F.col("one.component") != F.col("other.component"))
@@ -221,9 +216,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
                .select(F.col("doc_id").alias("one"), F.col("node").alias("other")).where("one != other"))
 
     meeting = meeting_nodes(nodes)
-    links = written(confirmed(close_pairs(hub_pairs(meeting), signatures), documents).union(same_id))
+    links = written(confirmed(hub_pairs(meeting, signatures), documents).union(same_id))
     components = connected_components(links)
-    further = confirmed(pairs_apart(meeting, components, signatures), documents)
+    further = confirmed(pairs_apart(meeting, components), documents)
     components = connected_components(links.union(further))
 
     component = F.coalesce("component", "node", "doc_id")

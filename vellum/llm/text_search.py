@@ -146,12 +146,12 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10, terms_
     Both tables have ``doc_id`` and ``text``.  Returns ``query_id``, ``rank``, ``doc_id`` and
     ``score``.
     """
-    sizes = documents.where("doc_id IS NOT NULL").select(F.size(F.split(F.coalesce("text", F.lit("")), r"\W+")).alias("length"))
-    totals = sizes.agg(F.count("*").alias("documents"), F.avg("length").alias("length")).first()
-    total, mean_length = totals["documents"], totals["length"] or 1.0
-    frequencies = written(index_documents(documents).groupBy("term").agg(F.count("*").alias("n_documents")))
+    total = documents.where("doc_id IS NOT NULL").count()
+    frequencies = written(index_documents(documents).groupBy("term")
+                          .agg(F.count("*").alias("n_documents"), F.sum("times").alias("n_words")))
+    mean_length = (frequencies.agg(F.sum("n_words")).first()[0] or 1) / max(total, 1)
     wanted = written(telling_terms(queries, frequencies, total, terms_per_query))
-    terms = written(wanted.select("term").distinct().join(frequencies, "term"))
+    terms = written(wanted.select("term").distinct().join(frequencies, "term").select("term", "n_documents"))
 
     shards = max(1, -(-total // SHARD_DOCUMENTS))
     rarity = F.log(1 + (total - F.col("n_documents") + 0.5) / (F.col("n_documents") + 0.5))
@@ -160,7 +160,7 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10, terms_
     possible = mark_possible(index_documents(documents), "term", terms.select("term")).where("__possible")
     postings = written(possible.join(terms, "term").select(
         F.pmod("row", F.lit(shards)).alias("shard"), "doc_id", "row", "term", score.alias("score")))
-    routed = wanted.join(postings.select("shard", "term").distinct(), "term")
+    routed = written(wanted.join(postings.select("shard", "term").distinct(), "term"))
 
     def best_of_shard(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         rows = index[["doc_id", "row"]].drop_duplicates().sort_values(["doc_id", "row"], ignore_index=True)
