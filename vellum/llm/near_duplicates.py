@@ -221,7 +221,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     further = confirmed(pairs_apart(meeting, components), documents)
     components = connected_components(links.union(further))
 
-    component = F.coalesce("component", "node", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return (described.select("doc_id", "n_shingles", "digest").join(owners, "digest", "left")
             .join(components, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))

@@ -35,6 +35,8 @@ ORDINARY_LENGTH = 10
 RANDOM_MARGIN = 0.5
 
 CODES = 128
+#: Pairs that the overall frequency of characters counts for beside those seen.
+BACKING = 20
 
 
 def known_spans(text: Column) -> dict[str, Column]:
@@ -78,19 +80,24 @@ def train_pair_scores(documents: DataFrame) -> list[float]:
 
 
 def log_ratios(counts: dict[int, tuple[int, int]]) -> list[float]:
-    """Scores of all pairs from their (random, ordinary) counts, each model smoothed by one."""
-    alphabet = 66  # letters, digits and the four signs that encoded strings hold
-    totals: dict[int, list[int]] = {}
-    for pair, (random, ordinary) in counts.items():
-        total = totals.setdefault(pair // CODES, [0, 0])
-        total[0] += random
-        total[1] += ordinary
-    scores = []
-    for pair in range(CODES * CODES):
-        random, ordinary = counts.get(pair, (0, 0))
-        all_random, all_ordinary = totals.get(pair // CODES, (0, 0))
-        scores.append(math.log((random + 1) / (all_random + alphabet)) - math.log((ordinary + 1) / (all_ordinary + alphabet)))
-    return scores
+    """Scores of all pairs from their (random, ordinary) counts.
+
+    Each model gives how likely the second character is after the first. After a rare first
+    character it leans on how common the second one is at all.
+    """
+    models = [pair_likelihoods({pair: both[i] for pair, both in counts.items()}) for i in (0, 1)]
+    return [math.log(random) - math.log(ordinary) for random, ordinary in zip(*models)]
+
+
+def pair_likelihoods(counts: dict[int, int]) -> list[float]:
+    """Likelihood of each pair's second character after its first."""
+    firsts, seconds = [0] * CODES, [1] * CODES  # every character may follow
+    for pair, count in counts.items():
+        firsts[pair // CODES] += count
+        seconds[pair % CODES] += count
+    total = sum(seconds)
+    return [(counts.get(pair, 0) + BACKING * seconds[pair % CODES] / total) / (firsts[pair // CODES] + BACKING)
+            for pair in range(CODES * CODES)]
 
 
 def randomness(value: Column, scores: list[float]) -> Column:

@@ -35,18 +35,17 @@ SHARD_DOCUMENTS = 20_000
 BLOCK = 64
 
 WORD = re.compile(r"\w+")
-TERM_TYPE = StructType().add("term", LongType()).add("times", IntegerType())
+TERMS_TYPE = StructType().add("term", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
 
 
-@F.pandas_udf(ArrayType(TERM_TYPE))
-def term_counts(texts: pd.Series) -> pd.Series:
-    """Hash and frequency of every distinct word of a text, without regard to case."""
-
-    def counted(text: str) -> list[dict]:
-        words = Counter(WORD.findall(text.lower()))
-        return [{"term": xxhash.xxh3_64_intdigest(word.encode()) - 2**63, "times": times} for word, times in words.items()]
-
-    return texts.map(lambda text: counted(text or ""))
+@F.pandas_udf(TERMS_TYPE)
+def term_counts(texts: pd.Series) -> pd.DataFrame:
+    """Hashes and frequencies of the distinct words of each text, without regard to case."""
+    counted = [Counter(WORD.findall((text or "").lower())) for text in texts]
+    return pd.DataFrame({
+        "term": [np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in words), np.uint64, len(words)).view(np.int64)
+                 for words in counted],
+        "times": [np.fromiter(words.values(), np.int32, len(words)) for words in counted]}, dtype=object)
 
 
 class Postings:
@@ -124,8 +123,9 @@ def index_documents(documents: DataFrame) -> DataFrame:
     """Postings (doc_id, row, length, term, times) of all documents that have an id."""
     counted = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), term_counts("text").alias("terms"))
-    length = F.aggregate("terms", F.lit(0), lambda total, term: total + term["times"])
-    return counted.select("doc_id", "row", length.alias("length"), F.explode("terms").alias("t")).select("doc_id", "row", "length", "t.*")
+    length = F.aggregate("terms.times", F.lit(0), lambda total, times: total + times)
+    return (counted.select("doc_id", "row", length.alias("length"), F.explode(F.arrays_zip("terms.term", "terms.times")).alias("t"))
+            .select("doc_id", "row", "length", "t.*"))
 
 
 def telling_terms(queries: DataFrame, frequencies: DataFrame, total: int, terms_per_query: int) -> DataFrame:
