@@ -155,14 +155,13 @@ def test_selection_of_media_uses_media_values(catalog):
     assert lay.records.filter(F.col("resource_id") != 9).count() == 0
 
 
-def test_split_join_equals_plain_join_with_hot_keys(spark):
-    from vellum.operators.skew import split_join
-    big = spark.createDataFrame([(i, 7 if i % 3 else i) for i in range(60)] + [(99, None)], "rid long, k long")
-    small = spark.createDataFrame([(7, "hot"), (3, "three"), (6, "six")], "k long, v string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        plain = sorted(big.join(small, "k", how).collect(), key=str)
-        split = sorted(split_join(big, small, "k", how, min_rows=5).collect(), key=str)
-        assert split == plain, how
+def test_layout_of_many_columns_needs_no_option(spark, tmp_path):
+    folder = write_catalog(spark, str(tmp_path), resources=[resource(1)], property_values=[
+        value(1, SUBJECT, i + 1, f"v{i}") for i in range(3000)])
+    wide = Catalog(spark, folder)
+    lay = build_layout(wide, select.records_of_type(wide, "items"), ExportSpec(fields=["dcterms:subject"], layout="spread"))
+    assert len(lay.headers) == 3000
+    assert lay.records.first().cells[2999] == "v2999"
 
 
 @pytest.fixture(scope="module")

@@ -109,8 +109,8 @@ def check_place_features(spark, folder):
     for key, rids in cited.items():
         if key in inline:
             d = inline[key][1]
-            country = (d.get("country") or "").strip(TRIM) or None
-            row = (key, float(d["longitude"]), float(d["latitude"]), d.get("toponym"), country or d.get("toponym"))
+            country = d["country"].strip(TRIM) if d.get("country") is not None else d.get("toponym")
+            row = (key, float(d["longitude"]), float(d["latitude"]), d.get("toponym"), country)
         elif key in gaz and gaz[key][1] is not None and gaz[key][2] is not None:
             uri, lat, lon, name, cu = gaz[key]
             row = (key, lon, lat, name, (by_uri.get(cu) if cu else None) or name)

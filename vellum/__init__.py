@@ -12,7 +12,7 @@ Entry points:
 * :class:`vellum.sources.catalog.Catalog` reads the tables with declared schemas.
 * :mod:`vellum.functions` holds the column expressions: rendering and cleaning values.
 * :mod:`vellum.operators` holds the building blocks (selection, discovery, fields, links,
-  layouts, change data, places, file manifests, numbering, skew-safe joins).
+  layouts, change data, places, file manifests, numbering).
 * :mod:`vellum.plans.exports` composes them into layouts; :mod:`vellum.plans.jobs` holds the
   ready jobs, :mod:`vellum.plans.runs` complete export runs with a run log, and
   :mod:`vellum.plans.streams` the streaming jobs.

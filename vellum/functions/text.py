@@ -74,7 +74,8 @@ def leading_integer(c: Column | str) -> Column:
     num = F.regexp_extract(col_(c), LEADING_NUMBER, 1)
     as_double = num.try_cast("double")
     truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
-    return F.coalesce(truncated.try_cast("bigint"), F.lit(0).cast("bigint"))
+    # Whole numbers are read exactly; a double would round those above 2**53.
+    return F.coalesce(num.try_cast("bigint"), truncated.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def php_truthy(c: Column | str) -> Column:

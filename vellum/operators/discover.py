@@ -269,12 +269,10 @@ def dangling_links(catalog: Catalog, selection: DataFrame) -> DataFrame:
     A dangling link renders as an empty cell in every export; this report shows where they
     are before an export runs.  A link with a null target counts as dangling.
     """
-    from vellum.operators.skew import split_join
-
     links = (selected_values(catalog, selection, ["property_id", "datatype", "linked_id"])
              .filter(F.col("datatype").startswith("resource")).select("property_id", "linked_id"))
     ids = catalog.resources.select(F.col("resource_id").alias("linked_id"))
-    dangling = split_join(links, ids, "linked_id", "left_anti")
+    dangling = links.join(ids, "linked_id", "left_anti")
     totals = links.groupBy("property_id").agg(F.count(F.lit(1)).alias("n_links"))
     missing = dangling.groupBy("property_id").agg(F.count(F.lit(1)).alias("n_dangling"))
     counts = totals.join(missing, "property_id", "left")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vellum.functions.render import render_plain
 from vellum.operators.links import first_value
-from vellum.operators.skew import split_join
 from vellum.sources.catalog import Catalog
 
 TYPE_SEGMENTS = {"items": "item", "item_sets": "item-set", "media": "media", "annotations": "annotation"}
@@ -112,7 +111,7 @@ def item_set_memberships(catalog: Catalog) -> DataFrame:
     """Distinct ``(resource_id, group_id)`` of items in existing item sets."""
     sets = catalog.resources.filter(F.col("resource_type") == "item_sets").select(F.col("resource_id").alias("group_id"))
     m = catalog.memberships.filter(F.col("kind") == "item_set").select("resource_id", "group_id").distinct()
-    m = split_join(m, sets, "group_id", "left_semi")
+    m = m.join(sets, "group_id", "left_semi")
     return m.join(_items(catalog), "resource_id", "left_semi")
 
 
@@ -201,8 +200,7 @@ def related_first_value(catalog: Catalog, relation: str, term: str = "dcterms:ti
     """
     rel = related_records(catalog, relation)
     firsts = first_value(catalog, rel.select(F.col("related_id")), term, id_col="related_id")
-    # One item set may hold a large share of all items: its rows are joined by broadcast.
-    joined = split_join(rel, firsts, "related_id").filter(F.col("value").isNotNull())
+    joined = rel.join(firsts, "related_id").filter(F.col("value").isNotNull())
     w = Window.partitionBy("resource_id").orderBy("rel_key", "related_id")
     return joined.select("resource_id", F.row_number().over(w).cast("int").alias("rel_index"), "related_id", "value")
 

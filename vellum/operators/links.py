@@ -3,9 +3,8 @@
 A link is rendered from a narrow table of its targets ``(linked_id, title, identifier)``.
 Only the targets actually cited are kept (semi join on the distinct linked ids, which is
 combined map-side), and only link rows take part in the join, so the bulk of the value
-table never shuffles on ``linked_id``.  A popular target (one publisher record can receive a
-tenth of all links) would send all its links to one task; :func:`~vellum.operators.skew.split_join`
-joins such hot targets by broadcast and the rest by shuffle.
+table never shuffles on ``linked_id``.  Adaptive execution splits the partition of a popular
+target (one publisher record can receive a tenth of all links) among several tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.render import LINK_FORMS
-from vellum.operators.skew import split_join
 from vellum.sources.catalog import Catalog
 
 
@@ -82,7 +80,7 @@ def join_targets(catalog: Catalog, links: DataFrame, identifier_term: str = "dct
                  public_only: bool = False, with_identifier: bool = True) -> DataFrame:
     """Left-join link rows (with ``linked_id``) to their targets; dangling links get ``_found`` false."""
     targets = link_targets(catalog, links, identifier_term, public_only, with_identifier)
-    joined = split_join(links, targets, "linked_id", "left")
+    joined = links.join(targets, "linked_id", "left")
     return joined.withColumn("_found", F.coalesce("_found", F.lit(False)))
 
 

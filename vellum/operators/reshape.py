@@ -34,10 +34,6 @@ CELL_COLUMNS = ["resource_id", "field", "position", "text", "uri", "linked_id",
 
 DEFAULT_SEPARATOR = " | "
 
-# Upper bound on the number of output columns a layout may create; a wider layout fails
-# with the name of the widest field instead of producing an unusable table.
-DEFAULT_COLUMN_CAP = 2000
-
 
 class ColumnCapExceeded(ValueError):
     pass
@@ -79,7 +75,7 @@ def assign_groups(cells: DataFrame, groups: list[Group]) -> tuple[DataFrame, lis
     combination of a facet group and ``''`` otherwise.  Cells are joined to it by field and
     facet key; a field feeding several groups (variants, merged labels) matches several rows,
     and cells feeding no group are dropped before the shuffle.  The table has one row per
-    group source, bounded by the column cap, so it is broadcast.
+    group source, so it is as small as the header, and is broadcast.
     """
     recipes: list[Recipe | None] = []
     recipe_index: dict[Recipe, int] = {}
@@ -196,12 +192,11 @@ def layout_columns(groups: list[Group], sep: str) -> tuple[list[str], Column]:
     return headers, F.transform(F.sequence(F.lit(0), F.lit(len(col_group) - 1)), cell)
 
 
-def check_column_cap(groups: list[Group], cap: int = DEFAULT_COLUMN_CAP) -> None:
-    total = sum(max(1, g.width) if g.mode == "spread" else 1 for g in groups)
-    if total > cap:
-        widest = max(groups, key=lambda g: g.width if g.mode == "spread" else 1)
-        raise ColumnCapExceeded(f"layout needs {total} columns (cap {cap}); widest field {widest.header!r} "
-                                f"needs {widest.width}")
+def check_column_cap(groups: list[Group], cap: int | None) -> None:
+    """Fail with the field's name when one field needs more columns than a cap the caller set."""
+    for group in groups:
+        if cap is not None and group.mode == "spread" and group.width > cap:
+            raise ColumnCapExceeded(f"field {group.header!r} needs {group.width} columns (cap {cap})")
 
 
 @dataclass
@@ -250,7 +245,7 @@ class Layout:
 
 
 def lay_out(selection: DataFrame, cells: DataFrame, groups: list[Group], sep: str = DEFAULT_SEPARATOR,
-            guard: bool = True, clean=None, column_cap: int = DEFAULT_COLUMN_CAP) -> Layout:
+            guard: bool = True, clean=None, column_cap: int | None = None) -> Layout:
     """Assign, (optionally) clean, gather and lay out.
 
     ``clean`` is a callable ``(cells_with_ri, recipes) -> cells`` that rewrites ``r``; it runs

@@ -18,7 +18,7 @@ from vellum.functions.render import RenderOptions
 from vellum.operators import discover
 from vellum.operators.cells import field_cells
 from vellum.operators.clean import clean_cells
-from vellum.operators.reshape import DEFAULT_COLUMN_CAP, DEFAULT_SEPARATOR, Group, Layout, lay_out
+from vellum.operators.reshape import DEFAULT_SEPARATOR, Group, Layout, lay_out
 from vellum.operators.select import records_of_type
 from vellum.sources.catalog import Catalog
 
@@ -51,7 +51,7 @@ class ExportSpec:
     separator: str = DEFAULT_SEPARATOR
     render: RenderOptions = field(default_factory=RenderOptions)
     guard: bool = True
-    column_cap: int = DEFAULT_COLUMN_CAP
+    column_cap: int | None = None
 
 
 def facet_suffix(lang: str, datatype: str, private: bool, facets: tuple[str, ...]) -> str:

@@ -634,10 +634,10 @@ def report_paragraphs(c: Catalog, selection: DataFrame) -> DataFrame:
         .filter((F.col("shown") != "") & (F.length("shown") < REPORT_MAX_CHARS))
     w = Window.partitionBy("resource_id").orderBy("fo", *[F.col(x).asc_nulls_first() for x in fields.VALUE_ORDER])
     vals = kept.withColumn("vi", F.row_number().over(w))
-    values = vals.select("resource_id", (F.col("fo") * 1_000_000 + F.col("vi") * 2 + 1).alias("seq"),
+    values = vals.select("resource_id", (F.col("fo").cast("bigint") * 1_000_000 + F.col("vi") * 2 + 1).alias("seq"),
                          F.lit("value").alias("kind"), F.col("shown").alias("text"))
     heads = vals.groupBy("resource_id", "fo", "field").agg(F.min("vi").alias("vi")).select(
-        "resource_id", (F.col("fo") * 1_000_000 + F.col("vi") * 2).alias("seq"), F.lit("heading").alias("kind"),
+        "resource_id", (F.col("fo").cast("bigint") * 1_000_000 + F.col("vi") * 2).alias("seq"), F.lit("heading").alias("kind"),
         F.col("field").alias("text"))
     seps = vals.select("resource_id").distinct().select("resource_id", F.lit(2 ** 40).cast("bigint").alias("seq"),
                                                         F.lit("separator").alias("kind"), F.lit("--").alias("text"))

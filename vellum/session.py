@@ -25,17 +25,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "vellum",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "vellum",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF`.
 
-    On a cluster, pass ``master=None`` to keep the master given by ``spark-submit``.
+    On a cluster, pass ``master=None`` to keep the master given by ``spark-submit``, and its number
+    of shuffle partitions unless ``shuffle_partitions`` is given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or (master or "").startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

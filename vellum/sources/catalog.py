@@ -3,8 +3,7 @@
 A catalog is a folder holding one Parquet dataset per table.  Every table is read with the
 schema below, so a type drift in the files fails loudly instead of silently changing a join.
 Tables marked *fixed* are dictionaries whose size does not grow with the catalog (the
-vocabulary, templates, users, code tables, gazetteer, run log); they are the only ones the
-jobs broadcast, and only after :meth:`Catalog.bounded` checked their row count.
+vocabulary, templates, users, code tables, gazetteer, run log).
 """
 
 from __future__ import annotations
@@ -58,11 +57,6 @@ SCHEMAS = {
 # Dictionary tables: same rows whatever the catalog size.
 FIXED_TABLES = ("terms", "template_properties", "users", "code_tables", "place_documents", "runs")
 
-# Largest dictionary the jobs agree to broadcast, by the planner's size estimate of the table;
-# beyond it they fall back to shuffled joins.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
 # Vocabulary rows per (catalog folder, modification time of its terms table).
 _VOCABULARY: dict[tuple[str, int], list[dict]] = {}
 
@@ -73,7 +67,6 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._bounded: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
@@ -126,23 +119,11 @@ class Catalog:
     def runs(self) -> DataFrame:
         return self.table("runs")
 
-    def size_estimate(self, name: str) -> int:
-        """The planner's size estimate of a table in bytes (from file sizes; no job runs)."""
-        return int(str(self.table(name)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
     def bounded(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """Return a fixed table (or a projection of it), broadcast when its size is checked.
-
-        The size of the dictionary is checked once per catalog against
-        :data:`BROADCAST_BYTE_LIMIT`; larger tables are returned unhinted so the planner
-        shuffles them.
-        """
+        """A fixed table, or a projection of it; the planner broadcasts it if it is small enough."""
         if name not in FIXED_TABLES:
-            raise ValueError(f"{name} grows with the catalog and is never broadcast")
-        if name not in self._bounded:
-            self._bounded[name] = self.size_estimate(name) <= BROADCAST_BYTE_LIMIT
-        frame = self.table(name) if df is None else df
-        return F.broadcast(frame) if self._bounded[name] else frame
+            raise ValueError(f"{name} grows with the catalog")
+        return self.table(name) if df is None else df
 
     def _modified(self, name: str) -> int:
         """Modification time of a table's files (changes when the table is rewritten)."""
