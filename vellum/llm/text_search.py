@@ -31,7 +31,7 @@ from vellum.llm.tables import mark_possible, written
 #: Saturation of repeated words and weight of a document's length.
 K1, B = 1.2, 0.75
 TERMS_PER_QUERY = 12
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 5_000
 BLOCK = 64
 
 WORD = re.compile(r"\w+")
@@ -123,8 +123,9 @@ def index_documents(documents: DataFrame) -> DataFrame:
     """Postings (doc_id, row, length, term, times) of all documents that have an id."""
     counted = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), term_counts("text").alias("terms"))
-    length = F.aggregate("terms.times", F.lit(0), lambda total, times: total + times)
-    return (counted.select("doc_id", "row", length.alias("length"), F.explode(F.arrays_zip("terms.term", "terms.times")).alias("t"))
+    # In a step of its own: beside the explode, it would be computed again for every word.
+    measured = counted.withColumn("length", F.aggregate("terms.times", F.lit(0), lambda total, times: total + times))
+    return (measured.select("doc_id", "row", "length", F.explode(F.arrays_zip("terms.term", "terms.times")).alias("t"))
             .select("doc_id", "row", "length", "t.*"))
 
 
