@@ -2,8 +2,8 @@
 
 Document frequencies, the number of documents and their mean length are counted over the whole
 collection, so scores from different shards compare and the merged best results are exact.
-Within a shard, postings are cut into blocks that know their highest score.  A document is only
-scored when the blocks it lies in could lift it into the best results so far.
+Within a shard, postings are cut into blocks that know their highest score.  A block's documents
+are only scored when these could lift one of them into the best results so far.
 
 A query is a set of words with weights, or a document: then its most telling words are searched,
 those with the highest product of frequency and inverse document frequency.
@@ -15,7 +15,6 @@ ranked by id.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 
@@ -49,74 +48,50 @@ def term_counts(texts: pd.Series) -> pd.DataFrame:
 
 
 class Postings:
-    """One term's documents in a shard in order, with their scores and each block's highest."""
+    """One term's documents in a shard in order, with their scores and each block's highest.
+
+    A block is a fixed range of :data:`BLOCK` places in the shard, the same for all terms.
+    """
 
     def __init__(self, documents: np.ndarray, scores: np.ndarray):
-        self.documents, self.scores = documents.tolist(), scores.tolist()
-        self.block_best = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist()
-        self.block_last = [self.documents[min(end, len(scores)) - 1] for end in range(BLOCK, len(scores) + BLOCK, BLOCK)]
-        self.best = max(self.block_best)
+        self.documents, self.scores = documents, scores
+        self.blocks = documents // BLOCK
+        starts = np.flatnonzero(np.diff(self.blocks, prepend=-1))
+        self.own_blocks, self.block_best = self.blocks[starts], np.maximum.reduceat(scores, starts)
+
+
+def document_scores(lists: list[Postings], visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matching documents of the blocks marked in ``visited``, in order, and their scores."""
+    inside = [visited[postings.blocks] for postings in lists]
+    places = np.concatenate([postings.documents[here] for postings, here in zip(lists, inside)])
+    totals = np.bincount(places, np.concatenate([postings.scores[here] for postings, here in zip(lists, inside)]))
+    found = np.flatnonzero(totals)
+    return found, totals[found]
 
 
 def search_shard(lists: list[Postings], k: int) -> list[tuple[float, int]]:
     """The k best documents as (score, place in the shard), by block-max WAND.
 
-    Places count up in the order of ids, so of equal scores the first document met wins.
+    The terms' highest scores in a block bound what its documents can reach.  The blocks with the
+    highest bounds are scored first; their k-th best document is the score to beat, and only
+    blocks whose bound reaches it are scored at all.  Pruning works on whole blocks instead of
+    one pivot document at a time, so that all of a step is array arithmetic.
+
+    Places count up in the order of ids, so of equal scores the first place wins.  Bounds and
+    scores are summed in the same order of terms, so rounding never puts a score above its bound.
     """
-    best: list[tuple[float, int]] = []  # a heap of (score, -place)
-    cursors = [[postings.documents[0], 0, i] for i, postings in enumerate(lists)]
-
-    def advance(cursor: list[int], target: int) -> bool:
-        """Move to the first document from ``target`` on, skipping whole blocks."""
-        postings, place = lists[cursor[2]], cursor[1]
-        block = place // BLOCK
-        while block < len(postings.block_last) and postings.block_last[block] < target:
-            block += 1
-        place = max(place, block * BLOCK)
-        while place < len(postings.documents) and postings.documents[place] < target:
-            place += 1
-        if place >= len(postings.documents):
-            return False
-        cursor[0], cursor[1] = postings.documents[place], place
-        return True
-
-    while cursors:
-        cursors.sort()
-        least = best[0][0] if len(best) == k else -1.0
-        bound, pivot = 0.0, None
-        for pivot_at, cursor in enumerate(cursors):
-            bound += lists[cursor[2]].best
-            if bound > least:
-                pivot = cursor[0]
-                break
-        if pivot is None:
-            break
-        while pivot_at + 1 < len(cursors) and cursors[pivot_at + 1][0] == pivot:
-            pivot_at += 1
-        ahead = cursors[:pivot_at + 1]
-        reach, limit = 0.0, None
-        for cursor in ahead:  # what the blocks around the pivot allow, and where the first of them ends
-            postings, block = lists[cursor[2]], cursor[1] // BLOCK
-            while block < len(postings.block_last) and postings.block_last[block] < pivot:
-                block += 1
-            if block < len(postings.block_last):
-                reach += postings.block_best[block]
-                limit = postings.block_last[block] if limit is None else min(limit, postings.block_last[block])
-        if reach > least:
-            here = [cursor for cursor in ahead if cursor[0] == pivot or (advance(cursor, pivot) and cursor[0] == pivot)]
-            score = sum(lists[i].scores[place] for i, place in sorted((cursor[2], cursor[1]) for cursor in here))
-            if len(best) < k:
-                heapq.heappush(best, (score, -pivot))
-            elif score > least:
-                heapq.heapreplace(best, (score, -pivot))
-            target = pivot + 1
-        else:
-            target = limit + 1
-            if pivot_at + 1 < len(cursors):
-                target = min(target, cursors[pivot_at + 1][0])
-        moved = [cursor for cursor in ahead if cursor[0] >= target or advance(cursor, target)]
-        cursors = [cursor for cursor in moved if cursor[1] < len(lists[cursor[2]].documents)] + cursors[pivot_at + 1:]
-    return [(score, -place) for score, place in sorted(best, key=lambda found: (-found[0], -found[1]))]
+    bounds = np.bincount(np.concatenate([postings.own_blocks for postings in lists]),
+                         np.concatenate([postings.block_best for postings in lists]))
+    visited = np.zeros(len(bounds), bool)
+    visited[np.argsort(-bounds)[:k]] = True
+    _, scores = document_scores(lists, visited)
+    if len(scores) >= k:
+        visited = bounds >= np.partition(scores, -k)[-k]
+    else:
+        visited[:] = True
+    places, scores = document_scores(lists, visited)
+    best = np.lexsort((places, -scores))[:k]
+    return list(zip(scores[best].tolist(), places[best].tolist()))
 
 
 def index_documents(documents: DataFrame) -> DataFrame:
