@@ -137,8 +137,8 @@ def page_slots(pages: pd.Series) -> pd.Series:
 
 def site_templates(pages: DataFrame, host: Column) -> DataFrame:
     """For each host with a template, ``host`` and ``constant``: its slots whose text never changes."""
-    slots = written(pages.select(host.alias("host"), F.xxhash64("url", "html").alias("page"), F.explode(page_slots("html")).alias("s"))
-                    .select("host", "page", "s.*"))
+    read = pages.select(host.alias("host"), F.xxhash64("url", "html").alias("page"), page_slots("html").alias("slots"))
+    slots = written(read.select("host", "page", F.explode("slots").alias("s")).select("host", "page", "s.*"))
     sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
     vectors = written(slots.groupBy("host", "slot").agg(
         F.count("*").alias("n_with"), F.bit_xor(F.xxhash64("page", F.lit(1))).alias("vector"),

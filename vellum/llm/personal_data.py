@@ -112,7 +112,8 @@ def revealing_words(documents: DataFrame, disclosure: float = DISCLOSURE, least:
     Returns ``row`` (see :func:`row_key`), ``start`` and ``end``.  All counts are numbers of
     documents, over all of them.
     """
-    beside = written(documents.select(row_key().alias("row"), F.explode(contexts("text")).alias("c")).select("row", "c.*"))
+    read = documents.select(row_key().alias("row"), contexts("text").alias("contexts"))
+    beside = written(read.select("row", F.explode("contexts").alias("c")).select("row", "c.*"))
     entities = beside.groupBy("entity").agg(F.countDistinct("row").alias("n_entity"))
     related = written(beside.groupBy("entity", "word").agg(F.countDistinct("row").alias("n_both")).where(F.col("n_both") >= least))
     words = mark_possible(documents.select(F.explode(distinct_words("text")).alias("word")), "word", related.select("word"))
