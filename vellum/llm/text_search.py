@@ -94,13 +94,16 @@ def search_shard(lists: list[Postings], k: int) -> list[tuple[float, int]]:
     return list(zip(scores[best].tolist(), places[best].tolist()))
 
 
-def index_documents(documents: DataFrame) -> DataFrame:
-    """Postings (doc_id, row, length, term, times) of all documents that have an id."""
+def count_terms(documents: DataFrame) -> DataFrame:
+    """Each document that has an id, as ``doc_id``, ``row``, ``terms`` and ``length``, its number of words."""
     counted = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), term_counts("text").alias("terms"))
-    # In a step of its own: beside the explode, it would be computed again for every word.
-    measured = counted.withColumn("length", F.aggregate("terms.times", F.lit(0), lambda total, times: total + times))
-    return (measured.select("doc_id", "row", "length", F.explode(F.arrays_zip("terms.term", "terms.times")).alias("t"))
+    return counted.withColumn("length", F.aggregate("terms.times", F.lit(0), lambda total, times: total + times))
+
+
+def postings_of(counted: DataFrame) -> DataFrame:
+    """Postings (doc_id, row, length, term, times) of documents whose terms are counted."""
+    return (counted.select("doc_id", "row", "length", F.explode(F.arrays_zip("terms.term", "terms.times")).alias("t"))
             .select("doc_id", "row", "length", "t.*"))
 
 
@@ -109,7 +112,7 @@ def telling_terms(queries: DataFrame, frequencies: DataFrame, total: int, terms_
 
     A term that only one document has would find only that document, and is passed over.
     """
-    words = (index_documents(queries).groupBy(F.col("doc_id").alias("query_id"), "term").agg(F.sum("times").alias("times"))
+    words = (postings_of(count_terms(queries)).groupBy(F.col("doc_id").alias("query_id"), "term").agg(F.sum("times").alias("times"))
              .join(frequencies.where("n_documents > 1"), "term"))
     weight = F.col("times") * F.log(F.lit(float(total)) / F.col("n_documents") + 1)
     order = Window.partitionBy("query_id").orderBy(weight.desc(), "term")
@@ -122,8 +125,9 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10, terms_
     Both tables have ``doc_id`` and ``text``.  Returns ``query_id``, ``rank``, ``doc_id`` and
     ``score``.
     """
-    total = documents.where("doc_id IS NOT NULL").count()
-    frequencies = written(index_documents(documents).groupBy("term")
+    counted = written(count_terms(documents))
+    total = counted.count()
+    frequencies = written(postings_of(counted).groupBy("term")
                           .agg(F.count("*").alias("n_documents"), F.sum("times").alias("n_words")))
     mean_length = (frequencies.agg(F.sum("n_words")).first()[0] or 1) / max(total, 1)
     wanted = written(telling_terms(queries, frequencies, total, terms_per_query))
@@ -133,7 +137,7 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10, terms_
     rarity = F.log(1 + (total - F.col("n_documents") + 0.5) / (F.col("n_documents") + 0.5))
     times = F.col("times")
     score = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * F.col("length") / mean_length))
-    possible = mark_possible(index_documents(documents), "term", terms.select("term")).where("__possible")
+    possible = mark_possible(postings_of(counted), "term", terms.select("term")).where("__possible")
     postings = written(possible.join(terms, "term").select(
         F.pmod("row", F.lit(shards)).alias("shard"), "doc_id", "row", "term", score.alias("score")))
     routed = written(wanted.join(postings.select("shard", "term").distinct(), "term"))
