@@ -5,15 +5,15 @@ A cell row is one value of one field of one record:
 ``r`` is the rendered text.  Property fields come from ``property_values`` (filtered by
 property id at the Parquet scan); system fields (``o:id``, ``url``, ``resource_type``,
 template, class, owner, flags, item sets, media, parent item, ``operation``) come from the
-other catalog tables.  Cells are not restricted to the selection here: the layout's single
-join with the selection does that, so the value table shuffles once.
+other catalog tables.  Cells are only restricted to the selection here if it is narrow: otherwise
+the layout's single join with the selection does that, so the value table shuffles once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.render import RenderOptions, is_link, render_plain
@@ -104,6 +104,59 @@ def _sys_operation(c, sel, o):
     return _system(ops, "operation", "operation")
 
 
+def _sys_column(source, name, column, key="resource_id", position=None):
+    """A field that is one column of ``source(catalog, files_url)``; empty values are left out."""
+    def build(c, sel, o):
+        rows = source(c, o.base_url + "/files").withColumnRenamed(key, "resource_id")
+        value = F.col(column).cast("string")
+        return _system(rows, name, F.when(value != "", value), F.col(position) if position else 1)
+    return build
+
+
+def _sys_media_list(name, column):
+    def build(c, sel, o):
+        return _listed(fx.item_media_fields(c, o.base_url + "/files"), name, column)
+    return build
+
+
+def _sys_source(c, sel, o):
+    """Sources of an item's media, or of a media record itself."""
+    name = "o:media/o:source"
+    own = c.media.select(F.col("media_id").alias("resource_id"), "source").filter(F.col("source") != "")
+    return _sys_media_list(name, "sources")(c, sel, o).unionByName(_system(own, name, "source"))
+
+
+def _sys_tags(c, sel, o):
+    return _listed(fx.tag_fields(c), "o:tag", "tags")
+
+
+def _sys_annotation_part(name):
+    def build(c, sel, o):
+        order = Window.partitionBy("resource_id").orderBy("part_id")
+        parts = fx.annotation_parts(c).filter(F.col("field") == name).withColumnRenamed("annotation_id", "resource_id")
+        return _system(parts.withColumn("ord", F.row_number().over(order)), name, "value", F.col("ord"))
+    return build
+
+
+def _targets(catalog: Catalog, files_url: str) -> DataFrame:
+    return fx.annotation_targets(catalog)
+
+
+# Exported name of each column of the media, asset and cover tables.
+MEDIA_COLUMNS = {
+    "o:media/o:media_type": "media_type",
+    "o:media/o:size": "size",
+    "o:media/o:original_url": "original_url",
+    "o:media/o:filename": "filename",
+    "o:media/o:thumbnails_url/large": "large_url",
+    "o:media/o:thumbnails_url/medium": "medium_url",
+    "o:media/o:thumbnails_url/square": "square_url",
+}
+ASSET_COLUMNS = {"o:asset/o:id": "asset_id", "o:asset/o:asset_url": "asset_url", "o:asset/o:filename": "filename"}
+COVER_COLUMNS = {"o:cover/o:id": "cover_id", "o:cover/o:original_url": "original_url", "o:cover/large": "large_url",
+                 "o:cover/medium": "medium_url", "o:cover/square": "square_url"}
+
+
 SYSTEM_FIELDS: dict[str, SystemBuilder] = {
     "o:id": _sys_id,
     "resource_type": _sys_type,
@@ -124,9 +177,25 @@ SYSTEM_FIELDS: dict[str, SystemBuilder] = {
     "o:item/dcterms:title": _sys_related("o:item/dcterms:title", "item", "dcterms:title"),
     "o:item/dcterms:identifier": _sys_related("o:item/dcterms:identifier", "item", "dcterms:identifier"),
     "operation": _sys_operation,
+    "o:media/filename": _sys_media_list("o:media/filename", "filenames"),
+    "o:media/url": _sys_media_list("o:media/url", "files"),
+    "o:media/o:source": _sys_source,
+    "o:resource/o:id": _sys_column(_targets, "o:resource/o:id", "target_id", "annotation_id", "ord"),
+    "o:resource/dcterms:title": _sys_column(_targets, "o:resource/dcterms:title", "title", "annotation_id", "ord"),
+    "o:tag": _sys_tags,
+    **{name: _sys_column(fx.media_file_fields, name, column, "media_id") for name, column in MEDIA_COLUMNS.items()},
+    **{name: _sys_column(fx.asset_fields, name, column) for name, column in ASSET_COLUMNS.items()},
+    **{name: _sys_column(fx.cover_image_fields, name, column) for name, column in COVER_COLUMNS.items()},
 }
 
 
+def system_field(name: str) -> SystemBuilder | None:
+    """How to read a field that is no property; None for a name that is not known."""
+    if name.startswith(tuple(f"{role}/" for role in fx.ROLE_FIELDS.values())):
+        return _sys_annotation_part(name)
+    return SYSTEM_FIELDS.get(name)
+
+
 def property_cells(catalog: Catalog, terms: list[str], opts: RenderOptions = RenderOptions(),
                    selection: DataFrame | None = None) -> DataFrame:
     """Cells of property fields, rendered by ``opts``.
@@ -152,15 +221,24 @@ def property_cells(catalog: Catalog, terms: list[str], opts: RenderOptions = Ren
 
 
 def field_cells(catalog: Catalog, selection: DataFrame, fields: list[str],
-                opts: RenderOptions = RenderOptions()) -> DataFrame:
-    """Cells of every requested field (property or system); unknown fields give no cells."""
+                opts: RenderOptions = RenderOptions(), narrow: bool = False) -> DataFrame:
+    """Cells of every requested field (property or system).
+
+    A term the catalog does not define gives no cells; any other unknown name is an error.  With
+    ``narrow`` the values are reduced to the selection at once, which pays off when it holds few
+    of the catalog's records.
+    """
+    for name in fields:
+        prefix, colon, _ = name.partition(":")
+        if name not in catalog.property_ids and not system_field(name) and (not colon or prefix in ("o", "oa")):
+            raise ValueError(f"unknown field {name!r}")
     terms = [f for f in fields if f in catalog.property_ids]
     parts = []
     if terms:
-        parts.append(property_cells(catalog, terms, opts))
+        parts.append(property_cells(catalog, terms, opts, selection if narrow else None))
     for f in fields:
-        if f in SYSTEM_FIELDS and f not in catalog.property_ids:
-            parts.append(SYSTEM_FIELDS[f](catalog, selection, opts))
+        if f not in catalog.property_ids and (build := system_field(f)):
+            parts.append(build(catalog, selection, opts))
     if not parts:
         return catalog.values.limit(0).select(
             "resource_id", F.lit(None).cast("string").alias("field"), "position", "text", "uri", "linked_id",

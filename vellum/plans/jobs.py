@@ -395,8 +395,8 @@ def deleted_records(spark: SparkSession, root: str) -> DataFrame:
     return changes.deleted_records(_catalog(spark, root), "items", modified_after="2018-01-01 00:00:00")
 
 
-def _title_operation_layout(c: Catalog, selection: DataFrame) -> Layout:
-    spec = ExportSpec(fields=["o:id", "dcterms:title", "operation"], guard=False)
+def _title_operation_layout(c: Catalog, selection: DataFrame, narrow: bool = False) -> Layout:
+    spec = ExportSpec(fields=["o:id", "dcterms:title", "operation"], guard=False, narrow=narrow)
     return build_layout(c, selection, spec)
 
 
@@ -661,7 +661,7 @@ def incremental_rows(c: Catalog) -> DataFrame:
     """Changed items (titles, operation) then tombstones for items deleted after the bound."""
     sel = select.incremental_select(c, EXPORTER_ID, OWNER_ID, "items")
     sel = sel.join(c.resources.select("resource_id", "resource_type"), "resource_id")
-    layout = _title_operation_layout(c, sel)
+    layout = _title_operation_layout(c, sel, narrow=True)
     bound = select.last_completed_start(c, EXPORTER_ID, OWNER_ID).first()
     deletes = c.history.filter((F.col("resource_type") == "items") & (F.col("operation") == "delete"))
     if bound is not None:
@@ -680,8 +680,8 @@ DIRECT_DOWNLOAD_CAP = 1000
 def direct_download(spark: SparkSession, root: str) -> DataFrame:
     """The first 1000 items by id, exported like the CSV export."""
     c = _catalog(spark, root)
-    capped = select.first_records(c, "items", DIRECT_DOWNLOAD_CAP)
-    return csv_layout(c, capped, SEPARATOR).long()
+    capped = F.broadcast(select.first_records(c, "items", DIRECT_DOWNLOAD_CAP))  # at most the cap's ids
+    return csv_layout(c, capped, SEPARATOR, narrow=True).long()
 
 
 def export_spread_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -732,7 +732,7 @@ def public_export(spark: SparkSession, root: str) -> DataFrame:
     sel = (select.select_members(c, "items", site=PUBLIC_SITE)
            .join(c.resources.filter(F.col("is_public")).select("resource_id"), "resource_id", "left_semi"))
     render = RenderOptions(public_only=True)
-    return csv_layout(c, sel, SEPARATOR, render=render, bound=None).long()
+    return csv_layout(c, sel, SEPARATOR, render=render, bound=None, narrow=True).long()
 
 
 # ---------------------------------------------------------------- layouts

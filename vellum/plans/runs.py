@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import replace
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import changes, select
@@ -69,14 +71,17 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
                    resource_types: tuple[str, ...] = ("items",), delimiter: str = ",",
                    separator: str = DEFAULT_SEPARATOR, incremental: bool = False, layout: str = "joined",
                    facets: tuple[str, ...] = (), bound: str | None = "properties_max_5000",
-                   column_cap: int | None = None, byte_order_mark: bool = False) -> DataFrame:
+                   column_cap: int | None = None, byte_order_mark: bool = False,
+                   spec: ExportSpec | None = None, where: Column | None = None) -> DataFrame:
     """Run a spreadsheet export of each resource type to ``out_dir/<type>`` (CSV, or TSV with a tab).
 
     Fields are ``o:id`` and the terms the selection uses (within ``bound``; all of them with
     ``bound=None``).  ``layout`` is ``joined`` (values joined by ``separator``), ``first`` or
     ``spread`` (one column per value; widths are measured over the whole selection before
     writing and a layout wider than ``column_cap`` fails naming the widest field); ``facets``
-    splits property columns by ``lang``, ``datatype`` and ``private``.  Records rejected by
+    splits property columns by ``lang``, ``datatype`` and ``private``.  A ``spec`` replaces these
+    settings and can also merge, label and clean columns; one without fields gets the fields
+    above.  ``where`` is a condition on the ``resources`` table that narrows the selection.  Records rejected by
     the separator rule go to ``out_dir/<type>.rejected`` with their first offending field.
     With ``incremental`` only records changed since the last completed run of the exporter and
     owner are written, followed by a tombstone row per record deleted since.  Returns the
@@ -94,14 +99,16 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
         sel = catalog.resources.filter(F.col("resource_type") == rtype)
         if since is not None:
             sel = sel.filter(select.changed_after(F.lit(since)))
+        if where is not None:
+            sel = sel.filter(where)
         sel = sel.select("resource_id", "resource_type")
-        fields = ["o:id", *used_property_fields(catalog, sel, bound)]
-        if incremental:
+        settings = spec or ExportSpec(fields=[], separator=separator, layout=layout, facets=tuple(facets),
+                                      column_cap=column_cap)
+        fields = list(settings.fields) or ["o:id", *used_property_fields(catalog, sel, bound)]
+        if incremental and "operation" not in fields:
             fields.append("operation")
-        spec = ExportSpec(fields=fields, separator=separator, layout=layout, facets=tuple(facets))
-        if column_cap is not None:
-            spec.column_cap = column_cap
-        laid = build_layout(catalog, sel, spec)
+        narrow = settings.narrow or since is not None or where is not None
+        laid = build_layout(catalog, sel, replace(settings, fields=fields, narrow=narrow))
         laid.records = laid.records.checkpoint(eager=True)
         rows = laid.accepted().select("resource_id", "cells", F.lit(False).alias("is_tombstone"))
         n_stones = 0
@@ -219,14 +226,19 @@ def write_bundles(spark: SparkSession, root: str, files_root: str, out_dir: str,
                   files_per_archive: int = 500, resume: bool = False) -> DataFrame:
     """Pack the files of items' media for ``fmt`` into numbered ZIP archives under ``out_dir``.
 
-    With ``resume`` the archives a stopped run finished are kept and only the others are
-    packed again (the plan is deterministic, so archive numbers do not move).
+    The plan is saved beside the archives before the first one is packed.  With ``resume`` the
+    archives a stopped run finished are kept and the others are packed by the saved plan, so
+    files that came or went since then neither move nor get lost.
     """
     from vellum.operators import manifests
     from vellum.sinks import shards
 
-    catalog = Catalog(spark, root)
-    m = manifests.media_manifest(catalog, select.records_of_type(catalog, "items"), fmt)
-    plan = m.select((F.floor((F.col("rank") - 1) / files_per_archive) + 1).cast("bigint").alias("archive"),
-                    "rank", "path")
+    saved = Path(out_dir, "plan").absolute().as_uri()
+    if not (resume and _exists(spark, f"{saved}/_SUCCESS")):
+        catalog = Catalog(spark, root)
+        m = manifests.media_manifest(catalog, select.records_of_type(catalog, "items"), fmt)
+        plan = m.select((F.floor((F.col("rank") - 1) / files_per_archive) + 1).cast("bigint").alias("archive"),
+                        "rank", "path")
+        plan.write.mode("overwrite" if resume else "errorifexists").parquet(saved)
+    plan = spark.read.schema("archive long, rank long, path string").parquet(saved)
     return shards.write_archives(plan, files_root, out_dir, skip_existing=resume)

@@ -35,7 +35,7 @@ def title_renderer(catalog: Catalog, separator: str = DEFAULT_SEPARATOR):
     def render(ids: DataFrame) -> DataFrame:
         items = (catalog.resources.filter(F.col("resource_type") == "items").select("resource_id")
                  .join(ids, "resource_id", "left_semi"))
-        layout = build_layout(catalog, items, ExportSpec(fields=["dcterms:title"], separator=separator, guard=False))
+        layout = build_layout(catalog, items, ExportSpec(fields=["dcterms:title"], separator=separator, guard=False, narrow=True))
         return layout.records.select("resource_id", F.get("cells", 0).alias("title"))
 
     return render

@@ -5,6 +5,10 @@ containers that Spark's writers cannot produce.  Rows are assigned to numbered s
 shard is packed by one task with ``applyInPandas`` using :mod:`zipfile`, and the task
 returns one manifest row ``(shard, path, rows, bytes, missing)``.
 
+The files are written when a writer is called, once; the manifest it returns is kept in the
+checkpoint folder.  A folder that already holds shards is refused unless the run resumes, so
+files of an earlier, larger run never mix with new ones.
+
 Retries and restarts are safe: a shard's file name depends only on its number, the task
 writes ``<name>.partial`` and renames it to ``<name>`` (an atomic replace), so a retried or
 resumed task overwrites its own partial file and a finished name is always a whole file.
@@ -13,6 +17,7 @@ The output folder must be storage that every executor shares.
 
 from __future__ import annotations
 
+import glob
 import io
 import os
 import shutil
@@ -24,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vellum.session import checkpoint_dir
+
 MANIFEST_SCHEMA = "shard long, path string, rows long, bytes long, missing long"
 
 ODS_MIME = "application/vnd.oasis.opendocument.spreadsheet"
@@ -102,6 +109,10 @@ def write_shards(df: DataFrame, shard_col: str, out_dir: str, ext: str,
     one shard.  With ``skip_existing`` a shard whose final file already exists is not
     rewritten (resume after a stop); its manifest row reports ``missing`` as -1.
     """
+    if not skip_existing and glob.glob(os.path.join(glob.escape(out_dir), f"part-*{ext}")):
+        raise FileExistsError(f"{out_dir} already holds {ext} files of an earlier run")
+    checkpoint_dir(df.sparkSession)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf[shard_col].iloc[0])
         path = shard_name(out_dir, shard, ext)
@@ -113,7 +124,7 @@ def write_shards(df: DataFrame, shard_col: str, out_dir: str, ext: str,
         return pd.DataFrame([{"shard": shard, "path": path, "rows": rows, "bytes": os.path.getsize(path),
                               "missing": missing}])
 
-    return df.groupBy(shard_col).applyInPandas(run, MANIFEST_SCHEMA)
+    return df.groupBy(shard_col).applyInPandas(run, MANIFEST_SCHEMA).checkpoint(eager=True)
 
 
 def shard_by_rank(df: DataFrame, rank_col: str, per_shard: int) -> DataFrame:

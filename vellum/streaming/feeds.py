@@ -166,9 +166,14 @@ STATE_VERSION = 1
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job over one source under the shared checkpoint folder.
 
-    The same job over the same source always resumes from the same checkpoint.
+    The same job over the same folder always resumes from the same checkpoint, so files added to
+    it are read on top of what is known.  A source that is a single file can only be replaced;
+    its length and time of change are part of the name, and a new version starts afresh.
     """
     key = source if "://" in source else os.path.abspath(source)
+    status = _fs_status(spark, source)
+    if status is not None and status.isFile():
+        key = f"{key} {status.getLen()} {status.getModificationTime()}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_dir(spark), "streams", f"{job}-v{STATE_VERSION}-{digest}")
 
