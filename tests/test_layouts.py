@@ -9,6 +9,7 @@ from tests.catalog import CONTRIBUTOR, CREATOR, DATE, SUBJECT, TITLE, resource,
 from vellum.functions.clean import Recipe
 from vellum.operators import select
 from vellum.operators.reshape import ColumnCapExceeded
+from vellum.plans import jobs
 from vellum.plans.exports import ExportSpec, build_layout
 from vellum.sources.catalog import Catalog
 
@@ -209,3 +210,14 @@ def test_all_three_facet_suffixes(facets_catalog):
     c = facets_catalog
     spec = ExportSpec(fields=["dcterms:date"], facets=("lang", "datatype", "private"), guard=False)
     assert build_layout(c, items(c), spec).headers == ["dcterms:date @en ^^uri [private]"]
+
+
+def test_sparse_records_with_and_without_empty_fields(catalog):
+    def vals(empty_fields):
+        rows = jobs.sparse_values(catalog, items(catalog), ["dcterms:title", "dcterms:contributor"], empty_fields).collect()
+        return {(r.resource_id, r.field.split(":")[1]): r.vals for r in rows}
+
+    filled = {(1, "title"): ["a"], (1, "contributor"): ["k1"], (2, "title"): ["a", "b", "c"], (3, "title"): ["x | y"]}
+    assert vals(False) == filled
+    assert vals(True) == filled | {(1, "title"): ["a", ""], (2, "contributor"): [], (3, "contributor"): [],
+                                   (4, "title"): [], (4, "contributor"): []}

@@ -181,7 +181,7 @@ def test_spread_run_with_byte_order_mark_and_column_cap(spark, small, tmp_path):
     from vellum.operators.reshape import ColumnCapExceeded
     with pytest.raises(ColumnCapExceeded, match="dcterms:title"):
         runs.export_csv_run(spark, small, str(tmp_path / "capped"), exporter_id=5, owner_id=5, run_log=log,
-                            layout="spread", bound=None, column_cap=2)
+                            layout="spread", bound=None, column_cap=1)
 
 
 def test_numbered_list_template_can_be_replaced(spark, small):

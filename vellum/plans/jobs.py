@@ -781,10 +781,24 @@ def pivot_facets_spread(spark: SparkSession, root: str) -> DataFrame:
     return build_layout(c, _items(c), spec).long()
 
 
+def sparse_values(c: Catalog, selection: DataFrame, field_list: list[str], empty_fields: bool = False) -> DataFrame:
+    """Each selected record's values per field, in order: ``(resource_id, field, vals)``.
+
+    Empty values, and fields and records left without any, are dropped.  With ``empty_fields``
+    every record has every field, and empty values stay.
+    """
+    cells = field_cells(c, selection, field_list).join(selection.select("resource_id"), "resource_id", "left_semi")
+    cells = cells.withColumn("r", F.coalesce("r", F.lit("")))
+    ordered = F.sort_array(F.collect_list(F.struct(*fields.VALUE_ORDER, "r")))
+    vals = F.transform(ordered, lambda value: value["r"]).alias("vals")
+    if not empty_fields:
+        return cells.filter(F.col("r") != "").groupBy("resource_id", "field").agg(vals)
+    wanted = selection.select("resource_id", F.explode(F.array(*map(F.lit, field_list))).alias("field"))
+    found = wanted.join(cells.groupBy("resource_id", "field").agg(vals), ["resource_id", "field"], "left")
+    return found.select("resource_id", "field", F.coalesce("vals", F.array().cast("array<string>")).alias("vals"))
+
+
 def sparse_records(spark: SparkSession, root: str) -> DataFrame:
     """Items as field -> non-empty values (empty fields and records dropped)."""
     c = _catalog(spark, root)
-    vals = json_table_values(c, _items(c), FLAT_FIELDS)
-    return (vals.groupBy("resource_id", "field")
-            .agg(F.sort_array(F.collect_list(F.struct("value_index", "value"))).alias("v"))
-            .select("resource_id", "field", F.transform("v", lambda x: x["value"]).alias("vals")))
+    return sparse_values(c, _items(c), FLAT_FIELDS)
