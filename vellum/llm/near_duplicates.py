@@ -3,12 +3,14 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard similarity of at
 least 0.75; linked documents form a group, directly or through others.
 
-Each distinct set gets a signature of 64 MinHash values.  Two signatures that differ in at most
-31 places have, cut into 16 chunks of four values, a chunk with at most one difference
+Each distinct set gets 1024 MinHash values.  The first 64 are indexed: if two sets differ in at
+most 31 of them then, cut into 16 chunks of four values, a chunk has at most one difference
 (pigeonhole).  So each chunk is indexed four times, each time without one of its values, and
 every such pair meets under at least one key.  A pair that is similar enough exceeds 31
 differences about once in 100,000 times at a similarity of exactly 0.75, and far more rarely
-above it.  Every link is confirmed on the full shingle sets.
+above it.  Sets that meet are compared by one bit of each of their 1024 values: at a similarity
+of 0.75, 128 bits differ on average and more than 170 about three times in 100,000.  Every link
+is confirmed on the full shingle sets.
 
 Large groups never become all their pairs.  Equal sets are one node from the start.  A first
 pass compares each node only with a few hubs of its keys and joins most of a group; a second
@@ -36,14 +38,15 @@ from vellum.llm.tables import rows_among, written
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-VALUES = 64
+#: MinHash values of a set, and how many of them make the index keys, in chunks.
+VALUES = 1024
+INDEXED = 64
 CHUNK = 4
-MAX_DIFFERENT = 2 * (VALUES // CHUNK) - 1
-#: Bits of each MinHash value that the compared signature keeps, and 64-bit words that hold them.
-VALUE_BITS = 4
-SIGNATURE_WORDS = VALUES * VALUE_BITS // 64
-#: Orders in which hubs are picked, so that a node is compared with several of them.
-HUB_ORDERS = 4
+#: The signature has one bit of each value, packed into 64-bit words.
+SIGNATURE_WORDS = VALUES // 64
+MAX_DIFFERENT = 170
+#: Orders in which hubs are picked, one for each chunk, so that a node is compared with several of them.
+HUB_ORDERS = INDEXED // CHUNK
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -77,18 +80,18 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def minhash(hashes: np.ndarray) -> np.ndarray:
-    """The least value of a set under each of 64 permutations of 32-bit numbers."""
+    """The least value of a set under each of 1024 permutations of 32-bit numbers."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(short), 1024):  # blocks that stay in the processor's cache
-        block = short[start:start + 1024]
+    for start in range(0, len(short), 64):  # blocks that stay in the processor's cache
+        block = short[start:start + 64]
         np.minimum(least, (block * FACTORS[:, None] + OFFSETS[:, None]).min(axis=1), out=least)
     return least
 
 
 def index_keys(values: np.ndarray) -> np.ndarray:
-    """A key for each chunk of a signature without one of its values, for every value of it."""
-    chunks = values.reshape(-1, CHUNK).astype(np.uint64)
+    """A key for each chunk of the indexed values without one of them, for every value of it."""
+    chunks = values[:INDEXED].reshape(-1, CHUNK).astype(np.uint64)
     keys = []
     for left_out in range(CHUNK):
         key = np.arange(len(chunks), dtype=np.uint64) * np.uint64(CHUNK) + np.uint64(left_out)
@@ -100,10 +103,8 @@ def index_keys(values: np.ndarray) -> np.ndarray:
 
 
 def signature(values: np.ndarray) -> np.ndarray:
-    """The low bits of all values, packed into 64-bit words."""
-    low = (values & np.uint32(2**VALUE_BITS - 1)).astype(np.uint64).reshape(SIGNATURE_WORDS, -1)
-    shifts = np.arange(low.shape[1], dtype=np.uint64) * np.uint64(VALUE_BITS)
-    return np.bitwise_or.reduce(low << shifts, axis=1)
+    """One well mixed bit of each value, packed into 64-bit words."""
+    return np.packbits((values * np.uint32(0x9E3779B1)) >> np.uint32(31)).view(np.int64)
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                 if len(hashes):
                     values = minhash(hashes)
                     rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()),
-                                 signature(values).view(np.int64), index_keys(values).view(np.int64)))
+                                 signature(values), index_keys(values).view(np.int64)))
                 else:
                     rows.append((doc_id, 0, None, None, None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature", "keys"]).astype({"doc_id": "Int64"})
@@ -126,17 +127,10 @@ def describe_sets(documents: DataFrame) -> DataFrame:
         described, "doc_id long, n_shingles long, digest binary, signature array<long>, keys array<long>")
 
 
-def different_values(one: Column, other: Column) -> Column:
-    """In how many places two packed signatures differ."""
-    ones = int("0001" * 16, 2)
-
-    def in_word(i: int) -> Column:
-        bits = F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        return F.bit_count(bits.bitwiseAND(F.lit(ones)))
-
-    return reduce(Column.__add__, map(in_word, range(SIGNATURE_WORDS)))
+def close(one: Column, other: Column) -> Column:
+    """Whether two signatures differ in few enough bits to belong to similar sets."""
+    words = (F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(SIGNATURE_WORDS))
+    return reduce(Column.__add__, words) <= MAX_DIFFERENT
 
 
 def meeting_nodes(nodes: DataFrame) -> DataFrame:
@@ -158,22 +152,29 @@ def hub_pairs(meeting: DataFrame, signatures: DataFrame) -> DataFrame:
     hubs = (seeded.groupBy("key", "seed").agg(F.min(F.col("node").bitwiseXOR(F.col("seed"))).alias("first"))
             .select("key", F.col("first").bitwiseXOR(F.col("seed")).alias("hub")))
     hubs = written(hubs.join(signatures.toDF("hub", "hub_signature"), "hub"))
-    close = different_values(F.col("signature"), F.col("hub_signature")) <= MAX_DIFFERENT
-    return (meeting.join(hubs, (meeting["key"] == hubs["key"]) & (F.col("node") != F.col("hub")) & close)
+    return (meeting.join(hubs, (meeting["key"] == hubs["key"]) & (F.col("node") != F.col("hub"))
+                         & close(F.col("signature"), F.col("hub_signature")))
             .select(F.col("node").alias("one"), F.col("hub").alias("other")).distinct())
 
 
-def pairs_apart(meeting: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs with close signatures that share a key but lie in different components."""
+def pairs_apart(meeting: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs with close signatures that share a key but lie in different components.
+
+    A pair is made under the first key it shares only: each row knows its node's earlier keys,
+    shortened to 32 bits.
+    """
     labelled = (meeting.join(components, "node", "left")
-                .select("node", "signature", "key", F.coalesce("component", "node").alias("component")))
+                .select("node", "signature", "place", "key", F.coalesce("component", "node").alias("component")))
     mixed = written(labelled.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
                     .where("first < last").select("key"))
-    rows = written(rows_among(labelled, "key", mixed))
+    short_keys = nodes.select("node", F.transform("keys", lambda key: key.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("short"))
+    rows = written(rows_among(labelled, "key", mixed).join(short_keys, "node")
+                   .withColumn("earlier", F.slice("short", 1, F.col("place"))).drop("short", "place"))
     one, other = rows.alias("one"), rows.alias("other")
     return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.node") < F.col("other.node"))
                      & (F.col("one.component") != F.col("other.component"))
-                     & (different_values(F.col("one.signature"), F.col("other.signature")) <= MAX_DIFFERENT))
+                     & close(F.col("one.signature"), F.col("other.signature"))
+                     & ~F.arrays_overlap("one.earlier", "other.earlier"))
             .select(F.col("one.node").alias("one"), F.col("other.node").alias("other")).distinct())
 
 
@@ -206,7 +207,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     sets = described.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     owners = written(sets.groupBy("digest").agg(F.min("doc_id").alias("node")))
     nodes = written(sets.withColumn("node", F.col("doc_id")).join(owners, ["digest", "node"], "left_semi")
-                    .select("node", "signature", "keys"))
+                    .dropDuplicates(["digest", "node"]).select("node", "signature", "keys"))
     signatures = nodes.select("node", "signature").distinct()
 
     # Rows that share an id but not their text tie the groups of their texts together.
@@ -218,7 +219,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     meeting = meeting_nodes(nodes)
     links = written(confirmed(hub_pairs(meeting, signatures), documents).union(same_id))
     components = connected_components(links)
-    further = confirmed(pairs_apart(meeting, components), documents)
+    further = confirmed(pairs_apart(meeting, nodes, components), documents)
     components = connected_components(links.union(further))
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
