@@ -3,14 +3,15 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard similarity of at
 least 0.75; linked documents form a group, directly or through others.
 
-Each distinct set gets 1024 MinHash values.  The first 64 are indexed: if two sets differ in at
-most 31 of them then, cut into 16 chunks of four values, a chunk has at most one difference
+Each distinct set gets a signature of 64 MinHash values.  Two signatures that differ in at most
+31 places have, cut into 16 chunks of four values, a chunk with at most one difference
 (pigeonhole).  So each chunk is indexed four times, each time without one of its values, and
 every such pair meets under at least one key.  A pair that is similar enough exceeds 31
 differences about once in 100,000 times at a similarity of exactly 0.75, and far more rarely
-above it.  Sets that meet are compared by one bit of each of their 1024 values: at a similarity
-of 0.75, 128 bits differ on average and more than 170 about three times in 100,000.  Every link
-is confirmed on the full shingle sets.
+above it.  Sets that meet are compared by one bit of each value, of which a similar pair differs
+in more than 20 about as rarely, and by the parity of their shingles in 768 cells.  Only shingles
+that one of two sets lacks can change a parity, so this rules out no similar pair, and hardly
+lets others pass unless the texts are long.  Every link is confirmed on the full sets.
 
 Large groups never become all their pairs.  Equal sets are one node from the start.  A first
 pass compares each node only with a few hubs of its keys and joins most of a group; a second
@@ -38,15 +39,14 @@ from vellum.llm.tables import rows_among, written
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-#: MinHash values of a set, and how many of them make the index keys, in chunks.
-VALUES = 1024
-INDEXED = 64
+VALUES = 64
 CHUNK = 4
-#: The signature has one bit of each value, packed into 64-bit words.
-SIGNATURE_WORDS = VALUES // 64
-MAX_DIFFERENT = 170
+#: Bits in which the sketches of a similar pair may differ, of one for each value.
+MAX_DIFFERENT_BITS = 20
+#: 64-bit words of a sketch that hold the parities of a set.
+PARITY_WORDS = 12
 #: Orders in which hubs are picked, one for each chunk, so that a node is compared with several of them.
-HUB_ORDERS = INDEXED // CHUNK
+HUB_ORDERS = VALUES // CHUNK
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -80,18 +80,18 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def minhash(hashes: np.ndarray) -> np.ndarray:
-    """The least value of a set under each of 1024 permutations of 32-bit numbers."""
+    """The least value of a set under each of 64 permutations of 32-bit numbers."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(short), 64):  # blocks that stay in the processor's cache
-        block = short[start:start + 64]
+    for start in range(0, len(short), 1024):  # blocks that stay in the processor's cache
+        block = short[start:start + 1024]
         np.minimum(least, (block * FACTORS[:, None] + OFFSETS[:, None]).min(axis=1), out=least)
     return least
 
 
 def index_keys(values: np.ndarray) -> np.ndarray:
-    """A key for each chunk of the indexed values without one of them, for every value of it."""
-    chunks = values[:INDEXED].reshape(-1, CHUNK).astype(np.uint64)
+    """A key for each chunk of a signature without one of its values, for every value of it."""
+    chunks = values.reshape(-1, CHUNK).astype(np.uint64)
     keys = []
     for left_out in range(CHUNK):
         key = np.arange(len(chunks), dtype=np.uint64) * np.uint64(CHUNK) + np.uint64(left_out)
@@ -102,13 +102,19 @@ def index_keys(values: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1).ravel()
 
 
-def signature(values: np.ndarray) -> np.ndarray:
-    """One well mixed bit of each value, packed into 64-bit words."""
-    return np.packbits((values * np.uint32(0x9E3779B1)) >> np.uint32(31)).view(np.int64)
+def sketch(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """What sets are compared by: their size, a mixed bit of each MinHash value, and their parities.
+
+    A parity tells whether a cell holds an odd number of the set's hashes.
+    """
+    cells = PARITY_WORDS * 64
+    odd = np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
+    bits = (values * np.uint32(0x9E3779B1)) >> np.uint32(31)
+    return np.concatenate([[len(hashes)], np.packbits(np.concatenate([bits, odd]).astype(np.uint8)).view(np.int64)])
 
 
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """Each document's set size, a digest of its set, its signature and its index keys."""
+    """Each document's set size, a digest of its set, its sketch and its index keys."""
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,31 +124,36 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                 if len(hashes):
                     values = minhash(hashes)
                     rows.append((doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()),
-                                 signature(values), index_keys(values).view(np.int64)))
+                                 sketch(hashes, values), index_keys(values).view(np.int64)))
                 else:
                     rows.append((doc_id, 0, None, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature", "keys"]).astype({"doc_id": "Int64"})
+            columns = ["doc_id", "n_shingles", "digest", "sketch", "keys"]
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        described, "doc_id long, n_shingles long, digest binary, signature array<long>, keys array<long>")
+        described, "doc_id long, n_shingles long, digest binary, sketch array<long>, keys array<long>")
 
 
 def close(one: Column, other: Column) -> Column:
-    """Whether two signatures differ in few enough bits to belong to similar sets."""
-    words = (F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(SIGNATURE_WORDS))
-    return reduce(Column.__add__, words) <= MAX_DIFFERENT
+    """Whether two sketches may belong to similar sets.
+
+    Sets of A and B shingles whose similarity is at least 3/4 differ in at most (A + B) / 7.
+    """
+    bits, *parities = (F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(1, PARITY_WORDS + 2))
+    changed = reduce(Column.__add__, parities) * (100 + SIMILARITY_PERCENT)
+    return (bits <= MAX_DIFFERENT_BITS) & (changed <= (one[0] + other[0]) * (100 - SIMILARITY_PERCENT))
 
 
 def meeting_nodes(nodes: DataFrame) -> DataFrame:
-    """The index rows (node, signature, place, key) of all keys that more than one node has."""
-    index = nodes.select("node", "signature", F.posexplode("keys").alias("place", "key"))
+    """The index rows (node, sketch, place, key) of all keys that more than one node has."""
+    index = nodes.select("node", "sketch", F.posexplode("keys").alias("place", "key"))
     shared = written(index.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                      .where("first < last").select("key"))
     return written(rows_among(index, "key", shared))
 
 
-def hub_pairs(meeting: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Pairs of a node and the hub of one of its keys, if their signatures are close, each pair once.
+def hub_pairs(meeting: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of a node and the hub of one of its keys, if their sketches are close, each pair once.
 
     A key's hub is its first node in one of several orders of the ids (each an exclusive or with
     a seed, which can be undone), so keys with the same nodes share a few hubs.
@@ -151,20 +162,20 @@ def hub_pairs(meeting: DataFrame, signatures: DataFrame) -> DataFrame:
     seeded = meeting.withColumn("seed", F.get(seeds, F.floor(F.col("place") / CHUNK).cast("int") % HUB_ORDERS))
     hubs = (seeded.groupBy("key", "seed").agg(F.min(F.col("node").bitwiseXOR(F.col("seed"))).alias("first"))
             .select("key", F.col("first").bitwiseXOR(F.col("seed")).alias("hub")))
-    hubs = written(hubs.join(signatures.toDF("hub", "hub_signature"), "hub"))
+    hubs = written(hubs.join(sketches.toDF("hub", "hub_sketch"), "hub"))
     return (meeting.join(hubs, (meeting["key"] == hubs["key"]) & (F.col("node") != F.col("hub"))
-                         & close(F.col("signature"), F.col("hub_signature")))
+                         & close(F.col("sketch"), F.col("hub_sketch")))
             .select(F.col("node").alias("one"), F.col("hub").alias("other")).distinct())
 
 
 def pairs_apart(meeting: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs with close signatures that share a key but lie in different components.
+    """Pairs with close sketches that share a key but lie in different components.
 
     A pair is made under the first key it shares only: each row knows its node's earlier keys,
     shortened to 32 bits.
     """
     labelled = (meeting.join(components, "node", "left")
-                .select("node", "signature", "place", "key", F.coalesce("component", "node").alias("component")))
+                .select("node", "sketch", "place", "key", F.coalesce("component", "node").alias("component")))
     mixed = written(labelled.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
                     .where("first < last").select("key"))
     short_keys = nodes.select("node", F.transform("keys", lambda key: key.bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("short"))
@@ -173,7 +184,7 @@ def pairs_apart(meeting: DataFrame, nodes: DataFrame, components: DataFrame) ->
     one, other = rows.alias("one"), rows.alias("other")
     return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.node") < F.col("other.node"))
                      & (F.col("one.component") != F.col("other.component"))
-                     & close(F.col("one.signature"), F.col("other.signature"))
+                     & close(F.col("one.sketch"), F.col("other.sketch"))
                      & ~F.arrays_overlap("one.earlier", "other.earlier"))
             .select(F.col("one.node").alias("one"), F.col("other.node").alias("other")).distinct())
 
@@ -207,8 +218,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     sets = described.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     owners = written(sets.groupBy("digest").agg(F.min("doc_id").alias("node")))
     nodes = written(sets.withColumn("node", F.col("doc_id")).join(owners, ["digest", "node"], "left_semi")
-                    .dropDuplicates(["digest", "node"]).select("node", "signature", "keys"))
-    signatures = nodes.select("node", "signature").distinct()
+                    .dropDuplicates(["digest", "node"]).select("node", "sketch", "keys"))
+    sketches = nodes.select("node", "sketch").distinct()
 
     # Rows that share an id but not their text tie the groups of their texts together.
     owned = sets.select("doc_id", "digest").join(owners, "digest")
@@ -217,7 +228,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
                .select(F.col("doc_id").alias("one"), F.col("node").alias("other")).where("one != other"))
 
     meeting = meeting_nodes(nodes)
-    links = written(confirmed(hub_pairs(meeting, signatures), documents).union(same_id))
+    links = written(confirmed(hub_pairs(meeting, sketches), documents).union(same_id))
     components = connected_components(links)
     further = confirmed(pairs_apart(meeting, nodes, components), documents)
     components = connected_components(links.union(further))
