@@ -123,7 +123,8 @@ def test_secrets_known_and_unknown(spark):
 def test_search_equals_scoring_everything(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(f"t{int(rng.paretovariate(0.6)) % 90}" for _ in range(rng.randrange(1, 60)))) for i in range(300)]
-    rows += [(900, None), (901, ""), (None, "t1 t2")]
+    rows += [(900, None), (901, ""), (None, "t1 t2"), (920, "words nobody else has")]
+    rows += [(940, " ".join(f"t{i}" for i in range(90)))]
     words = {doc_id: Counter((text or "").split()) for doc_id, text in rows if doc_id is not None}
     holders = Counter(word for counts in words.values() for word in counts)
     mean = sum(sum(counts.values()) for counts in words.values()) / len(words)
@@ -134,9 +135,8 @@ def test_search_equals_scoring_everything(spark):
                    / (counts[t] + 1.2 * (0.25 + 0.75 * length / mean)) for t in terms if counts[t])
 
     documents = table(spark, rows)
-    found = text_search.search_similar(documents, documents.where("doc_id % 20 = 0"), k=5, terms_per_query=1000).collect()
-    for query in range(0, 300, 20):
-        terms = [word for word in words[query] if holders[word] > 1]
-        best = sorted((score(terms, counts) for counts in words.values()), reverse=True)[:5]
+    found = text_search.search_similar(documents, documents.where("doc_id % 20 = 0"), k=5).collect()
+    for query in [*range(0, 300, 20), 900, 920, 940]:
+        best = sorted((score(words[query], counts) for counts in words.values()), reverse=True)[:5]
         got = [row.score for row in sorted(found, key=lambda row: row.rank) if row.query_id == query]
         assert [round(value, 9) for value in got] == [round(value, 9) for value in best if value > 0]

@@ -5,8 +5,8 @@ collection, so scores from different shards compare and the merged best results
 Within a shard, postings are cut into blocks that know their highest score.  A block's documents
 are only scored when these could lift one of them into the best results so far.
 
-A query is a set of words with weights, or a document: then its most telling words are searched,
-those with the highest product of frequency and inverse document frequency.
+A query is a document, and all its distinct words are searched.  Queries go to the shards in
+blocks, so one task holds a bounded number of documents and of queries, whatever their totals.
 
 Defined results: missing and empty texts match nothing, and a query without words that the
 collection knows has no results.  Rows that share an id are ranked one by one.  Equal scores are
@@ -29,8 +29,9 @@ from vellum.llm.tables import mark_possible, written
 
 #: Saturation of repeated words and weight of a document's length.
 K1, B = 1.2, 0.75
-TERMS_PER_QUERY = 12
-SHARD_DOCUMENTS = 5_000
+#: Documents of a shard, and queries that are searched in it at a time.
+SHARD_DOCUMENTS = 10_000
+BLOCK_QUERIES = 20_000
 BLOCK = 64
 
 WORD = re.compile(r"\w+")
@@ -48,50 +49,70 @@ def term_counts(texts: pd.Series) -> pd.DataFrame:
 
 
 class Postings:
-    """One term's documents in a shard in order, with their scores and each block's highest.
+    """All terms' documents in a shard, by term and place, with their scores and each block's highest.
 
-    A block is a fixed range of :data:`BLOCK` places in the shard, the same for all terms.
+    A block is a fixed range of :data:`BLOCK` places in the shard, the same for all terms.  An
+    entry stands for a term's postings in one block.  Terms are numbers from 0 to ``n_terms``.
     """
 
-    def __init__(self, documents: np.ndarray, scores: np.ndarray):
-        self.documents, self.scores = documents, scores
-        self.blocks = documents // BLOCK
-        starts = np.flatnonzero(np.diff(self.blocks, prepend=-1))
-        self.own_blocks, self.block_best = self.blocks[starts], np.maximum.reduceat(scores, starts)
+    def __init__(self, terms: np.ndarray, places: np.ndarray, scores: np.ndarray, n_terms: int):
+        self.places, self.scores = places, scores
+        blocks = places // BLOCK
+        self.first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
+        self.sizes = np.diff(self.first, append=len(places))
+        self.blocks = blocks[self.first]
+        self.block_best = np.maximum.reduceat(scores, self.first) if len(scores) else scores
+        bounds = np.arange(n_terms + 1)
+        self.term_starts = np.searchsorted(terms, bounds)
+        self.entry_starts = np.searchsorted(terms[self.first], bounds)
 
 
-def document_scores(lists: list[Postings], visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The matching documents of the blocks marked in ``visited``, in order, and their scores."""
-    inside = [visited[postings.blocks] for postings in lists]
-    places = np.concatenate([postings.documents[here] for postings, here in zip(lists, inside)])
-    totals = np.bincount(places, np.concatenate([postings.scores[here] for postings, here in zip(lists, inside)]))
-    found = np.flatnonzero(totals)
-    return found, totals[found]
+def slices(starts: np.ndarray, terms: np.ndarray) -> list[slice]:
+    """Where each term's rows are, given where those of all terms start."""
+    return list(map(slice, starts[terms].tolist(), starts[terms + 1].tolist()))
 
 
-def search_shard(lists: list[Postings], k: int) -> list[tuple[float, int]]:
-    """The k best documents as (score, place in the shard), by block-max WAND.
+def joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
+    return np.concatenate([values[part] for part in parts])
+
+
+def search_shard(postings: Postings, terms: np.ndarray, k: int) -> list[tuple[float, int]]:
+    """The k best documents for some terms as (score, place in the shard), by block-max WAND.
 
     The terms' highest scores in a block bound what its documents can reach.  The blocks with the
     highest bounds are scored first; their k-th best document is the score to beat, and only
     blocks whose bound reaches it are scored at all.  Pruning works on whole blocks instead of
-    one pivot document at a time, so that all of a step is array arithmetic.
+    one pivot document at a time, so that all of a step is array arithmetic.  Where most blocks
+    have to be scored, as for long queries, reading all postings in a row is faster.
 
     Places count up in the order of ids, so of equal scores the first place wins.  Bounds and
     scores are summed in the same order of terms, so rounding never puts a score above its bound.
     """
-    bounds = np.bincount(np.concatenate([postings.own_blocks for postings in lists]),
-                         np.concatenate([postings.block_best for postings in lists]))
+    entries = slices(postings.entry_starts, terms)
+    blocks = joined(postings.blocks, entries)
+    if not len(blocks):
+        return []
+    bounds = np.bincount(blocks, joined(postings.block_best, entries))
+    first, sizes = joined(postings.first, entries), joined(postings.sizes, entries)
+
+    def totals(visited: np.ndarray) -> np.ndarray:
+        """The scores of all places, complete in the visited blocks."""
+        if 2 * visited.sum() > len(visited):
+            parts = slices(postings.term_starts, terms)
+            return np.bincount(joined(postings.places, parts), joined(postings.scores, parts))
+        inside = visited[blocks]
+        starts, counts = first[inside], sizes[inside]
+        rows = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.bincount(postings.places[rows], postings.scores[rows])
+
     visited = np.zeros(len(bounds), bool)
     visited[np.argsort(-bounds)[:k]] = True
-    _, scores = document_scores(lists, visited)
-    if len(scores) >= k:
-        visited = bounds >= np.partition(scores, -k)[-k]
-    else:
-        visited[:] = True
-    places, scores = document_scores(lists, visited)
-    best = np.lexsort((places, -scores))[:k]
-    return list(zip(scores[best].tolist(), places[best].tolist()))
+    scores = totals(visited)
+    least = np.partition(scores, -k)[-k] if len(scores) >= k else 0
+    scores = totals(bounds >= least)
+    found = np.flatnonzero((scores >= least) & (scores > 0))
+    best = found[np.lexsort((found, -scores[found]))[:k]]
+    return list(zip(scores[best].tolist(), best.tolist()))
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
@@ -101,60 +122,61 @@ def count_terms(documents: DataFrame) -> DataFrame:
     return counted.withColumn("length", F.aggregate("terms.times", F.lit(0), lambda total, times: total + times))
 
 
-def postings_of(counted: DataFrame) -> DataFrame:
-    """Postings (doc_id, row, length, term, times) of documents whose terms are counted."""
-    return (counted.select("doc_id", "row", "length", F.explode(F.arrays_zip("terms.term", "terms.times")).alias("t"))
-            .select("doc_id", "row", "length", "t.*"))
+def asked_terms(queries: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each query's distinct terms that the collection has, as ``query_id`` and ``asked``.
 
+    ``asked`` is an array of (term, n_documents), the latter counted over the collection.
+    """
+    asked = written(count_terms(queries).select(F.col("doc_id").alias("query_id"), F.explode("terms.term").alias("term")).distinct())
+    held = mark_possible(counted.select(F.explode("terms.term").alias("term")), "term", asked.select("term"))
+    frequencies = held.where("__possible").groupBy("term").agg(F.count("*").cast("int").alias("n_documents"))
+    return asked.join(frequencies, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", "n_documents")).alias("asked"))
 
-def telling_terms(queries: DataFrame, frequencies: DataFrame, total: int, terms_per_query: int) -> DataFrame:
-    """The most telling terms (query_id, term) of documents given as queries.
 
-    A term that only one document has would find only that document, and is passed over.
-    """
-    words = (postings_of(count_terms(queries)).groupBy(F.col("doc_id").alias("query_id"), "term").agg(F.sum("times").alias("times"))
-             .join(frequencies.where("n_documents > 1"), "term"))
-    weight = F.col("times") * F.log(F.lit(float(total)) / F.col("n_documents") + 1)
-    order = Window.partitionBy("query_id").orderBy(weight.desc(), "term")
-    return words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= terms_per_query).select("query_id", "term")
+def index_shard(documents: pd.DataFrame, terms: np.ndarray, rarity: np.ndarray, mean_length: float) -> Postings:
+    """The postings of the sorted ``terms``; places count the rows of ``documents``."""
+    held, times = np.concatenate(documents["term"].to_list()), np.concatenate(documents["times"].to_list())
+    places = np.repeat(np.arange(len(documents)), documents["term"].map(len))
+    numbers = np.minimum(np.searchsorted(terms, held), len(terms) - 1)
+    asked = np.flatnonzero(terms[numbers] == held)
+    asked = asked[np.argsort(numbers[asked], kind="stable")]
+    numbers, places, times = numbers[asked], places[asked], times[asked]
+    lengths = documents["length"].to_numpy()[places]
+    scores = rarity[numbers] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / mean_length))
+    return Postings(numbers, places, scores, len(terms))
 
 
-def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10, terms_per_query: int = TERMS_PER_QUERY) -> DataFrame:
-    """The k documents that best match each query document, itself among them.
+def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The k documents that best match all words of each query document, itself among them.
 
     Both tables have ``doc_id`` and ``text``.  Returns ``query_id``, ``rank``, ``doc_id`` and
     ``score``.
     """
     counted = written(count_terms(documents))
-    total = counted.count()
-    frequencies = written(postings_of(counted).groupBy("term")
-                          .agg(F.count("*").alias("n_documents"), F.sum("times").alias("n_words")))
-    mean_length = (frequencies.agg(F.sum("n_words")).first()[0] or 1) / max(total, 1)
-    wanted = written(telling_terms(queries, frequencies, total, terms_per_query))
-    terms = written(wanted.select("term").distinct().join(frequencies, "term").select("term", "n_documents"))
-
-    shards = max(1, -(-total // SHARD_DOCUMENTS))
-    rarity = F.log(1 + (total - F.col("n_documents") + 0.5) / (F.col("n_documents") + 0.5))
-    times = F.col("times")
-    score = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * F.col("length") / mean_length))
-    possible = mark_possible(postings_of(counted), "term", terms.select("term")).where("__possible")
-    postings = written(possible.join(terms, "term").select(
-        F.pmod("row", F.lit(shards)).alias("shard"), "doc_id", "row", "term", score.alias("score")))
-    routed = written(wanted.join(postings.select("shard", "term").distinct(), "term"))
-
-    def best_of_shard(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = index[["doc_id", "row"]].drop_duplicates().sort_values(["doc_id", "row"], ignore_index=True)
-        index = index.merge(rows.reset_index(names="place"), on=["doc_id", "row"]).sort_values(["term", "place"])
-        starts = np.flatnonzero(np.diff(index["term"].to_numpy(), prepend=index["term"].iloc[0] - 1 if len(index) else 0))
-        ends = np.append(starts[1:], len(index))
-        places, scores = index["place"].to_numpy(), index["score"].to_numpy()
-        lists = {term: Postings(places[a:b], scores[a:b]) for term, a, b in zip(index["term"].iloc[starts].tolist(), starts, ends)}
-        ids = rows["doc_id"].tolist()
-        found = [(query, ids[place], score) for query, terms in asked.groupby("query_id")["term"]
-                 for score, place in search_shard([lists[term] for term in sorted(terms)], k)]
+    total, n_words = counted.agg(F.count("*"), F.sum("length")).first()
+    mean_length = (n_words or 1) / max(total, 1)
+    wanted = written(asked_terms(queries, counted))
+
+    shards, blocks = max(1, -(-total // SHARD_DOCUMENTS)), max(1, -(-wanted.count() // BLOCK_QUERIES))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    held = counted.select(F.pmod("row", F.lit(shards)).cast("int").alias("shard"), each(blocks).alias("block"),
+                          "doc_id", "row", "length", "terms.*")
+    sent = wanted.select(each(shards).alias("shard"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
+                         "query_id", F.col("asked.term").alias("term"), F.col("asked.n_documents").alias("n_documents"))
+
+    def best_of_shard(documents: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(documents) and len(asked):
+            documents = documents.sort_values(["doc_id", "row"], ignore_index=True)
+            terms, first = np.unique(np.concatenate(asked["term"].to_list()), return_index=True)
+            holders = np.concatenate(asked["n_documents"].to_list())[first]
+            postings = index_shard(documents, terms, np.log(1 + (total - holders + 0.5) / (holders + 0.5)), mean_length)
+            ids = documents["doc_id"].tolist()
+            for query, words in zip(asked["query_id"].tolist(), asked["term"]):
+                found += [(query, ids[place], score) for score, place in search_shard(postings, np.sort(np.searchsorted(terms, words)), k)]
         return pd.DataFrame(found, columns=["query_id", "doc_id", "score"])
 
-    best = (postings.groupBy("shard").cogroup(routed.groupBy("shard"))
+    best = (held.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block"))
             .applyInPandas(best_of_shard, "query_id long, doc_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
