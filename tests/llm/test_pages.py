@@ -38,3 +38,19 @@ def test_main_text_without_surroundings(spark):
     assert text[3] == "T3\nOne & two3\nthree four"
     assert (text[20], text[21], text[22]) == ("", "", "only < text")
     assert text[31] == "Words 1"
+
+
+def test_main_text_inside_containers_with_misleading_names():
+    body = "<nav>Menu</nav><div class='text'><p>Some words that matter, and some more of them</div><footer>End</footer>"
+    for page in (f"<body class='has-sidebar'>{body}</body>", f"<body><form>{body}</form></body>",
+                 f"<body class='has-sidebar'><form>{body.replace('div', 'article')}</form></body>"):
+        assert html_text.main_text(page) == "Some words that matter, and some more of them"
+    assert html_text.main_text("<body><nav><ul><li>Menu</ul></nav><footer>End</footer></body>") == ""
+
+
+def test_template_decides_inside_and_without_articles(spark):
+    body = "<div class='path'>Section {0}</div><{1} class='x'><h1>Title {2}</h1>Long text number {2}<div class='by'>By author {0}</div></{1}>"
+    pages = spark.createDataFrame([(i, f"http://{tag}.net/{i}", f"<body>{body.format(i % 3, tag, i)}</body>")
+                                   for tag in ("article", "div") for i in range(12)], "page_id long, url string, html string")
+    for row in html_text.extract_text(pages, url_filter.url_host(F.col("url"))).collect():
+        assert row.text == f"Title {row.page_id}\nLong text number {row.page_id}"
