@@ -104,6 +104,15 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert redacted == "[email], 10.0.0.300, [ip] and [card]"
 
 
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    plain = "one two three four five six seven eight nine ten eleven twelve"
+    rows = [(i, f"Zebulon, +1 (555) 010-1000 {plain} zebulon said") for i in range(12)]  # made up for the test
+    rows += [(20, "Yesterday Zebulon left"), *((30 + i, plain) for i in range(60))]
+    found = {row.doc_id: row for row in personal_data.find_personal_data(table(spark, rows)).collect()}
+    terms = {i: [row.text[s.start:s.end] for s in row.personal if s.kind == "term"] for i, row in found.items()}
+    assert terms[0] == ["Zebulon", "zebulon"] and terms[20] == ["Zebulon"] and terms[30] == []
+
+
 def test_secrets_known_and_unknown(spark):
     rng = random.Random(2)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"

@@ -5,7 +5,7 @@ is not always enough: a rare name that the corpus keeps mentioning beside one ph
 points to it.  How much a word reveals about such an entity is measured over the whole corpus, as
 the pointwise mutual information of the two divided by the information content of the entity:
 1 if the word never appears without the entity, 0 if it tells nothing.  Words beside an entity
-that exceed a threshold count as personal data too.
+that exceed a threshold count as personal data too, wherever they stand in any text.
 
 Positions count code points from 0, the end exclusive.  A missing text counts as an empty one.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from vellum.llm.tables import mark_possible, written
+from vellum.llm.tables import mark_possible, rows_among, written
 
 #: Words on each side of an entity that are looked at.
 CONTEXT_WORDS = 5
@@ -47,8 +47,7 @@ CONTEXT_WORD = re.compile(r"[^\W\d_]{3,}")
 
 Span = tuple[int, int, str]
 SPAN_TYPE = StructType().add("start", IntegerType()).add("end", IntegerType()).add("kind", StringType())
-CONTEXT_TYPE = (StructType().add("entity", LongType()).add("word", LongType())
-                .add("start", IntegerType()).add("end", IntegerType()))
+CONTEXT_TYPE = StructType().add("entity", LongType()).add("word", LongType())
 
 
 def digits(value: str) -> str:
@@ -83,21 +82,25 @@ def word_hash(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word.lower().encode()) - 2**63
 
 
-def context(text: str, spans: list[Span]) -> list[tuple[int, int, int, int]]:
-    """Words beside each entity as (entity, word, start, end), the first two hashed."""
+def apart(word: re.Match, spans: list[Span]) -> bool:
+    """Whether a word lies outside all entities."""
+    return not any(start < word.end() and word.start() < end for start, end, _ in spans)
+
+
+def context(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Words beside each entity as (entity, word), both hashed."""
     found = []
     for start, end, kind in spans:
         entity = word_hash(text[start:end] if kind == "email" else digits(text[start:end]))
         before = [*CONTEXT_WORD.finditer(text, max(0, start - CONTEXT_CHARS), start)][-CONTEXT_WORDS:]
         after = [*CONTEXT_WORD.finditer(text, end, end + CONTEXT_CHARS)][:CONTEXT_WORDS]
-        found += [(entity, word_hash(word[0]), word.start(), word.end()) for word in before + after
-                  if not any(s < word.end() and word.start() < e for s, e, _ in spans)]
+        found += [(entity, word_hash(word[0])) for word in before + after if apart(word, spans)]
     return found
 
 
 @F.pandas_udf(ArrayType(CONTEXT_TYPE))
 def contexts(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: [dict(zip(("entity", "word", "start", "end"), row))
+    return texts.map(lambda text: [dict(zip(("entity", "word"), row))
                                    for row in context(text or "", entity_spans(text or ""))])
 
 
@@ -107,10 +110,9 @@ def distinct_words(texts: pd.Series) -> pd.Series:
 
 
 def revealing_words(documents: DataFrame, disclosure: float = DISCLOSURE, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Every place where a word beside an entity reveals too much of it.
+    """The hashes, as ``word``, of all words that reveal too much of an entity they stand beside.
 
-    Returns ``row`` (see :func:`row_key`), ``start`` and ``end``.  All counts are numbers of
-    documents, over all of them.
+    All counts are numbers of documents, over all of them.
     """
     read = documents.select(row_key().alias("row"), contexts("text").alias("contexts"))
     beside = written(read.select("row", F.explode("contexts").alias("c")).select("row", "c.*"))
@@ -121,9 +123,14 @@ def revealing_words(documents: DataFrame, disclosure: float = DISCLOSURE, least:
     total = documents.count()
     information = -F.log(F.col("n_entity") / (total + 1))
     mutual = F.log(F.col("n_both") / F.col("n_word")) + information
-    revealing = written(related.join(entities, "entity").join(frequency, "word")
-                        .where(mutual >= disclosure * information).select("entity", "word"))
-    return beside.join(revealing, ["entity", "word"]).select("row", "start", "end").distinct()
+    return written(related.join(entities, "entity").join(frequency, "word")
+                   .where(mutual >= disclosure * information).select("word").distinct())
+
+
+def rows_with_words(documents: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows that have any of some hashed words, as ``row`` (see :func:`row_key`) and ``words``."""
+    held = documents.select(row_key().alias("row"), F.explode(distinct_words("text")).alias("word"))
+    return rows_among(held, "word", words).groupBy("row").agg(F.collect_set("word").alias("words"))
 
 
 def row_key() -> Column:
@@ -136,8 +143,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Entities come first, by kind and position, then revealing words (kind ``term``).
     """
-    words = written(revealing_words(documents).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("__words")).withColumnRenamed("row", "__row"))
+    words = written(rows_with_words(documents, revealing_words(documents)).toDF("__row", "__words"))
     marked = mark_possible(documents.withColumn("__row", row_key()), "__row", words.select("__row"))
     none = F.lit(None).cast(words.schema["__words"].dataType)
     joined = (marked.where("__possible").join(words, "__row", "left")
@@ -150,8 +156,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def all_spans(texts: pd.Series, words: pd.Series) -> pd.Series:
     rows = []
     for text, revealing in zip(texts, words):
-        terms = [(word["start"], word["end"], "term") for word in (revealing if revealing is not None else ())]
-        rows.append([dict(zip(("start", "end", "kind"), span)) for span in entity_spans(text or "") + terms])
+        spans, hashes = entity_spans(text or ""), frozenset(revealing if revealing is not None else ())
+        terms = [(word.start(), word.end(), "term") for word in CONTEXT_WORD.finditer(text or "")
+                 if word_hash(word[0]) in hashes and apart(word, spans)] if hashes else []
+        rows.append([dict(zip(("start", "end", "kind"), span)) for span in spans + terms])
     return pd.Series(rows, dtype=object)
 
 
