@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import (byte_codec, decontamination, html_text, near_duplicates, personal_data, secret_scan,
-                        text_search, token_counts, toxicity, url_filter)
+from vellum.llm import (byte_codec, decontamination, fingerprints, hard_negatives, html_text, near_duplicates, personal_data, repetition,
+                        secret_scan, text_search, token_counts, toxicity, url_filter)
 
 #: Files inside the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -77,6 +77,12 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read(spark, folder, "documents"))
 
 
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, in hexadecimal, and its group of near-duplicates."""
+    grouped = fingerprints.group_by_fingerprint(read(spark, folder, "documents"))
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds, with the share it holds."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
@@ -119,3 +125,17 @@ def search_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for every twentieth one."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return text_search.search_similar(documents, documents.where("doc_id % 20 = 0"))
+
+
+def find_repeated_runs(documents: DataFrame) -> DataFrame:
+    """How often each text repeats itself in a row: its number of runs, the run with the most periods
+    (start, length and period in words), and digests of all runs and of the text without repeats."""
+    found = documents.select("doc_id", repetition.repetition(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Periods are compared as fractions: by cross-multiplying, as quotients could round to equal numbers.
+    more = lambda one, other: one["length"] * other["period"] > other["length"] * one["period"]
+    top = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
