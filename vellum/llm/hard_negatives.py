@@ -34,7 +34,7 @@ from vellum.llm.tables import written
 SCALE = 256
 SHARD_ROWS = 2**15
 BLOCK_ANCHORS = 2**13
-LEAF_ROWS = 256
+LEAF_ROWS = 1024
 #: Slabs a node is cut into, each along another coordinate.
 SLABS = 4
 
@@ -104,8 +104,11 @@ def search(trees: list[Tree], vector: np.ndarray, count: int, lowest: np.ndarray
         tree = trees[number]
         scores = tree.vectors[node.start:node.end] @ vector
         ids = tree.ids[node.start:node.end]
-        for window, kept in enumerate(best):
-            found = np.flatnonzero((scores >= floors[window]) & (scores <= highest[window]) & (ids != without))
+        inside = (scores >= floors[:, None]) & (scores <= highest[:, None]) & (ids != without)
+        for window in np.flatnonzero(inside.any(axis=1)).tolist():
+            found, kept = np.flatnonzero(inside[window]), best[window]
+            if len(found) > count:
+                found = found[scores[found] >= np.partition(scores[found], -count)[-count]]
             for place in found[np.lexsort((ids[found], -scores[found]))][:count].tolist():
                 row = (float(scores[place]), -int(ids[place]))
                 if len(kept) < count:
