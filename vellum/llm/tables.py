@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.session import checkpoint_dir
@@ -16,6 +16,18 @@ from vellum.session import checkpoint_dir
 FILTER_BLOCKS = 2**18
 BITS_PER_KEY = 4
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 500
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Let this session send at most :data:`BATCH_ROWS` rows at a time to Python workers.
+
+    Spark's default of 10,000 is meant for short rows; that many whole texts fill a worker's memory.
+    """
+    if int(spark.conf.get(BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
 
 def written(rows: DataFrame) -> DataFrame:
     """Write rows as a table below the checkpoint folder and return that table.

@@ -40,7 +40,7 @@ SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti tus usted ustedes vosotros".split())
 #: Signs that stand in for letters in disguised words.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 50_000
 
 
 def word_forms(word: str) -> set[str]:
