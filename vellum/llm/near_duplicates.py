@@ -208,6 +208,15 @@ def confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             .select("one", "other").distinct())
 
 
+def joined_components(nodes: DataFrame, components: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of every node after further links; only components that these join are looked at again."""
+    known = written(nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component")))
+    between = (links.join(known.toDF("one", "one_component"), "one").join(known.toDF("other", "other_component"), "other")
+               .select(F.col("one_component").alias("one"), F.col("other_component").alias("other")).distinct())
+    joined = connected_components(between).toDF("component", "joined")
+    return known.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -231,7 +240,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = written(confirmed(hub_pairs(meeting, sketches), documents).union(same_id))
     components = connected_components(links)
     further = confirmed(pairs_apart(meeting, nodes, components), documents)
-    components = connected_components(links.union(further))
+    components = joined_components(nodes.select("node").union(links.select("one")).distinct(), components, further)
 
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return (described.select("doc_id", "n_shingles", "digest").join(owners, "digest", "left")
