@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import (byte_codec, decontamination, fingerprints, hard_negatives, html_text, near_duplicates, personal_data, repetition,
+from vellum.llm import (byte_codec, decontamination, fingerprints, html_text, near_duplicates, personal_data, repetition,
                         secret_scan, text_search, token_counts, toxicity, url_filter)
+from vellum.llm.tables import send_small_batches
 
 #: Files inside the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -123,6 +124,7 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for every twentieth one."""
+    send_small_batches(spark)
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return text_search.search_similar(documents, documents.where("doc_id % 20 = 0"))
 

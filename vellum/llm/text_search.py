@@ -33,6 +33,8 @@ K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 10_000
 BLOCK_QUERIES = 20_000
 BLOCK = 64
+#: Documents whose words are looked up at a time.
+INDEXED = 500
 
 WORD = re.compile(r"\w+")
 TERMS_TYPE = StructType().add("term", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
@@ -135,12 +137,18 @@ def asked_terms(queries: DataFrame, counted: DataFrame) -> DataFrame:
 
 def index_shard(documents: pd.DataFrame, terms: np.ndarray, rarity: np.ndarray, mean_length: float) -> Postings:
     """The postings of the sorted ``terms``; places count the rows of ``documents``."""
-    held, times = np.concatenate(documents["term"].to_list()), np.concatenate(documents["times"].to_list())
-    places = np.repeat(np.arange(len(documents)), documents["term"].map(len))
-    numbers = np.minimum(np.searchsorted(terms, held), len(terms) - 1)
-    asked = np.flatnonzero(terms[numbers] == held)
-    asked = asked[np.argsort(numbers[asked], kind="stable")]
-    numbers, places, times = numbers[asked], places[asked], times[asked]
+    # Word lists are handled a few documents at a time, and all numbers are short: postings fill most of a task's memory.
+    parts = []
+    for start in range(0, len(documents), INDEXED):
+        rows = documents.iloc[start:start + INDEXED]
+        held, counts = np.concatenate(rows["term"].to_list()), np.concatenate(rows["times"].to_list())
+        within = np.repeat(np.arange(start, start + len(rows), dtype=np.int32), rows["term"].map(len))
+        numbers = np.minimum(np.searchsorted(terms, held), len(terms) - 1)
+        asked = terms[numbers] == held
+        parts.append((numbers[asked].astype(np.int32), within[asked], counts[asked].astype(np.int32)))
+    numbers, places, times = map(np.concatenate, zip(*parts))
+    order = np.argsort(numbers, kind="stable")
+    numbers, places, times = numbers[order], places[order], times[order]
     lengths = documents["length"].to_numpy()[places]
     scores = rarity[numbers] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / mean_length))
     return Postings(numbers, places, scores, len(terms))
