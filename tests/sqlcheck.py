@@ -15,7 +15,7 @@ import duckdb
 import numpy as np
 
 TABLES = ("resources", "property_values", "terms", "template_properties", "users", "memberships", "media",
-          "assets", "history", "code_tables", "place_documents", "runs")
+          "assets", "history", "code_tables", "place_documents", "runs", "stored_files", "archives")
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

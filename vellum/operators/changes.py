@@ -102,3 +102,41 @@ def export_stats(selected: DataFrame, rejected: DataFrame, tombstones: DataFrame
     return j.select("resource_type", total.alias("total"), total.alias("processed"),
                     (total - F.col("n_rej")).cast("bigint").alias("succeeded"),
                     F.col("n_rej").cast("bigint").alias("skipped"))
+
+
+def last_completed_runs(runs: DataFrame) -> DataFrame:
+    """Each exporter and owner with the completed run of the highest id: ``last_run`` and ``last_started``, or nulls."""
+    completed = F.when(F.col("status") == "completed", F.struct("run_id", "started"))
+    last = (runs.filter("exporter_id IS NOT NULL AND owner_id IS NOT NULL").groupBy("exporter_id", "owner_id")
+            .agg(F.max(completed).alias("last")))
+    return last.select("exporter_id", "owner_id", F.col("last.run_id").alias("last_run"), F.col("last.started").alias("last_started"))
+
+
+def stale_exports(catalog: Catalog, resource_type: str = "items") -> DataFrame:
+    """What changed since each exporter's and owner's last completed run.
+
+    Returns ``(exporter_id, owner_id, last_run, last_started, changed, deleted, stale)``.  Without a
+    completed run all records count as changed, and all that are deleted now as deleted.
+
+    Records are not joined with runs.  The starts of the last runs, a few timestamps of a fixed
+    table, cut time into spans; each record is counted once, in the span of its last change, and
+    a run adds up the spans after its start.
+    """
+    last = last_completed_runs(catalog.runs)
+    starts = [row["last_started"] for row in last.select("last_started").distinct().orderBy("last_started").collect()
+              if row["last_started"] is not None]
+    starts_array = F.array(*map(F.lit, starts)).cast("array<timestamp>")
+
+    def span(time: Column) -> Column:
+        return F.size(F.filter(starts_array, lambda start: start < time)).alias("span")
+
+    records = catalog.resources.filter(F.col("resource_type") == resource_type)
+    changed = records.select(span(F.coalesce("modified", "created")), F.lit(1).alias("changed"), F.lit(0).alias("deleted"))
+    gone = latest_events(catalog.history.filter(F.col("resource_type") == resource_type)).filter(F.col("raw_operation") == "delete")
+    deleted = gone.select(span(F.col("created")), F.lit(0).alias("changed"), F.lit(1).alias("deleted"))
+    spans = changed.unionByName(deleted).groupBy("span").agg(F.sum("changed").alias("changed"), F.sum("deleted").alias("deleted"))
+    since = last.withColumn("first_span", F.coalesce(F.array_position(starts_array, F.col("last_started")), F.lit(0)))
+    counted = (since.join(spans, F.col("span") >= F.col("first_span"), "left")
+               .groupBy("exporter_id", "owner_id", "last_run", "last_started")
+               .agg(F.coalesce(F.sum("changed"), F.lit(0)).alias("changed"), F.coalesce(F.sum("deleted"), F.lit(0)).alias("deleted")))
+    return counted.withColumn("stale", F.col("changed") + F.col("deleted") > 0)

@@ -21,6 +21,39 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def media_path(fmt: str) -> Column:
+    """Where the file store keeps a media row's file for a format; null if it has none."""
+    stored = _nonempty(F.col("storage_id")) & _nonempty(F.col("extension"))
+    if fmt == "original":
+        path = F.concat(F.lit("original/"), F.col("storage_id"), F.lit("."), F.col("extension"))
+        return F.when(stored & F.col("has_original"), path)
+    return F.when(stored & F.col("has_thumbnails"), F.concat(F.lit(f"{fmt}/"), F.col("storage_id"), F.lit(".jpg")))
+
+
+def named_files(catalog: Catalog) -> DataFrame:
+    """Every path that a media row or an asset names, in all formats: ``(path, named_by)``, with repeats."""
+    media = catalog.media.select(F.col("media_id").alias("named_by"), F.explode(F.array(*map(media_path, FORMATS))).alias("path"))
+    assets = catalog.assets.select(F.col("asset_id").alias("named_by"),
+                                   F.concat(F.lit("asset/"), "storage_id", F.lit("."), "extension").alias("path"))
+    return media.unionByName(assets).filter(F.col("path").isNotNull())
+
+
+def audit_store(catalog: Catalog) -> DataFrame:
+    """Paths at fault in the file store: ``(path, problem, named_by)``.
+
+    A named file is ``missing`` or ``unreadable``, a stored file that nothing names an ``orphan``.
+    Named and stored paths are brought together by one aggregation instead of a full outer join,
+    so a path named by very many rows is combined before the shuffle.
+    """
+    named = named_files(catalog).select("path", "named_by", F.lit(None).cast("boolean").alias("readable"))
+    stored = catalog.stored_files.select("path", F.lit(None).cast("bigint").alias("named_by"),
+                                         F.col("content").isNotNull().alias("readable"))
+    paths = named.unionByName(stored).groupBy("path").agg(F.min("named_by").alias("named_by"), F.max("readable").alias("readable"))
+    problem = (F.when(F.col("named_by").isNull(), "orphan").when(F.col("readable").isNull(), "missing")
+               .when(~F.col("readable"), "unreadable"))
+    return paths.select("path", problem.alias("problem"), "named_by").filter(F.col("problem").isNotNull())
+
+
 def media_paths(catalog: Catalog, fmt: str) -> DataFrame:
     """``(media_id, item_id, storage_id, path)`` of every media file available in ``fmt``."""
     if fmt not in FORMATS:

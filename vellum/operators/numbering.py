@@ -20,6 +20,20 @@ def id_bucket(c: Column | str) -> Column:
     return F.shiftright(F.col(c) if isinstance(c, str) else c, BUCKET_BITS)
 
 
+def running_total(df: DataFrame, value: Column, order_cols: list[Column], bucket_cols: list[Column], out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over all rows before a row in ``order_cols``.
+
+    Works like :func:`number_rows`: sums per bucket are added up first, then rows within each bucket.
+    """
+    names = [f"_b{i}" for i in range(len(bucket_cols))]
+    b = df.select("*", *[c.alias(n) for c, n in zip(bucket_cols, names)], value.cast("bigint").alias("_v"))
+    sums = b.groupBy(*names).agg(F.sum("_v").alias("_sum"))
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*names, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    earlier = F.sum("_v").over(Window.partitionBy(*names).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
+    return b.join(offsets, names).withColumn(out, F.col("_off") + F.coalesce(earlier, F.lit(0))).drop(*names, "_off", "_v")
+
+
 def number_rows(df: DataFrame, order_cols: list[Column], bucket_cols: list[Column], out: str = "idx") -> DataFrame:
     """Add ``out`` = 1..n following ``order_cols``.
 

@@ -18,7 +18,7 @@ from vellum.functions import text as tx
 from vellum.functions.clean import Recipe
 from vellum.functions import render as rd
 from vellum.functions.render import LINK_FORMS, URI_FORMS, RenderOptions, render_html_value, uri_form
-from vellum.operators import changes, discover, fields, manifests, places, select
+from vellum.operators import bundles, changes, discover, fields, manifests, places, select
 from vellum.operators.cells import field_cells
 from vellum.operators.clean import clean_cells
 from vellum.operators.links import join_targets, render_links as link_rows
@@ -429,6 +429,11 @@ def export_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats
 
 
+def stale_exports(spark: SparkSession, root: str) -> DataFrame:
+    """How many items changed or were deleted since each exporter's last completed run."""
+    return changes.stale_exports(_catalog(spark, root))
+
+
 # ---------------------------------------------------------------- places
 
 
@@ -469,15 +474,11 @@ def cover_manifest(spark: SparkSession, root: str) -> DataFrame:
     return manifests.cover_manifest(c, _items(c), "large")
 
 
-FILES_PER_ARCHIVE = 500
-
-
 def export_file_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Archive plan for the original files of all items' media."""
+    """The original files of all items' media, packed into numbered archives; unreadable files are named."""
     c = _catalog(spark, root)
-    m = manifests.media_manifest(c, _items(c), "original")
-    return m.select((F.floor((F.col("rank") - 1) / FILES_PER_ARCHIVE) + 1).cast("bigint").alias("archive"),
-                    "rank", "path")
+    plan = bundles.plan_bundles(c, manifests.media_manifest(c, _items(c), "original"))
+    return bundles.pack_bundles(c, plan, ["number"])
 
 
 def stopped_run_selection(c: Catalog) -> DataFrame:
@@ -504,20 +505,13 @@ def stopped_run_selection(c: Catalog) -> DataFrame:
 
 
 def resume_file_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Archive plan of the most recent stopped run: square thumbnails of its records' media and
-    their attached assets, numbered into archives of ``FILES_PER_ARCHIVE`` files.
+    """The archives of stopped packing runs: finished ones kept, all others packed as they were planned."""
+    return bundles.resume_bundles(_catalog(spark, root))
 
-    The plan depends only on the catalog and the run, so a resumed run that packs it with
-    ``skip_existing`` keeps the archives the stopped run finished and repacks the others.
-    """
-    c = _catalog(spark, root)
-    sel = stopped_run_selection(c)
-    media = manifests.media_manifest(c, sel, "square").select("path")
-    assets = manifests.asset_manifest(c, sel).select("path")
-    paths = media.unionByName(assets).distinct().select("path", F.substring("path", 1, 12).alias("prefix"))
-    ranked = number_rows(paths, [F.col("path")], [F.col("prefix")], "rank")
-    return ranked.select((F.floor((F.col("rank") - 1) / FILES_PER_ARCHIVE) + 1).cast("bigint").alias("archive"),
-                         "rank", "path")
+
+def file_store_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Files that media or assets name but the store lacks or cannot read, and stored files that nothing names."""
+    return manifests.audit_store(_catalog(spark, root))
 
 
 # ---------------------------------------------------------------- exports

@@ -52,6 +52,8 @@ SCHEMAS = {
         "run_id bigint, exporter_id bigint, owner_id bigint, status string, started timestamp,"
         " ended timestamp, format string, params string"
     ),
+    "stored_files": "path string, content string",
+    "archives": "archive_id bigint, run_id bigint, format string, number int, state string, paths array<string>",
 }
 
 # Dictionary tables: same rows whatever the catalog size.
@@ -119,6 +121,16 @@ class Catalog:
     def runs(self) -> DataFrame:
         return self.table("runs")
 
+    @property
+    def stored_files(self) -> DataFrame:
+        """The file store: each path with the file's content, null if it cannot be read."""
+        return self.table("stored_files")
+
+    @property
+    def archives(self) -> DataFrame:
+        """The archives that packing runs planned, with the paths each is to hold and how far it came."""
+        return self.table("archives")
+
     def bounded(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """A fixed table, or a projection of it; the planner broadcasts it if it is small enough."""
         if name not in FIXED_TABLES:
