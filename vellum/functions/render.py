@@ -23,7 +23,8 @@ class RenderOptions:
 
     ``uri_types`` lists the datatypes rendered as URIs by the plain renderer; link values
     (datatypes starting with ``resource``) use ``link_format``.  ``public_only`` ignores
-    private values and renders links to private or missing records as ``''``.
+    private values and renders links to private or missing records as ``''``.  ``link_url`` is the
+    address of a linked record without its id, by default that of its admin page.
     """
 
     link_format: str = "id"
@@ -32,6 +33,7 @@ class RenderOptions:
     base_url: str = ""
     identifier_term: str = "dcterms:identifier"
     public_only: bool = False
+    link_url: str | None = None
 
 
 def is_link(datatype: Column) -> Column:

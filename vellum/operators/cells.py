@@ -12,6 +12,7 @@ the layout's single join with the selection does that, so the value table shuffl
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from vellum.sources.catalog import Catalog
 CELL_COLUMNS = ["resource_id", "field", "position", "text", "uri", "linked_id", "datatype", "lang", "is_public", "r"]
 
 
-def _system(rows: DataFrame, name: str, value: Column | str, position: Column | int = 1) -> DataFrame:
+def _system(rows: DataFrame, name: str | Column, value: Column | str, position: Column | int = 1) -> DataFrame:
     """Cells of a system field: one value per row of ``rows`` (nulls dropped)."""
     v = F.col(value) if isinstance(value, str) else value
     pos = F.lit(position) if isinstance(position, int) else position
-    out = rows.select("resource_id", F.lit(name).alias("field"), pos.cast("int").alias("position"),
+    field = F.lit(name) if isinstance(name, str) else name
+    out = rows.select("resource_id", field.alias("field"), pos.cast("int").alias("position"),
                       v.cast("string").alias("text"))
     out = out.filter(F.col("text").isNotNull())
     return out.select("resource_id", "field", "position", "text", F.lit(None).cast("string").alias("uri"),
@@ -127,14 +129,29 @@ def _sys_source(c, sel, o):
 
 
 def _sys_tags(c, sel, o):
-    return _listed(fx.tag_fields(c), "o:tag", "tags")
+    named = F.transform("tags", lambda tag: F.coalesce(tag, F.lit("")))  # a tag without a name keeps its place
+    return _listed(fx.tag_fields(c).select("resource_id", named.alias("tags")), "o:tag", "tags")
 
 
-def _sys_annotation_part(name):
+def is_part_field(name: str) -> bool:
+    """Whether a field reads the bodies or targets of annotations."""
+    return name.startswith(tuple(f"{role}/" for role in fx.ROLE_FIELDS.values()))
+
+
+def annotation_part_cells(catalog: Catalog, names: list[str]) -> DataFrame:
+    """Cells of all fields that read annotation parts, in one pass: a part's value has the part's place among them."""
+    parts = fx.annotation_parts(catalog).filter(F.col("field").isin(*names)).withColumnRenamed("annotation_id", "resource_id")
+    order = Window.partitionBy("resource_id", "field").orderBy("part_id")
+    placed = parts.select("resource_id", "field", "value", F.row_number().over(order).alias("place"))
+    return _system(placed, F.col("field"), "value", F.col("place"))
+
+
+def _sys_target_values(name, term):
+    """First values of the records an annotation targets, equal ones once."""
     def build(c, sel, o):
-        order = Window.partitionBy("resource_id").orderBy("part_id")
-        parts = fx.annotation_parts(c).filter(F.col("field") == name).withColumnRenamed("annotation_id", "resource_id")
-        return _system(parts.withColumn("ord", F.row_number().over(order)), name, "value", F.col("ord"))
+        targets = fx.annotation_targets(c, term).filter(F.col("title").isNotNull())
+        once = targets.groupBy(F.col("annotation_id").alias("resource_id"), "title").agg(F.min("ord").alias("ord"))
+        return _system(once, name, "title", F.col("ord"))
     return build
 
 
@@ -181,7 +198,8 @@ SYSTEM_FIELDS: dict[str, SystemBuilder] = {
     "o:media/url": _sys_media_list("o:media/url", "files"),
     "o:media/o:source": _sys_source,
     "o:resource/o:id": _sys_column(_targets, "o:resource/o:id", "target_id", "annotation_id", "ord"),
-    "o:resource/dcterms:title": _sys_column(_targets, "o:resource/dcterms:title", "title", "annotation_id", "ord"),
+    "o:resource/dcterms:title": _sys_target_values("o:resource/dcterms:title", "dcterms:title"),
+    "o:resource/dcterms:identifier": _sys_target_values("o:resource/dcterms:identifier", "dcterms:identifier"),
     "o:tag": _sys_tags,
     **{name: _sys_column(fx.media_file_fields, name, column, "media_id") for name, column in MEDIA_COLUMNS.items()},
     **{name: _sys_column(fx.asset_fields, name, column) for name, column in ASSET_COLUMNS.items()},
@@ -190,38 +208,47 @@ SYSTEM_FIELDS: dict[str, SystemBuilder] = {
 
 
 def system_field(name: str) -> SystemBuilder | None:
-    """How to read a field that is no property; None for a name that is not known."""
-    if name.startswith(tuple(f"{role}/" for role in fx.ROLE_FIELDS.values())):
-        return _sys_annotation_part(name)
+    """How to read a field that is neither a property nor read from annotation parts; None for an unknown name."""
     return SYSTEM_FIELDS.get(name)
 
 
 def property_cells(catalog: Catalog, terms: list[str], opts: RenderOptions = RenderOptions(),
-                   selection: DataFrame | None = None) -> DataFrame:
-    """Cells of property fields, rendered by ``opts``.
+                   selection: DataFrame | None = None, formats: dict[str, RenderOptions] | None = None) -> DataFrame:
+    """Cells of property fields, rendered by ``opts``, or by their own options in ``formats``.
 
-    Links are only joined to their targets when the link format needs the target (or when
-    private targets must render empty); the rest of the values never take part in that join.
+    Links are only joined to their targets when a link format needs the target, when private
+    targets must render empty, or with ``formats``; the rest of the values never take part in
+    that join, and one join serves the formats of all fields.  Joined links to missing records render empty.
     """
     v = fx.term_values(catalog, terms, selection)
     if opts.public_only:
         v = v.filter(F.col("is_public"))
     v = v.withColumn("field", F.col("term"))
     base = ["resource_id", "field", "position", "text", "uri", "linked_id", "datatype", "lang", "is_public"]
-    plain = render_plain(F.col("datatype"), F.col("text"), F.col("uri"), F.col("linked_id"),
-                         opts.uri_types, opts.uri_format)
-    if opts.link_format == "id" and not opts.public_only:
+    own: dict[RenderOptions, list[str]] = {}
+    for term, options in (formats or {}).items():
+        own.setdefault(options, []).append(term)
+
+    def by_field(render: Callable[[RenderOptions], Column]) -> Column:
+        """Each field's values rendered with its options."""
+        cases = [(F.col("field").isin(*names), render(options)) for options, names in own.items()]
+        return reduce(lambda rest, case: F.when(*case).otherwise(rest), cases, render(opts))
+
+    plain = by_field(lambda o: render_plain(F.col("datatype"), F.col("text"), F.col("uri"), F.col("linked_id"),
+                                            o.uri_types, o.uri_format))
+    if opts.link_format == "id" and not opts.public_only and not own:
         return v.select(*base, plain.alias("r"))
     links = v.filter(is_link(F.col("datatype"))).select(*base)
     others = v.filter(~is_link(F.col("datatype"))).select(*base, plain.alias("r"))
-    need_ident = opts.link_format in ("identifier", "identifier_id")
+    need_ident = any(o.link_format in ("identifier", "identifier_id") for o in (opts, *own))
     joined = join_targets(catalog, links, opts.identifier_term, opts.public_only, need_ident)
-    rendered = joined.select(*base, link_form(opts.link_format, F.col("linked_id"), opts.base_url).alias("r"))
-    return others.unionByName(rendered)
+    rendered = by_field(lambda o: link_form(o.link_format, F.col("linked_id"), o.base_url, o.link_url))
+    return others.unionByName(joined.select(*base, rendered.alias("r")))
 
 
 def field_cells(catalog: Catalog, selection: DataFrame, fields: list[str],
-                opts: RenderOptions = RenderOptions(), narrow: bool = False) -> DataFrame:
+                opts: RenderOptions = RenderOptions(), narrow: bool = False,
+                formats: dict[str, RenderOptions] | None = None) -> DataFrame:
     """Cells of every requested field (property or system).
 
     A term the catalog does not define gives no cells; any other unknown name is an error.  With
@@ -230,14 +257,18 @@ def field_cells(catalog: Catalog, selection: DataFrame, fields: list[str],
     """
     for name in fields:
         prefix, colon, _ = name.partition(":")
-        if name not in catalog.property_ids and not system_field(name) and (not colon or prefix in ("o", "oa")):
+        known = name in catalog.property_ids or is_part_field(name) or system_field(name)
+        if not known and (not colon or prefix in ("o", "oa")):
             raise ValueError(f"unknown field {name!r}")
     terms = [f for f in fields if f in catalog.property_ids]
     parts = []
     if terms:
-        parts.append(property_cells(catalog, terms, opts, selection if narrow else None))
+        parts.append(property_cells(catalog, terms, opts, selection if narrow else None, formats))
+    in_parts = [f for f in fields if is_part_field(f)]
+    if in_parts:
+        parts.append(annotation_part_cells(catalog, in_parts))
     for f in fields:
-        if f not in catalog.property_ids and (build := system_field(f)):
+        if f not in catalog.property_ids and not is_part_field(f) and (build := system_field(f)):
             parts.append(build(catalog, selection, opts))
     if not parts:
         return catalog.values.limit(0).select(

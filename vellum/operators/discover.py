@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.operators.fields import ROLE_FIELDS
 from vellum.sources.catalog import Catalog
 
 SIZE_STEPS = (500, 1000, 5000)
@@ -106,15 +107,31 @@ def properties_by_size(catalog: Catalog, selection: DataFrame, bounds: list[str]
     return _numbered(_with_terms(catalog, stats.filter(keep)))
 
 
-# Fields exported for items when no field list is given, before the size-bounded properties.
-DEFAULT_ITEM_FIELDS = ["o:id", "url", "o:resource_template", "o:resource_class", "o:owner", "o:is_public",
-                       "o:item_set/o:id", "o:item_set/dcterms:title", "o:media/o:id", "o:media/file"]
-# The same outside items: no type-specific extras.
-DEFAULT_FIELDS = ["o:id", "url", "o:resource_template", "o:resource_class", "o:owner", "o:is_public"]
+# Fields exported when no field list is given, before the size-bounded properties: those of all
+# record types, then those of one type.
+COMMON_FIELDS = ["o:id", "url", "o:resource_template", "o:resource_class", "o:owner", "o:is_public"]
+TYPE_FIELDS = {
+    "item_sets": ["o:is_open"],
+    "items": ["o:item_set/o:id", "o:item_set/dcterms:title", "o:media/o:id", "o:media/file"],
+    "media": ["o:item/o:id", "o:item/dcterms:identifier", "o:item/dcterms:title"],
+    "annotations": ["o:resource/o:id", "o:resource/dcterms:identifier", "o:resource/dcterms:title"],
+}
 # Fields left out for public sites.
 PRIVATE_FIELDS = ("o:owner", "o:is_public")
 
 
+def part_fields(catalog: Catalog) -> list[str]:
+    """``oa:hasBody/TERM``, then ``oa:hasTarget/TERM`` for the terms that annotations' bodies and targets use.
+
+    Parts are found through the annotations they belong to, and terms through the parts' values.
+    """
+    parts = catalog.memberships.filter(F.col("kind") == "annotation_part").select("resource_id", F.col("label").alias("role"))
+    used = (catalog.values.select("resource_id", "property_id").join(parts.distinct(), "resource_id")
+            .select("role", "property_id").distinct())
+    rows = _with_terms(catalog, used).orderBy("vocabulary_id", "property_id").collect()
+    return [f"{field}/{row.term}" for role, field in ROLE_FIELDS.items() for row in rows if row.role == role]
+
+
 def resolve_fields(catalog: Catalog, selection: DataFrame, request: list[str] | None = None,
                    exclude: list[str] | None = None, resource_type: str = "items",
                    public_site: bool = False, public_only: bool = False) -> list[str]:
@@ -122,14 +139,17 @@ def resolve_fields(catalog: Catalog, selection: DataFrame, request: list[str] |
 
     Entries expand in place: a name to itself, ``properties`` to :func:`used_properties`,
     a size bound to :func:`properties_by_size`.  A field keeps its first place; excluded names
-    are removed.  An empty request gives the defaults for the type, then ``properties_max_5000``.
+    are removed.  An empty request gives the defaults for the type, then ``properties_max_5000``, and
+    for annotations the fields of their parts.
     """
     request = list(request or [])
     if not request:
-        base = DEFAULT_ITEM_FIELDS if resource_type == "items" else DEFAULT_FIELDS
+        base = COMMON_FIELDS + TYPE_FIELDS.get(resource_type, [])
         if public_site:
             base = [f for f in base if f not in PRIVATE_FIELDS]
         request = [*base, "properties_max_5000"]
+        if resource_type == "annotations":
+            request += part_fields(catalog)
     fields: list[str] = []
     for entry in request:
         if entry == "properties":

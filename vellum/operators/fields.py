@@ -245,8 +245,11 @@ def cover_image_fields(catalog: Catalog, files_base: str = "") -> DataFrame:
     return asset_rows.unionByName(media_rows)
 
 
-def annotation_targets(catalog: Catalog) -> DataFrame:
-    """Distinct records each annotation targets, with their first title: ``(annotation_id, ord, target_id, title)``."""
+def annotation_targets(catalog: Catalog, term: str = "dcterms:title") -> DataFrame:
+    """Distinct records each annotation targets, with their first title: ``(annotation_id, ord, target_id, title)``.
+
+    With another ``term``, its first value stands in the column ``title``.
+    """
     mem = catalog.memberships
     parts = (mem.filter((F.col("kind") == "annotation_part") & (F.col("label") == "target"))
              .select(F.col("group_id").alias("annotation_id"), F.col("resource_id").alias("part_id")).distinct())
@@ -254,7 +257,7 @@ def annotation_targets(catalog: Catalog) -> DataFrame:
                .select(F.col("group_id").alias("part_id"), F.col("resource_id").alias("target_id"), "position").distinct())
     j = parts.join(sources, "part_id")
     per = j.groupBy("annotation_id", "target_id").agg(F.min(F.struct("part_id", "position", "target_id")).alias("seen"))
-    titles = first_value(catalog, per.select("target_id"), "dcterms:title", id_col="target_id")
+    titles = first_value(catalog, per.select("target_id"), term, id_col="target_id")
     w = Window.partitionBy("annotation_id").orderBy("seen")
     return (per.join(titles, "target_id", "left")
             .select("annotation_id", F.row_number().over(w).cast("int").alias("ord"), "target_id",

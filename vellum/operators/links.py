@@ -54,11 +54,14 @@ def link_targets(catalog: Catalog, linked_ids: DataFrame, identifier_term: str =
     return targets.withColumn("_found", F.lit(True))
 
 
-def link_form(form: str, linked_id: Column, base_url: str) -> Column:
-    """Render a joined link row in one of :data:`LINK_FORMS` (expects ``title``, ``identifier``, ``_found``)."""
+def link_form(form: str, linked_id: Column, base_url: str, link_url: str | None = None) -> Column:
+    """Render a joined link row in one of :data:`LINK_FORMS` (expects ``title``, ``identifier``, ``_found``).
+
+    The form ``page`` is like ``url_title``, but leaves out an empty title with its space.
+    """
     lid = linked_id.cast("string")
     ident = F.coalesce(F.col("identifier"), F.lit(""))
-    url = F.concat(F.lit(base_url), F.lit("/admin/item/"), lid)
+    url = F.concat(F.lit(link_url or f"{base_url}/admin/item/"), lid)
     if form == "id":
         out = lid
     elif form == "identifier":
@@ -71,6 +74,8 @@ def link_form(form: str, linked_id: Column, base_url: str) -> Column:
         out = url
     elif form == "url_title":
         out = F.concat(url, F.when(F.col("title").isNotNull(), F.concat(F.lit(" "), F.col("title"))).otherwise(F.lit("")))
+    elif form == "page":
+        out = F.concat(url, F.when(F.col("title") != "", F.concat(F.lit(" "), F.col("title"))).otherwise(F.lit("")))
     else:
         raise ValueError(f"unknown link form {form!r}")
     return F.when(F.col("_found"), out).otherwise(F.lit(""))

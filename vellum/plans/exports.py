@@ -39,6 +39,8 @@ class ExportSpec:
     * ``layout``: ``joined``, ``first`` or ``spread``; ``facets`` splits property columns by
       any of ``lang``, ``datatype``, ``private``.
     * ``headers``: ``{field: header}`` for display (labels, custom names).
+    * ``formats``: ``{field: RenderOptions}``: link and URI formats of single property fields; others
+      use ``render``.
     * ``narrow``: the selection has few of the catalog's records; values are then reduced to it
       before links are looked up and values are laid out.
     """
@@ -55,6 +57,7 @@ class ExportSpec:
     guard: bool = True
     column_cap: int | None = None
     narrow: bool = False
+    formats: dict[str, RenderOptions] = field(default_factory=dict)
 
 
 def facet_suffix(lang: str, datatype: str, private: bool, facets: tuple[str, ...]) -> str:
@@ -120,7 +123,7 @@ def build_layout(catalog: Catalog, selection: DataFrame, spec: ExportSpec) -> La
     """Run a spec over a selection."""
     groups = plan_groups(catalog, selection, spec)
     needed = list(dict.fromkeys(s for g in groups for s in g.sources))
-    cells = field_cells(catalog, selection, needed, spec.render, spec.narrow)
+    cells = field_cells(catalog, selection, needed, spec.render, spec.narrow, spec.formats)
 
     def clean(df, recipes):
         return clean_cells(catalog, df, recipes, value="r", recipe_col="ri")

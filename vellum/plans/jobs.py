@@ -10,6 +10,7 @@ read at a glance what every scheduled export does.  Writing is left to :mod:`vel
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -729,6 +730,46 @@ def public_export(spark: SparkSession, root: str) -> DataFrame:
     return csv_layout(c, sel, SEPARATOR, render=render, bound=None, narrow=True).long()
 
 
+# The recipe that a library portal saved for its monthly spreadsheet.
+PORTAL_URL = "https://catalog.example.org"
+PORTAL_RECIPE = ExportSpec(
+    fields=["dcterms:identifier", "o:id", "dcterms:creator", "dcterms:publisher", "dcterms:date", "dcterms:type",
+            "o:cover/square", "o:media/o:source", "o:tag", "dcterms:subject"],
+    merge={"Identifier": ["dcterms:identifier", "o:id"]},
+    headers={"dcterms:creator": "Creator", "dcterms:publisher": "Publisher", "dcterms:date": "Date", "dcterms:type": "Kind",
+             "o:cover/square": "Cover", "o:media/o:source": "Sources", "o:tag": "Tags"},
+    recipes={"dcterms:date": YEAR},
+    render=RenderOptions(base_url=PORTAL_URL),
+    formats={"dcterms:creator": RenderOptions(link_format="title"),
+             "dcterms:publisher": RenderOptions(link_format="page", link_url=f"{PORTAL_URL}/s/my-site/item/"),
+             "dcterms:type": RenderOptions(uri_format="label_uri")},
+)
+
+
+def export_saved_recipe(spark: SparkSession, root: str) -> DataFrame:
+    """Items by the portal's saved recipe: merged and labelled columns with formats of their own."""
+    c = _catalog(spark, root)
+    return build_layout(c, _items(c), PORTAL_RECIPE).long()
+
+
+def type_layouts(c: Catalog, resource_types: tuple[str, ...] = tuple(discover.TYPE_FIELDS)) -> dict[str, Layout]:
+    """A layout for each record type, with the default columns of that type."""
+    layouts = {}
+    for resource_type in resource_types:
+        selection = select.records_of_type(c, resource_type)
+        columns = discover.resolve_fields(c, selection, resource_type=resource_type)
+        spec = ExportSpec(fields=columns, render=RenderOptions(base_url=PORTAL_URL), narrow=resource_type != "items")
+        layouts[resource_type] = build_layout(c, selection, spec)
+    return layouts
+
+
+def export_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Item sets, items, media and annotations, each with the default columns of its type."""
+    tables = [layout.long().select(F.lit(resource_type).alias("resource_type"), "resource_id", "column_index", "header", "cell")
+              for resource_type, layout in type_layouts(_catalog(spark, root)).items()]
+    return reduce(DataFrame.unionByName, tables)
+
+
 # ---------------------------------------------------------------- layouts
 
 
