@@ -98,6 +98,7 @@ def remove_diacritics(s: pd.Series) -> pd.Series:
     return s.map(_strip_marks, na_action="ignore")
 
 
-def fold_key(c: Column | str) -> Column:
-    """Case- and accent-insensitive matching key: lower case without diacritics."""
-    return F.lower(remove_diacritics(F.lower(col_(c))))
+@F.pandas_udf(T.StringType())
+def fold_key(s: pd.Series) -> pd.Series:
+    """Case- and accent-insensitive matching key: folded case (``ß`` matches ``SS``) without diacritics."""
+    return s.map(lambda text: _strip_marks(text.casefold()).casefold(), na_action="ignore")

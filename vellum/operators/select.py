@@ -17,6 +17,10 @@ from vellum.operators.numbering import id_bucket, number_rows
 from vellum.sources.catalog import Catalog
 
 
+# Pages are looked up in ranges of 2**14 ids.
+PAGE_SPAN_BITS = 14
+
+
 def records_of_type(catalog: Catalog, resource_type: str = "items") -> DataFrame:
     """All records of one type: ``(resource_id, resource_type)``."""
     return (catalog.resources.filter(F.col("resource_type") == resource_type)
@@ -120,21 +124,24 @@ def paginate(catalog: Catalog, resource_type: str = "items", page: int | None =
     """One page of records ordered by id: ``(rank, resource_id)``.
 
     The page holds ranks ``(page - 1) * per_page + 1`` to ``page * per_page``; a page replaces
-    any limit, and a limit without a page returns ranks ``1..limit``.  Only the page's rows
-    are kept per task (top-k), never the whole table.
+    any limit, and a limit without a page returns ranks ``1..limit``.  Ids are counted in ranges
+    first; only the ranges that hold the page are read again and ranked, so a late page costs
+    no more than the first.
     """
-    ids = records_of_type(catalog, resource_type).select("resource_id").orderBy("resource_id")
-    if page is not None:
-        if page < 1:
-            raise ValueError("page starts at 1")
-        offset, size = (page - 1) * per_page, per_page
-        rows = ids.offset(offset).limit(size) if offset else ids.limit(size)
-    elif limit is not None:
-        offset, rows = 0, ids.limit(limit)
-    else:
+    ids = records_of_type(catalog, resource_type).select("resource_id")
+    if page is None and limit is None:
         return number_rows(ids, [F.col("resource_id")], [id_bucket("resource_id")], "rank").select("rank", "resource_id")
-    w = Window.orderBy("resource_id")
-    return rows.select((F.lit(offset) + F.row_number().over(w)).cast("bigint").alias("rank"), "resource_id")
+    if page is not None and page < 1:
+        raise ValueError("page starts at 1")
+    last = page * per_page if page is not None else limit
+    first = last - per_page + 1 if page is not None else 1
+    span = F.shiftright("resource_id", PAGE_SPAN_BITS).alias("span")
+    counts = ids.groupBy(span).agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    holding = counts.select("span", "n", before.alias("before")).filter((F.col("before") < last) & (F.col("before") + F.col("n") >= first))
+    within = F.row_number().over(Window.partitionBy("span").orderBy("resource_id"))
+    ranked = ids.select("resource_id", span).join(holding, "span").select((F.col("before") + within).alias("rank"), "resource_id")
+    return ranked.filter(F.col("rank").between(first, last))
 
 
 def union_types(catalog: Catalog, resource_types: list[str]) -> DataFrame:

@@ -18,11 +18,11 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import changes, select
-from vellum.operators.reshape import DEFAULT_SEPARATOR
+from vellum.operators.reshape import DEFAULT_SEPARATOR, Layout
 from vellum.plans.exports import ExportSpec, build_layout, used_property_fields
 from vellum.session import checkpoint_dir
 from vellum.sinks import files
@@ -67,6 +67,19 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def compute_layout(layout: Layout) -> tuple[int, int]:
+    """Compute a layout's records once, into the checkpoint folder; returns how many there are and how many are rejected.
+
+    Both are counted while the records are written, not by passes of their own.
+    """
+    checkpoint_dir(layout.records.sparkSession)
+    seen = Observation()
+    counted = layout.records.observe(seen, F.count(F.lit(1)).alias("total"), F.count("reject_k").alias("rejected"))
+    layout.records = counted.checkpoint(eager=True)
+    counts = seen.get
+    return counts.get("total") or 0, counts.get("rejected") or 0
+
+
 def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: int, owner_id: int, run_log: str,
                    resource_types: tuple[str, ...] = ("items",), delimiter: str = ",",
                    separator: str = DEFAULT_SEPARATOR, incremental: bool = False, layout: str = "joined",
@@ -109,7 +122,7 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
             fields.append("operation")
         narrow = settings.narrow or since is not None or where is not None
         laid = build_layout(catalog, sel, replace(settings, fields=fields, narrow=narrow))
-        laid.records = laid.records.checkpoint(eager=True)
+        n_sel, n_rej = compute_layout(laid)
         rows = laid.accepted().select("resource_id", "cells", F.lit(False).alias("is_tombstone"))
         n_stones = 0
         if incremental:
@@ -120,8 +133,6 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
             with_stones = changes.tombstone_records(laid, deleted).checkpoint(eager=True)
             rows = with_stones
             n_stones = with_stones.filter(F.col("is_tombstone")).count()
-        n_sel = laid.records.count()
-        n_rej = laid.records.filter(F.col("reject_k").isNotNull()).count()
         if n_sel + n_stones > 0:
             ordered = rows.orderBy("is_tombstone", "resource_id")
             wide = ordered.select(*[F.get("cells", i).alias(f"c{i + 1}") for i in range(len(laid.headers))])
@@ -143,6 +154,38 @@ def export_csv_run(spark: SparkSession, root: str, out_dir: str, exporter_id: in
 # rerun rewrites the same output) and returns a small DataFrame describing what it wrote.
 
 
+def write_saved_recipe(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The portal's saved recipe as CSV in ``out_dir/csv`` and as TSV in ``out_dir/tsv``, from one computation.
+
+    Rejected items go to ``out_dir/rejected`` with their first offending column.  Returns the
+    statistics ``(total, succeeded, skipped)``.
+    """
+    from vellum.plans import jobs
+
+    catalog = Catalog(spark, root)
+    layout = build_layout(catalog, select.records_of_type(catalog, "items"), jobs.PORTAL_RECIPE)
+    total, rejected = compute_layout(layout)
+    files.write_layout_csv(layout, f"{out_dir}/csv", quarantine=f"{out_dir}/rejected")
+    files.write_layout_csv(layout, f"{out_dir}/tsv", sep="\t")
+    return spark.createDataFrame([(total, total - rejected, rejected)], "total bigint, succeeded bigint, skipped bigint")
+
+
+def write_by_type(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """One CSV table for each record type in ``out_dir/<type>``, with the default columns of that type.
+
+    Rejected records go to ``out_dir/<type>.rejected`` with their first offending field.  Returns
+    the statistics ``(resource_type, total, succeeded, skipped)``.
+    """
+    from vellum.plans import jobs
+
+    stats = []
+    for resource_type, layout in jobs.type_layouts(Catalog(spark, root)).items():
+        total, rejected = compute_layout(layout)
+        files.write_layout_csv(layout, f"{out_dir}/{resource_type}", quarantine=f"{out_dir}/{resource_type}.rejected")
+        stats.append((resource_type, total, total - rejected, rejected))
+    return spark.createDataFrame(stats, "resource_type string, total bigint, succeeded bigint, skipped bigint")
+
+
 def write_json_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Items as JSON Lines: ``o:id`` a number, every other field an array of non-empty strings."""
     from vellum.plans import jobs
