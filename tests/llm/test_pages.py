@@ -54,3 +54,15 @@ def test_template_decides_inside_and_without_articles(spark):
                                    for tag in ("article", "div") for i in range(12)], "page_id long, url string, html string")
     for row in html_text.extract_text(pages, url_filter.url_host(F.col("url"))).collect():
         assert row.text == f"Title {row.page_id}\nLong text number {row.page_id}"
+
+
+def test_repeated_and_mirrored_pages_keep_their_lists(spark):
+    page = lambda i: (f"<body><nav>Home</nav><article><p>Story {i} begins here and goes on.</p><ul><li>point {i} of it</li>"
+                      f"<li>last {i}</li></ul></article><footer>Imprint</footer></body>")
+    rows = [(copy, f"https://site.example/{mirror}/{i}", page(i)) for i in range(12) for mirror in "ab" for copy in range(2)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = html_text.extract_text(table, F.lit("site.example")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        i = row.url.rsplit("/", 1)[1]
+        assert row.text == f"Story {i} begins here and goes on.\npoint {i} of it\nlast {i}"

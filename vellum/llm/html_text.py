@@ -223,12 +223,14 @@ def site_main_slot(templates: pd.Series) -> pd.Series:
 
 def site_templates(pages: DataFrame, host: Column) -> DataFrame:
     """For each host with a template, ``host``, its ``main`` slot and its ``recurring`` slots."""
-    read = pages.select(host.alias("host"), F.xxhash64("url", "html").alias("page"), page_slots("html").alias("slots"))
+    # Repeated and mirrored pages count once: an article that occurs twice is no part of the template.
+    page = F.xxhash64("html").alias("page")
+    read = pages.select(host.alias("host"), page, page_slots("html").alias("slots")).dropDuplicates(["host", "page"])
     slots = read.select("host", "page", F.explode("slots").alias("s")).select("host", "page", "s.*")
     texts = written(slots.groupBy("host", "slot", "content").agg(
         F.count("*").alias("n_with"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
         F.sum("size").alias("size"), F.sum("own").alias("own")))
-    sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
+    sizes = pages.select(host.alias("host"), page).distinct().groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
     vectors = texts.groupBy("host", "slot").agg(
         F.sum("n_with").alias("n_with"), F.bit_xor("vector").alias("vector"), F.sum("size").alias("size"), F.sum("own").alias("own"),
         (F.count("*") <= RECURRING_TEXTS * F.sum("n_with")).alias("recurs"))
