@@ -48,3 +48,17 @@ def test_counts_equal_the_tokenizer(spark):
     rows = spark.createDataFrame([(text,) for text in TEXTS], "text string")
     for row in rows.select("text", token_counts.count_tokens(F.col("text"), VOCABULARY).alias("n")).collect():
         assert row.n == len(tokenizer.encode(row.text or "", add_special_tokens=False).ids)
+
+
+def test_every_character_splits_as_in_the_tokenizer():
+    split = Tokenizer.from_file(VOCABULARY).pre_tokenizer.pre_tokenize_str
+    for start in [*range(0, 0xD800, 256), *range(0xE000, 0x33500, 256), *range(0xE0000, 0xE0200, 256)]:
+        text = "".join(f"{chr(code)}'s 1{chr(code)}" for code in range(start, start + 256))
+        assert token_counts.pieces(text) == [text[first:last] for _, (first, last) in split(text)]
+
+
+def test_counts_beside_letters_the_tokenizer_does_not_know():
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    counts, whole = token_counts.load_counter(VOCABULARY)
+    for text in ["\u0558's", "a\u0558b 1\u0558's, then plain words", "\U00031350's"]:
+        assert token_counts.count_text(text, counts, whole) == len(tokenizer.encode(text, add_special_tokens=False).ids)

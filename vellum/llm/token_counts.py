@@ -17,16 +17,39 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 
+#: Splits texts by the tokenizer library's own tables of letters, at a quarter of the pattern's speed.
+LIBRARY = ByteLevel(add_prefix_space=False)
+
 #: Counts of short pieces are remembered, up to so many at a time.
 REMEMBERED_PIECES = 1_000_000
 REMEMBERED_LENGTH = 40
 
 
+def library_pieces(text: str) -> list[str]:
+    return [text[start:end] for _, (start, end) in LIBRARY.pre_tokenize_str(text)]
+
+
+@lru_cache(maxsize=2**16)
+def known_alike(char: str) -> bool:
+    """Whether the pattern and the library take a character for the same: letter, number, space or other.
+
+    They follow different versions of Unicode, so one may know letters that the other does not.
+    """
+    probe = f"a{char}1{char}'s"
+    return PIECES.findall(probe) == library_pieces(probe)
+
+
+def pieces(text: str) -> list[str]:
+    """The pieces of a text within which bytes are merged."""
+    return PIECES.findall(text) if text.isascii() or all(map(known_alike, set(text))) else library_pieces(text)
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte, to that byte.
 
@@ -116,7 +139,7 @@ def load_counter(vocabulary_file: str) -> tuple[PieceCounts, regex.Pattern | Non
 def count_text(text: str, counts: PieceCounts, whole: regex.Pattern | None) -> int:
     """Tokens of one text; each string the vocabulary adds as a whole token counts as one."""
     parts = whole.split(text) if whole else [text]
-    return len(parts) - 1 + sum(sum(map(counts.__getitem__, PIECES.findall(part))) for part in parts)
+    return len(parts) - 1 + sum(sum(map(counts.__getitem__, pieces(part))) for part in parts)
 
 
 def count_tokens(text: Column, vocabulary_file: str) -> Column:
