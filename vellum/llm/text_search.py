@@ -7,6 +7,8 @@ are only scored when these could lift one of them into the best results so far.
 
 A query is a document, and all its distinct words are searched.  Queries go to the shards in
 blocks, so one task holds a bounded number of documents and of queries, whatever their totals.
+As every query goes to every shard, its words travel as short numbers; what these stand for is
+sent once for a whole block.
 
 Defined results: missing and empty texts match nothing, and a query without words that the
 collection knows has no results.  Rows that share an id are ranked one by one.  Equal scores are
@@ -30,11 +32,13 @@ from vellum.llm.tables import mark_possible, written
 #: Saturation of repeated words and weight of a document's length.
 K1, B = 1.2, 0.75
 #: Documents of a shard, and queries that are searched in it at a time.
-SHARD_DOCUMENTS = 10_000
+SHARD_DOCUMENTS = 20_000
 BLOCK_QUERIES = 20_000
 BLOCK = 64
 #: Documents whose words are looked up at a time.
 INDEXED = 500
+#: Groups in which a block's terms are numbered, and terms of a row that tells what numbers stand for.
+NUMBERED, LISTED = 256, 65_536
 
 WORD = re.compile(r"\w+")
 TERMS_TYPE = StructType().add("term", ArrayType(LongType())).add("times", ArrayType(IntegerType()))
@@ -124,15 +128,22 @@ def count_terms(documents: DataFrame) -> DataFrame:
     return counted.withColumn("length", F.aggregate("terms.times", F.lit(0), lambda total, times: total + times))
 
 
-def asked_terms(queries: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each query's distinct terms that the collection has, as ``query_id`` and ``asked``.
+def asked_terms(queries: DataFrame, counted: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """What each block of queries asks for: its vocabulary and its queries.
 
-    ``asked`` is an array of (term, n_documents), the latter counted over the collection.
+    The vocabulary has ``block``, ``term``, ``number`` and ``n_documents``, counted over the
+    collection; numbers are dense within a block.  The queries have ``block``, ``query_id`` and
+    ``numbers``, those of their distinct terms that the collection has.
     """
-    asked = written(count_terms(queries).select(F.col("doc_id").alias("query_id"), F.explode("terms.term").alias("term")).distinct())
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    asked = written(count_terms(queries).select(block, F.col("doc_id").alias("query_id"), F.explode("terms.term").alias("term")).distinct())
     held = mark_possible(counted.select(F.explode("terms.term").alias("term")), "term", asked.select("term"))
     frequencies = held.where("__possible").groupBy("term").agg(F.count("*").cast("int").alias("n_documents"))
-    return asked.join(frequencies, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", "n_documents")).alias("asked"))
+    group = F.pmod("term", F.lit(NUMBERED))
+    number = (F.row_number().over(Window.partitionBy("block", group).orderBy("term")) - 1) * NUMBERED + group
+    vocabulary = written(asked.select("block", "term").distinct().join(frequencies, "term").withColumn("number", number.cast("int")))
+    numbered = asked.join(vocabulary, ["block", "term"]).groupBy("block", "query_id").agg(F.collect_list("number").alias("numbers"))
+    return vocabulary, written(numbered)
 
 
 def index_shard(documents: pd.DataFrame, terms: np.ndarray, rarity: np.ndarray, mean_length: float) -> Postings:
@@ -163,25 +174,31 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     counted = written(count_terms(documents))
     total, n_words = counted.agg(F.count("*"), F.sum("length")).first()
     mean_length = (n_words or 1) / max(total, 1)
-    wanted = written(asked_terms(queries, counted))
+    shards = max(1, -(-total // SHARD_DOCUMENTS))
+    blocks = max(1, -(-queries.where("doc_id IS NOT NULL").count() // BLOCK_QUERIES))
+    vocabulary, wanted = asked_terms(queries, counted, blocks)
 
-    shards, blocks = max(1, -(-total // SHARD_DOCUMENTS)), max(1, -(-wanted.count() // BLOCK_QUERIES))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     held = counted.select(F.pmod("row", F.lit(shards)).cast("int").alias("shard"), each(blocks).alias("block"),
                           "doc_id", "row", "length", "terms.*")
-    sent = wanted.select(each(shards).alias("shard"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"),
-                         "query_id", F.col("asked.term").alias("term"), F.col("asked.n_documents").alias("n_documents"))
+    listed = vocabulary.groupBy("block", F.floor(F.col("number") / LISTED)).agg(F.collect_list(F.struct("number", "term", "n_documents")).alias("words"))
+    meanings = listed.select("block", F.lit(0).cast("long").alias("query_id"), F.col("words.number").alias("numbers"), "words.term", "words.n_documents")
+    sent = wanted.unionByName(meanings, allowMissingColumns=True).select(each(shards).alias("shard"), "*")
 
     def best_of_shard(documents: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(documents) and len(asked):
             documents = documents.sort_values(["doc_id", "row"], ignore_index=True)
-            terms, first = np.unique(np.concatenate(asked["term"].to_list()), return_index=True)
-            holders = np.concatenate(asked["n_documents"].to_list())[first]
-            postings = index_shard(documents, terms, np.log(1 + (total - holders + 0.5) / (holders + 0.5)), mean_length)
+            meaning = asked["term"].notna()
+            numbers, terms, holders = (np.concatenate(asked.loc[meaning, name].to_list()) for name in ("numbers", "term", "n_documents"))
+            order = np.argsort(terms)
+            place = np.zeros(numbers.max() + 1, np.int32)
+            place[numbers[order]] = np.arange(len(order))
+            rarity = np.log(1 + (total - holders[order] + 0.5) / (holders[order] + 0.5))
+            postings = index_shard(documents, terms[order], rarity, mean_length)
             ids = documents["doc_id"].tolist()
-            for query, words in zip(asked["query_id"].tolist(), asked["term"]):
-                found += [(query, ids[place], score) for score, place in search_shard(postings, np.sort(np.searchsorted(terms, words)), k)]
+            for query, words in zip(asked.loc[~meaning, "query_id"].tolist(), asked.loc[~meaning, "numbers"]):
+                found += [(query, ids[row], score) for score, row in search_shard(postings, np.sort(place[words]), k)]
         return pd.DataFrame(found, columns=["query_id", "doc_id", "score"])
 
     best = (held.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block"))
