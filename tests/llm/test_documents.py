@@ -1,9 +1,12 @@
 """Operators on documents against brute-force versions. All texts are made up for the tests."""
 
+import itertools
 import math
 import random
 from collections import Counter
 
+import numpy as np
+
 from vellum.llm import decontamination, near_duplicates, personal_data, secret_scan, text_search, toxicity
 from vellum.llm.components import connected_components
 
@@ -60,10 +63,30 @@ def test_leaks_are_found_when_reordered(spark):
     rng = random.Random(1)
     item, filler = sentence(rng, 40), [f"f{i}" for i in range(300)]
     rows = [(1, " ".join(filler[:50] + item + filler[50:])), (2, " ".join(item[20:] + filler[:9] + item[:20])),
-            (3, " ".join(filler)), (4, " ".join(filler + item[:9])), (5, None), (6, ""), (1, " ".join(item)), (None, "a b c d e f")]
+            (3, " ".join(filler)), (4, " ".join(filler + item[:9])), (5, None), (6, ""), (1, " ".join(item)), (None, "a b c d e f"),
+            (None, " ".join(filler[:9] + item))]
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "four words are few"), (9, None)], "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.coverage for row in decontamination.find_leaks(table(spark, rows), benchmark).collect()}
-    assert found == {(1, 7): 1.0, (2, 7): 1.0}
+    assert found == {(1, 7): 1.0, (2, 7): 1.0, (None, 7): 1.0}
+
+
+def test_common_runs_equal_comparing_all_places():
+    rng = random.Random(4)
+    for letters in [1, 2, 3, 30] * 40:
+        item, text = ([rng.randrange(letters) for _ in range(rng.randrange(40))] for _ in range(2))
+        found = decontamination.common_runs(np.array(item, np.uint64), np.array(text, np.uint64))
+        expected = []
+        for i, t in itertools.product(range(len(item)), range(len(text))):
+            if item[i] == text[t] and not (i and t and item[i - 1] == text[t - 1]):
+                same = itertools.takewhile(lambda pair: pair[0] == pair[1], zip(item[i:], text[t:]))
+                expected.append((len(list(same)) + decontamination.SHORTEST_RUN - 1, i, t))
+        assert sorted(found) == sorted(expected)
+
+
+def test_coverage_of_one_word_repeated():
+    item, text = (decontamination.windows("again " * words) for words in (2_000, 100_000))
+    assert len(decontamination.common_runs(item, text)) == len(item) + len(text) - 1
+    assert decontamination.coverage(item, text) == 1
 
 
 def test_toxicity_on_held_out_rows(spark):

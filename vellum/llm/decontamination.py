@@ -8,6 +8,7 @@ so a reshuffled item is caught as well.
 
 Defined results: missing and empty texts match nothing, and items of fewer than five words are
 never reported, as chance would match them.  Repeated rows give repeated pairs only once.
+Documents without an id are compared like others; what they hold is reported without an id.
 """
 
 from __future__ import annotations
@@ -47,22 +48,39 @@ def windows(text: str | None) -> np.ndarray:
     return rolled
 
 
+def run_edges(item: np.ndarray, text: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where common runs start (``step`` -1) or end (1), as places in the item and in the text.
+
+    Both are given as numbers of their windows.  An edge is a pair of equal windows whose
+    neighbours differ.  Item windows are sorted by themselves and their neighbours, so those with
+    the same neighbour lie side by side and are passed over; runs are never listed window by window.
+    """
+    beside = lambda codes, edge: np.append(codes[1:], edge) if step > 0 else np.append(edge, codes[:-1])
+    width = item.max() + 4  # neighbours are -1 for other windows of the text, -2 and -3 beyond the edges
+    item_keys = item * width + beside(item, -2) + 3
+    order = np.argsort(item_keys, kind="stable")
+    item_keys = item_keys[order]
+    places = np.flatnonzero(text >= 0)
+    keys = text[places] * width
+    same = keys + beside(text, -3)[places] + 3
+    bounds = [np.searchsorted(item_keys, *bound) for bound in ((keys,), (same,), (same, "right"), (keys + width,))]
+    first, counts = np.concatenate(bounds[::2]), np.concatenate([bounds[1] - bounds[0], bounds[3] - bounds[2]])
+    rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    in_item, in_text = order[rows], np.repeat(np.concatenate([places, places]), counts)
+    along = np.lexsort((in_item, in_text - in_item))
+    return in_item[along], in_text[along]
+
+
 def common_runs(item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
     """All maximal common runs as (length in words, start in the item, start in the text)."""
-    order = np.argsort(item, kind="stable")
-    low, high = (np.searchsorted(item[order], text, side) for side in ("left", "right"))
-    counts = high - low
-    in_text = np.repeat(np.arange(len(text)), counts)
-    if not len(in_text):
+    known, item_codes = np.unique(item, return_inverse=True)
+    if not len(known):
         return []
-    offsets = np.arange(len(in_text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    in_item = order[np.repeat(low, counts) + offsets]
-    along = np.lexsort((in_item, in_text - in_item))
-    in_item, in_text = in_item[along], in_text[along]
-    goes_on = (np.diff(in_item) == 1) & (np.diff(in_text) == 1)
-    starts = np.flatnonzero(np.concatenate([[True], ~goes_on]))
-    lengths = np.diff(np.append(starts, len(in_item))) + SHORTEST_RUN - 1
-    return list(zip(lengths.tolist(), in_item[starts].tolist(), in_text[starts].tolist()))
+    nearest = np.minimum(np.searchsorted(known, text), len(known) - 1)
+    text_codes = np.where(known[nearest] == text, nearest, -1)
+    # Sorted along diagonals, the runs' starts and ends are in the same order.
+    (starts, in_text), (ends, _) = (run_edges(item_codes, text_codes, step) for step in (-1, 1))
+    return list(zip((ends - starts + SHORTEST_RUN).tolist(), starts.tolist(), in_text.tolist()))
 
 
 def coverage(item: np.ndarray, text: np.ndarray) -> float:
@@ -71,7 +89,7 @@ def coverage(item: np.ndarray, text: np.ndarray) -> float:
     text_marked = np.zeros(len(text) + SHORTEST_RUN - 1, bool)
     waiting = [(-length, i, t) for length, i, t in common_runs(item, text)]
     heapq.heapify(waiting)
-    while waiting:
+    while waiting and not item_marked.all():
         length, i, t = heapq.heappop(waiting)
         length = -length
         taken = np.flatnonzero(item_marked[i:i + length] | text_marked[t:t + length])
@@ -103,12 +121,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
     filter of the benchmark's windows holds back all others before the join, so the documents'
     windows are never shuffled as a whole.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     items = benchmark.select("item_id", F.col("text").alias("item_text"))
     seeds = written(items.select("item_id", F.explode(distinct_windows("item_text")).alias("seed")).distinct())
-    shared = mark_possible(documents.select("doc_id", F.explode(distinct_windows("text")).alias("seed")), "seed", seeds)
-    pairs = written(shared.where("__possible").join(seeds, "seed").select("doc_id", "item_id").distinct())
-    texts = rows_among(documents, "doc_id", pairs.select("doc_id"))
-    compared = pairs.join(items, "item_id").join(texts, "doc_id").select(
+    shared = mark_possible(documents.select("row", F.explode(distinct_windows("text")).alias("seed")), "seed", seeds)
+    pairs = written(shared.where("__possible").join(seeds, "seed").select("row", "item_id").distinct())
+    texts = rows_among(documents, "row", pairs.select("row"))
+    compared = pairs.join(items, "item_id").join(texts, "row").select(
         "doc_id", "item_id", tiled_share("item_text", "text").alias("coverage"))
     return compared.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage")).where(F.col("coverage") >= least_coverage)
