@@ -35,6 +35,8 @@ K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 20_000
 BLOCK_QUERIES = 20_000
 BLOCK = 64
+#: Terms in more than this share of all documents are kept as a row of scores for a whole shard.
+FREQUENT = 1 / 8
 #: Documents whose words are looked up at a time.
 INDEXED = 500
 #: Groups in which a block's terms are numbered, and terms of a row that tells what numbers stand for.
@@ -58,64 +60,75 @@ class Postings:
     """All terms' documents in a shard, by term and place, with their scores and each block's highest.
 
     A block is a fixed range of :data:`BLOCK` places in the shard, the same for all terms.  An
-    entry stands for a term's postings in one block.  Terms are numbers from 0 to ``n_terms``.
+    entry stands for a term's postings in one block.  Terms are numbers, and ``frequent`` tells
+    for each whether it has a row of scores, one for every place, instead of postings.
     """
 
-    def __init__(self, terms: np.ndarray, places: np.ndarray, scores: np.ndarray, n_terms: int):
-        self.places, self.scores = places, scores
-        blocks = places // BLOCK
+    def __init__(self, terms: np.ndarray, places: np.ndarray, scores: np.ndarray, frequent: np.ndarray, n_places: int):
+        self.n_blocks = -(-n_places // BLOCK)
+        self.row_of = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.rows = np.zeros((frequent.sum(), self.n_blocks * BLOCK))
+        in_rows = frequent[terms]
+        self.rows[self.row_of[terms[in_rows]], places[in_rows]] = scores[in_rows]
+        terms, self.places, self.scores = terms[~in_rows], places[~in_rows], scores[~in_rows]
+        blocks = self.places // BLOCK
         self.first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
-        self.sizes = np.diff(self.first, append=len(places))
+        self.sizes = np.diff(self.first, append=len(terms))
         self.blocks = blocks[self.first]
-        self.block_best = np.maximum.reduceat(scores, self.first) if len(scores) else scores
-        bounds = np.arange(n_terms + 1)
+        self.block_best = np.maximum.reduceat(self.scores, self.first) if len(terms) else self.scores
+        bounds = np.arange(len(frequent) + 1)
         self.term_starts = np.searchsorted(terms, bounds)
         self.entry_starts = np.searchsorted(terms[self.first], bounds)
 
 
-def slices(starts: np.ndarray, terms: np.ndarray) -> list[slice]:
-    """Where each term's rows are, given where those of all terms start."""
-    return list(map(slice, starts[terms].tolist(), starts[terms + 1].tolist()))
+def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after another."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
-    return np.concatenate([values[part] for part in parts])
+def rows_of(terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the rows of some terms are, one term after another, given where those of every term start."""
+    return ranges(starts[terms], starts[terms + 1] - starts[terms])
 
 
 def search_shard(postings: Postings, terms: np.ndarray, k: int) -> list[tuple[float, int]]:
     """The k best documents for some terms as (score, place in the shard), by block-max WAND.
 
-    The terms' highest scores in a block bound what its documents can reach.  The blocks with the
+    Frequent terms are summed for all places at once.  The highest of these sums in a block and
+    the other terms' highest scores there bound what its documents can reach.  The blocks with the
     highest bounds are scored first; their k-th best document is the score to beat, and only
     blocks whose bound reaches it are scored at all.  Pruning works on whole blocks instead of
     one pivot document at a time, so that all of a step is array arithmetic.  Where most blocks
-    have to be scored, as for long queries, reading all postings in a row is faster.
+    have to be scored, reading all postings in a row is faster.
 
     Places count up in the order of ids, so of equal scores the first place wins.  Bounds and
-    scores are summed in the same order of terms, so rounding never puts a score above its bound.
+    scores are summed in the same order of terms, so rounding never puts a score above its bound,
+    and equal documents have equal scores in all shards.
     """
-    entries = slices(postings.entry_starts, terms)
-    blocks = joined(postings.blocks, entries)
-    if not len(blocks):
-        return []
-    bounds = np.bincount(blocks, joined(postings.block_best, entries))
-    first, sizes = joined(postings.first, entries), joined(postings.sizes, entries)
+    rows = postings.row_of[terms]
+    summed = np.zeros(postings.n_blocks * BLOCK)
+    for row in rows[rows >= 0].tolist():
+        summed += postings.rows[row]
+    terms = terms[rows < 0]
+    entries = rows_of(terms, postings.entry_starts)
+    blocks = postings.blocks[entries]
+    bounds = summed.reshape(-1, BLOCK).max(axis=1) + np.bincount(blocks, postings.block_best[entries], postings.n_blocks)
 
     def totals(visited: np.ndarray) -> np.ndarray:
         """The scores of all places, complete in the visited blocks."""
         if 2 * visited.sum() > len(visited):
-            parts = slices(postings.term_starts, terms)
-            return np.bincount(joined(postings.places, parts), joined(postings.scores, parts))
-        inside = visited[blocks]
-        starts, counts = first[inside], sizes[inside]
-        rows = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.bincount(postings.places[rows], postings.scores[rows])
+            rows = rows_of(terms, postings.term_starts)
+        else:
+            inside = entries[visited[blocks]]
+            rows = ranges(postings.first[inside], postings.sizes[inside])
+        return summed + np.bincount(postings.places[rows], postings.scores[rows], len(summed))
 
     visited = np.zeros(len(bounds), bool)
     visited[np.argsort(-bounds)[:k]] = True
     scores = totals(visited)
     least = np.partition(scores, -k)[-k] if len(scores) >= k else 0
-    scores = totals(bounds >= least)
+    if (bounds[~visited] >= least).any():
+        scores = totals(bounds >= least)
     found = np.flatnonzero((scores >= least) & (scores > 0))
     best = found[np.lexsort((found, -scores[found]))[:k]]
     return list(zip(scores[best].tolist(), best.tolist()))
@@ -146,8 +159,11 @@ def asked_terms(queries: DataFrame, counted: DataFrame, blocks: int) -> tuple[Da
     return vocabulary, written(numbered)
 
 
-def index_shard(documents: pd.DataFrame, terms: np.ndarray, rarity: np.ndarray, mean_length: float) -> Postings:
-    """The postings of the sorted ``terms``; places count the rows of ``documents``."""
+def index_shard(documents: pd.DataFrame, terms: np.ndarray, holders: np.ndarray, total: int, mean_length: float) -> Postings:
+    """The postings of the sorted ``terms``; places count the rows of ``documents``.
+
+    ``holders`` has the number of documents with each term, of all ``total`` in the collection.
+    """
     # Word lists are handled a few documents at a time, and all numbers are short: postings fill most of a task's memory.
     parts = []
     for start in range(0, len(documents), INDEXED):
@@ -161,8 +177,9 @@ def index_shard(documents: pd.DataFrame, terms: np.ndarray, rarity: np.ndarray,
     order = np.argsort(numbers, kind="stable")
     numbers, places, times = numbers[order], places[order], times[order]
     lengths = documents["length"].to_numpy()[places]
+    rarity = np.log(1 + (total - holders + 0.5) / (holders + 0.5))
     scores = rarity[numbers] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / mean_length))
-    return Postings(numbers, places, scores, len(terms))
+    return Postings(numbers, places, scores, holders > FREQUENT * total, len(documents))
 
 
 def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -194,8 +211,7 @@ def search_similar(documents: DataFrame, queries: DataFrame, k: int = 10) -> Dat
             order = np.argsort(terms)
             place = np.zeros(numbers.max() + 1, np.int32)
             place[numbers[order]] = np.arange(len(order))
-            rarity = np.log(1 + (total - holders[order] + 0.5) / (holders[order] + 0.5))
-            postings = index_shard(documents, terms[order], rarity, mean_length)
+            postings = index_shard(documents, terms[order], holders[order], total, mean_length)
             ids = documents["doc_id"].tolist()
             for query, words in zip(asked.loc[~meaning, "query_id"].tolist(), asked.loc[~meaning, "numbers"]):
                 found += [(query, ids[row], score) for score, row in search_shard(postings, np.sort(place[words]), k)]
