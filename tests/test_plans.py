@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
 from vellum.plans import jobs
+from vellum.sources import catalog
 
 # Jobs whose cleaning removes diacritics (directly or to fold recode keys): the one place
 # an Arrow-batched pandas UDF is expected.
@@ -34,3 +36,13 @@ def test_value_scan_is_pruned_and_filtered(spark, data_dir):
     plan = plan_text(jobs.flatten_joined(spark, os.path.join(data_dir, "sf0.001")))
     scans = [line for line in plan.splitlines() if "property_values" in line and "FileScan" in line]
     assert scans and all("PushedFilters: [In(property_id" in s or "In(property_id" in s for s in scans)
+
+
+@pytest.mark.parametrize("name", ["facet_widths"])
+def test_tasks_get_a_bounded_number_of_values(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(catalog, "VALUES_PER_TASK", 200)
+    folder = os.path.join(data_dir, "sf0.001")
+    tasks = -(-spark.read.parquet(f"{folder}/property_values.parquet").count() // 200)
+    plan = plan_text(getattr(jobs, name)(spark, folder))
+    dealt = re.findall(r"hashpartitioning\(resource_id#\d+L?, (\d+)\)", plan)
+    assert dealt and set(dealt) == {str(tasks)}
