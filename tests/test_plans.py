@@ -39,7 +39,7 @@ def test_value_scan_is_pruned_and_filtered(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["facet_widths", "pivot_facets", "export_facets_csv", "pivot_facets_spread", "duplicate_values",
-                                  "catalog_profile"])
+                                  "catalog_profile", "column_widths"])
 def test_tasks_get_a_bounded_number_of_values(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(catalog, "VALUES_PER_TASK", 200)
     folder = os.path.join(data_dir, "sf0.001")
