@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tests.catalog import CREATOR, TITLE, resource, value, write_catalog
 from vellum.plans import jobs
 from vellum.sources import catalog
 
@@ -40,10 +41,10 @@ def test_value_scan_is_pruned_and_filtered(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["facet_widths", "pivot_facets", "export_facets_csv", "pivot_facets_spread", "duplicate_values",
                                   "catalog_profile", "column_widths"])
-def test_tasks_get_a_bounded_number_of_values(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr(catalog, "VALUES_PER_TASK", 200)
-    folder = os.path.join(data_dir, "sf0.001")
-    tasks = -(-spark.read.parquet(f"{folder}/property_values.parquet").count() // 200)
+def test_tasks_get_a_bounded_number_of_values(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(catalog, "VALUES_PER_TASK", 1)
+    values = [value(rid, prop, 1, f"text {rid}") for rid in range(1, 21) for prop in (TITLE, CREATOR)]
+    folder = write_catalog(spark, str(tmp_path), resources=[resource(rid) for rid in range(1, 21)], property_values=values)
     plan = plan_text(getattr(jobs, name)(spark, folder))
     dealt = re.findall(r"hashpartitioning\(resource_id#\d+L?, (\d+)\)", plan)
-    assert dealt and set(dealt) == {str(tasks)}
+    assert dealt and set(map(int, dealt)) == {max(len(values), spark.sparkContext.defaultParallelism)}
