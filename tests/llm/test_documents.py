@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from vellum.llm import decontamination, near_duplicates, personal_data, secret_scan, text_search, toxicity
 from vellum.llm.components import connected_components
@@ -172,3 +173,37 @@ def test_search_equals_scoring_everything(spark):
         best = sorted((score(words[query], counts) for counts in words.values()), reverse=True)[:5]
         got = [row.score for row in sorted(found, key=lambda row: row.rank) if row.query_id == query]
         assert [round(value, 9) for value in got] == [round(value, 9) for value in best if value > 0]
+
+
+def test_search_in_blocks_of_queries_moves_no_documents(spark, monkeypatch):
+    rng = random.Random(4)
+    documents = table(spark, [(i, " ".join(f"t{int(rng.paretovariate(0.6)) % 90}" for _ in range(30))) for i in range(200)])
+    queries = documents.where("doc_id % 10 = 0")
+    whole = text_search.search_similar(documents, queries, k=3).collect()
+    plans, written = [], text_search.written
+    monkeypatch.setattr(text_search, "written", lambda rows: plans.append(rows._jdf.queryExecution().toString()) or written(rows))
+    monkeypatch.setattr(text_search, "BLOCK_QUERIES", 7)
+    assert sorted(text_search.search_similar(documents, queries, k=3).collect()) == sorted(whole)
+    searches = [plan.split("== Physical Plan ==")[1] for plan in plans if "MapInPandas" in plan]
+    assert len(searches) == 3 and all("Exchange" not in plan.split("MapInPandas")[1] for plan in searches)
+
+
+def test_search_without_queries_or_documents(spark):
+    documents = table(spark, [(1, "some words"), (2, None)])
+    assert text_search.search_similar(documents, documents.where("doc_id = 7")).count() == 0
+    assert text_search.search_similar(documents.where("doc_id = 7"), documents).count() == 0
+
+
+def test_best_documents_are_the_same_in_many_shards(monkeypatch):
+    rng = np.random.default_rng(6)
+    held = [np.unique(rng.zipf(1.3, 60) % 500) for _ in range(300)] * 2  # every document has a copy
+    documents = pd.DataFrame({"doc_id": rng.permutation(len(held)), "term": held, "times": [np.ones(len(terms), np.int32) for terms in held],
+                              "length": [len(terms) for terms in held]})
+    terms, holders = np.unique(np.concatenate(held), return_counts=True)
+    numbers = [np.searchsorted(terms, words) for words in held[:90]]
+    queries = text_search.Queries(np.arange(90), np.cumsum([0, *map(len, numbers)]), np.concatenate(numbers), terms, holders)
+    monkeypatch.setattr(text_search, "BLOCK", 8)
+    whole = text_search.search_documents(iter([documents]), queries, len(held), 40.0, 5)
+    monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 70)
+    parts = text_search.search_documents(iter([documents[:333], documents[333:]]), queries, len(held), 40.0, 5)
+    assert len(whole) == 450 and whole.equals(parts)
