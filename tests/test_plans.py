@@ -48,3 +48,12 @@ def test_tasks_get_a_bounded_number_of_values(spark, tmp_path, monkeypatch, name
     plan = plan_text(getattr(jobs, name)(spark, folder))
     dealt = re.findall(r"hashpartitioning\(resource_id#\d+L?, (\d+)\)", plan)
     assert dealt and set(map(int, dealt)) == {max(len(values), spark.sparkContext.defaultParallelism)}
+
+
+def test_share_of_a_task_does_not_grow_with_the_catalog(spark, monkeypatch):
+    def share(rows: int) -> float:
+        monkeypatch.setattr(catalog.Catalog, "values", property(lambda self: spark.range(rows)))
+        return rows / catalog.Catalog(spark, "").value_tasks
+
+    rows = 300_000 * spark.sparkContext.defaultParallelism
+    assert share(10 * rows) <= 1.01 * share(rows)
