@@ -178,12 +178,15 @@ def write_by_type(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """
     from vellum.plans import jobs
 
-    stats = []
-    for resource_type, layout in jobs.type_layouts(Catalog(spark, root)).items():
-        total, rejected = compute_layout(layout)
-        files.write_layout_csv(layout, f"{out_dir}/{resource_type}", quarantine=f"{out_dir}/{resource_type}.rejected")
-        stats.append((resource_type, total, total - rejected, rejected))
-    return spark.createDataFrame(stats, "resource_type string, total bigint, succeeded bigint, skipped bigint")
+    checkpoint_dir(spark)
+    tables = jobs.type_tables(Catalog(spark, root))
+    tables.records = tables.records.checkpoint(eager=True)
+    counted = tables.records.groupBy("resource_type").agg(F.count(F.lit(1)).alias("total"), F.count("reject_k").alias("rejected"))
+    counts = {row.resource_type: (row.total, row.total - row.rejected, row.rejected) for row in counted.collect()}
+    for resource_type in tables.fields:
+        files.write_layout_csv(tables.layout(resource_type), f"{out_dir}/{resource_type}", quarantine=f"{out_dir}/{resource_type}.rejected")
+    return spark.createDataFrame([(name, *counts.get(name, (0, 0, 0))) for name in tables.fields],
+                                 "resource_type string, total bigint, succeeded bigint, skipped bigint")
 
 
 def write_json_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
