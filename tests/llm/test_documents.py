@@ -207,3 +207,19 @@ def test_best_documents_are_the_same_in_many_shards(monkeypatch):
     monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 70)
     parts = text_search.search_documents(iter([documents[:333], documents[333:]]), queries, len(held), 40.0, 5)
     assert len(whole) == 450 and whole.equals(parts)
+
+
+def test_blocks_are_no_longer_tested_for_queries_that_match_everywhere(monkeypatch):
+    tests, entries = [], text_search.Postings.entries.func
+    monkeypatch.setattr(text_search.Postings, "entries", property(lambda postings: tests.append(postings) or entries(postings)))
+    monkeypatch.setattr(text_search, "SHARD_DOCUMENTS", 80)
+    monkeypatch.setattr(text_search, "BLOCK", 8)
+    # Term 0 is in every tenth document of the first shard and in one block of each later one, term 1 is in all blocks.
+    held = [np.array([term for term, holds in enumerate((i % 10 == 0 if i < 80 else i % 80 == 0, i % 8 == 0)) if holds], np.int64)
+            for i in range(400)]
+    documents = pd.DataFrame({"doc_id": range(400), "term": held, "times": [np.ones(len(terms), np.int32) for terms in held], "length": 1})
+    for term, shards in ((0, 4), (1, 1)):
+        tests.clear()
+        queries = text_search.Queries(np.array([7]), np.array([0, 1]), np.array([term]), np.arange(2), np.array([12, 20]))
+        found = text_search.search_documents(iter([documents]), queries, 400, 1.0, 3)
+        assert found["doc_id"].to_list() == [[0, 10, 20], [0, 8, 16]][term] and len(tests) == shards
