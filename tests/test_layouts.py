@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.catalog import CONTRIBUTOR, CREATOR, DATE, SUBJECT, TITLE, resource, value, write_catalog
 from vellum.functions.clean import Recipe
+from vellum.functions.render import RenderOptions
 from vellum.operators import select
-from vellum.operators.reshape import ColumnCapExceeded
+from vellum.operators.cells import field_cells
+from vellum.operators.reshape import ColumnCapExceeded, Group, assign_groups, sendable
 from vellum.plans import jobs
 from vellum.plans.exports import ExportSpec, build_layout
 from vellum.sources.catalog import Catalog
@@ -221,3 +223,26 @@ def test_sparse_records_with_and_without_empty_fields(catalog):
     assert vals(False) == filled
     assert vals(True) == filled | {(1, "title"): ["a", ""], (2, "contributor"): [], (3, "contributor"): [],
                                    (4, "title"): [], (4, "contributor"): []}
+
+
+def test_only_links_take_language_and_visibility_to_their_record(catalog):
+    names = ["dcterms:title", "dcterms:date"]
+    assigned, _ = assign_groups(field_cells(catalog, items(catalog), names), [Group(name, [name]) for name in names])
+    sent = {(r.resource_id, r.k, r.position): (r.lang, r.is_public, r.r) for r in sendable(assigned).collect()}
+    assert sent[(2, 0, 1)] == (None, None, None)       # its language is fr, and its text is shown as stored
+    assert sent[(1, 1, 1)] == (None, True, "2")        # a link
+
+
+def test_equal_values_keep_their_order(spark, tmp_path):
+    values = [
+        value(1, TITLE, 1, "a ", datatype="uri", lang="de"), value(1, TITLE, 1, "a ", lang="fr"), value(1, TITLE, 1, None, lang="en"),
+        value(1, TITLE, 1, "a ", lang="en", public=False), value(1, TITLE, 1, "a ", lang="fr"),
+        value(1, CREATOR, 1, datatype="resource:item", linked=7, lang="fr"), value(1, CREATOR, 1, datatype="resource:item", linked=7, lang="en"),
+    ]
+    records = [resource(1), resource(2), resource(7, "media", "A"), resource(7, "media", "B")]  # record 7 is listed twice
+    c = Catalog(spark, write_catalog(spark, str(tmp_path), resources=records, property_values=values))
+    spec = ExportSpec(fields=["dcterms:title", "dcterms:creator"], render=RenderOptions(link_format="title"), separator="|")
+    got = cells(build_layout(c, items(c), spec))
+    assert got[(1, 1)] == ("dcterms:title", "|a |a |a |a")
+    assert got[(1, 2)] == ("dcterms:creator", "A|B|A|B")
+    assert got[(2, 1)] == ("dcterms:title", "")
