@@ -104,3 +104,21 @@ def test_field_label_modes(catalog):
 def test_first_records_applies_conditions_before_the_cap(catalog):
     got = [r.resource_id for r in select.first_records(catalog, "items", 2, has_media=False).collect()]
     assert sorted(got) == [3, 4]
+
+
+def test_terms_in_use_are_found_beyond_the_records_tried_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(discover, "RECORDS_TRIED", 1)
+    records = [resource(1, "media"), resource(2), resource(2), resource(3)]
+    values = [value(1, TITLE, 1, "media"), value(3, TITLE, 1, None), value(1, NAME, 1, "media only"), value(2, DATE, 1, "1900"),
+              value(3, SUBJECT, 1, "hidden", public=False), value(9, CREATOR, 1, "no record")]
+    c = Catalog(spark, write_catalog(spark, str(tmp_path), resources=records, property_values=values))
+
+    def used(**options):
+        found = discover.used_properties(c, select.records_of_type(c, "items"), **options)
+        assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()  # settled terms' values are not joined
+        return [(r.ord, r.term) for r in found.orderBy("ord").collect()]
+
+    assert used() == [(1, "dcterms:title"), (2, "dcterms:subject"), (3, "dcterms:date")]
+    assert used(public_only=True) == [(1, "dcterms:title"), (2, "dcterms:date")]
+    empty = select.records_of_type(c, "annotations")
+    assert discover.used_properties(c, empty).collect() == []
