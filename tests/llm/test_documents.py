@@ -128,6 +128,16 @@ def test_personal_data_and_the_words_that_reveal_it(spark):
     assert redacted == "[email], 10.0.0.300, [ip] and [card]"
 
 
+def test_addresses_start_where_a_run_of_digits_starts():
+    found = {  # made up for the test
+        "1.2.3.4": ["1.2.3.4"], "x10.0.0.1y": ["10.0.0.1"], "1.2.3.4.5.6.7.8": ["1.2.3.4", "5.6.7.8"], "1..2.3.4.5": ["2.3.4.5"],
+        "1.2.3.45.6": ["1.2.3.45"], "0001.2.3.4": ["0001.2.3.4"], "1234.2.3.4": [], "1.2.3": [], "1.2.3.": [], "\u06631.2.3.4": ["1.2.3.4"],
+        "1.2.3.4 5.6.7.8": ["1.2.3.4", "5.6.7.8"], "9" * 50_000 + ".2.3.4": [], "": [],
+    }
+    for text, addresses in found.items():
+        assert [text[start:end] for start, end, kind in personal_data.entity_spans(text) if kind == "ip"] == addresses
+
+
 def test_revealing_words_are_marked_wherever_they_stand(spark):
     plain = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(i, f"Zebulon, +1 (555) 010-1000 {plain} zebulon said") for i in range(12)]  # made up for the test

op8: search texts for IP addresses from their digits

Symptom: finding personal data spent more than half of its time per text in one pattern, the one for IP addresses, on texts that hold none.
Evidence: timed alone, that pattern took 363 microseconds a text and all others together about 14; it tested two conditions at every character before it looked for a digit.
Fix: the pattern begins with a digit and looks back from there, so other text is skipped at once; it finds the same addresses, also in odd runs of digits and dots.
Effect: at 0.6 GB of input CPU 510 -> 599 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5790 -> 3806 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 30.23 -> 30.23 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 421 -> 316 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -34,10 +34,11 @@ DISCLOSURE = 0.9
 LEAST_DOCUMENTS = 3
 
 # A match starts where a run of its first characters starts, or where the last match ended;
-# trying every later place of the run would make long runs take quadratic time.
+# trying every later place of the run would make long runs take quadratic time.  A pattern that can
+# begin with the character itself and look back from there skips all other text much faster.
 PATTERNS = {
     "email": regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": regex.compile(r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+"),
+    "ip": regex.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": regex.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
